@@ -29,40 +29,45 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
             .where(F.col(rank_col) <= F.lit(int(n))))
 
 
-def global_dense_rank(df: DataFrame, col: str, out: str, ascending: bool = False,
-                      partitions: int | None = None) -> DataFrame:
-    """Dense rank of ``col`` over the whole frame without a single-partition window.
+def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Position (from 1) of every row under a total ``order``, computed in parallel.
 
-    The distinct values are range-partitioned and sorted; each value's rank is
-    its position inside its range partition plus the number of distinct values
-    in earlier partitions.  Only the per-partition counts (one row per
-    partition) are combined globally.  NULL ranks after every value, as one
-    value.  The ranked values are checkpointed so the range partitioning is
-    computed once.
+    The frame is range-partitioned and sorted by ``order``; a row's position
+    is its index inside its range partition plus the sizes of the earlier
+    partitions.  Only the per-partition sizes (one row per partition) are
+    combined globally, so no single task sees all rows.  The sorted frame is
+    checkpointed so the range split is computed once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = F.col("_v").asc() if ascending else F.col("_v").desc()
-    values = (df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-              .repartitionByRange(partitions, order)
-              .sortWithinPartitions(order)
+    cols = df.columns
+    placed = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .select("_v",
-                      F.shiftright(F.col("_mid"), 33).alias("_part"),
-                      F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+              .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+              .drop("_mid")
               .checkpoint(eager=True))
-    sizes = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"))
+    # offsets holds one row per range partition: a small, fixed size.
+    return (placed.join(F.broadcast(offsets), "_part")
+            .select(*cols, (F.col("_off") + F.col("_pos") + 1).alias(out)))
+
+
+def global_dense_rank(df: DataFrame, col: str, out: str, ascending: bool = False) -> DataFrame:
+    """Dense rank of ``col`` over the whole frame without a single-partition window.
+
+    The distinct non-NULL values get their position under the order (see
+    ``global_row_number``) and are joined back; NULL ranks after every value,
+    as one value.
+    """
+    v = F.col("_v").asc() if ascending else F.col("_v").desc()
+    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    ranked = global_row_number(values, [v], out)
     # A single number: how many distinct non-NULL values there are.
-    total = int(sizes.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
-    ranked = (values.join(F.broadcast(offsets), "_part")
-              .select("_v", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1)
-                      .cast("int").alias(out)))
-    # offsets holds one row per range partition: a fixed, small size.
+    total = int(ranked.agg(F.coalesce(F.max(out), F.lit(0))).first()[0])
     joined = df.join(ranked, df[col] == ranked["_v"], "left").drop("_v")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(total + 1).cast("int")))
+    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(total + 1)).cast("int"))
