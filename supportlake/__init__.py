@@ -16,3 +16,21 @@ Layers:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_code_by_value() -> None:
+    """Pickle this package's functions by value inside Python UDFs.
+
+    Executors then need only PySpark, pandas and numpy, not an installed copy
+    of this package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()
