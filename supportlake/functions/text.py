@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Terms: maximal runs of ASCII letters and digits, Hangul syllables
 # (U+AC00 to U+D7A3), '_', '#' and '@', after lower-casing.
@@ -87,7 +88,7 @@ def _nfkc_one(x):
     return None if x is None else unicodedata.normalize("NFKC", x)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC (no built-in Spark function does this)."""
     return s.map(_nfkc_one)

@@ -39,7 +39,8 @@ def in_days(col: str, start: date | None, end: date | None) -> Column:
     return cond
 
 
-NEWEST_FIRST = [F.col("created_at").desc_nulls_last(), F.col("project_item_id").asc_nulls_last()]
+def newest_first() -> list:
+    return [F.col("created_at").desc_nulls_last(), F.col("project_item_id").asc_nulls_last()]
 
 
 def filter_items(items: DataFrame, start: date | None = None, end: date | None = None,
@@ -62,8 +63,8 @@ def list_items(items: DataFrame, start: date | None = None, end: date | None = N
                status: str | None = None, customer: str | None = None,
                limit: int = 50) -> DataFrame:
     """Newest matching items, at most ``limit``, numbered from 1."""
-    top = filter_items(items, start, end, status, customer).orderBy(*NEWEST_FIRST).limit(int(limit))
-    return _numbered(top, NEWEST_FIRST).select(
+    top = filter_items(items, start, end, status, customer).orderBy(*newest_first()).limit(int(limit))
+    return _numbered(top, newest_first()).select(
         "position", "issue_number", "title", "status", "customer_name", "assignee", "created_at",
         "closed_at")
 
@@ -81,8 +82,8 @@ def list_items_multi(items: DataFrame, start: date | None = None, end: date | No
     if assignee_in:
         wanted = F.array(*[F.lit(a.strip().lower()) for a in assignee_in])
         cond = cond & F.coalesce(F.arrays_overlap(F.col("assignees"), wanted), F.lit(False))
-    top = items.where(cond).orderBy(*NEWEST_FIRST).limit(int(limit))
-    return _numbered(top, NEWEST_FIRST).select(
+    top = items.where(cond).orderBy(*newest_first()).limit(int(limit))
+    return _numbered(top, newest_first()).select(
         "position", "project_item_id", "issue_number", "title", "status", "customer_name",
         "issue_type", "assignees", "created_at")
 
@@ -91,9 +92,9 @@ def page(items: DataFrame, size: int, offset: int, start: date | None = None,
          end: date | None = None, status: str | None = None,
          customer: str | None = None) -> DataFrame:
     """Rows ``offset+1`` to ``offset+size`` of the newest-first list."""
-    rows = filter_items(items, start, end, status, customer).orderBy(*NEWEST_FIRST) \
+    rows = filter_items(items, start, end, status, customer).orderBy(*newest_first()) \
         .offset(int(offset)).limit(int(size))
-    out = _numbered(rows, NEWEST_FIRST, int(offset))
+    out = _numbered(rows, newest_first(), int(offset))
     return out.select(F.col("position").cast("bigint"), "project_item_id", "issue_number", "title",
                       "status", "created_at")
 
@@ -135,14 +136,15 @@ def closed_items(items: DataFrame, start: date | None = None, end: date | None =
         .withColumn("days", whole_days("created_at", "closed_at"))
 
 
-LEAD_AGGS = [F.count(F.lit(1)).alias("count"), F.avg("days").alias("avg_days"),
-             F.min("days").alias("min_days"), F.max("days").alias("max_days")]
+def lead_aggs() -> list:
+    return [F.count(F.lit(1)).alias("count"), F.avg("days").alias("avg_days"),
+            F.min("days").alias("min_days"), F.max("days").alias("max_days")]
 
 
 def lead_time(items: DataFrame, start: date | None = None, end: date | None = None,
               closed_status: str = DONE_STATUS) -> DataFrame:
     """Count and mean, min, max whole days to close, always one row."""
-    return closed_items(items, start, end, closed_status).agg(*LEAD_AGGS)
+    return closed_items(items, start, end, closed_status).agg(*lead_aggs())
 
 
 def lead_time_by(items: DataFrame, by: str, start: date | None = None, end: date | None = None,
@@ -150,7 +152,7 @@ def lead_time_by(items: DataFrame, by: str, start: date | None = None, end: date
     """Lead-time KPI per group, slowest groups first (``position`` from 1)."""
     col = SUMMARY_AXES[by]
     groups = closed_items(items, start, end, closed_status) \
-        .groupBy(F.col(col).alias("category")).agg(*LEAD_AGGS)
+        .groupBy(F.col(col).alias("category")).agg(*lead_aggs())
     ranked = global_row_number(groups, [F.col("avg_days").desc_nulls_last(),
                                         F.col("category").asc_nulls_last()], "position")
     return ranked.select(F.col("position").cast("int"), "category", "count", "avg_days",

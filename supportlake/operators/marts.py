@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from supportlake.functions.common import pct_change, ratio_pct, usage_tier
 from supportlake.operators.common import global_dense_rank, latest_per_key
 
-# Newest contract first; the remaining columns break ties deterministically.
-CONTRACT_ORDER = [
-    F.col("contract_date").desc_nulls_last(),
-    F.col("open_date").desc_nulls_last(),
-    F.col("id").desc_nulls_last(),
-    F.col("contract_gb").desc_nulls_last(),
-    F.col("contract_users").desc_nulls_last(),
-    F.col("domain").asc_nulls_last(),
-    F.col("csp").asc_nulls_last(),
-    F.col("public_sector_type").asc_nulls_last(),
-    F.col("contract_status").asc_nulls_last(),
-]
+def contract_order() -> list:
+    """Newest contract first; the remaining columns break ties deterministically."""
+    return [
+        F.col("contract_date").desc_nulls_last(),
+        F.col("open_date").desc_nulls_last(),
+        F.col("id").desc_nulls_last(),
+        F.col("contract_gb").desc_nulls_last(),
+        F.col("contract_users").desc_nulls_last(),
+        F.col("domain").asc_nulls_last(),
+        F.col("csp").asc_nulls_last(),
+        F.col("public_sector_type").asc_nulls_last(),
+        F.col("contract_status").asc_nulls_last(),
+    ]
+
 
 MASTER_COLUMNS = ["customer_name", "domain", "contract_status", "csp", "public_sector_type",
                   "contract_gb", "contract_users", "open_date", "contract_date",
@@ -35,7 +37,7 @@ MASTER_COLUMNS = ["customer_name", "domain", "contract_status", "csp", "public_s
 
 def latest_contracts(contracts: DataFrame) -> DataFrame:
     """The newest contract row per customer_name."""
-    return latest_per_key(contracts, ["customer_name"], CONTRACT_ORDER)
+    return latest_per_key(contracts, ["customer_name"], contract_order())
 
 
 def contact_counts(contacts: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | N
     """Replace only the partitions of ``target`` that occur in ``df``."""
 
     def _write(frame: DataFrame) -> None:
-        (frame.write.mode("overwrite")
+        # Cluster rows by partition value so each folder gets few files; the
+        # rebalance lets adaptive execution split a hot value and merge small ones.
+        (frame.hint("rebalance", *by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by)
          .parquet(target))
@@ -117,7 +119,7 @@ def write_sorted(df: DataFrame, target: str, by: list[str], sort: list[str],
     """
 
     def _write(frame: DataFrame) -> None:
-        (frame.repartition(*[F.col(c) for c in by])
+        (frame.hint("rebalance", *by)
          .sortWithinPartitions(*[F.col(c) for c in by + sort])
          .write.mode("overwrite").partitionBy(*by).parquet(target))
 
