@@ -50,14 +50,19 @@ def silver_frame(spark: SparkSession, source_dir: str, entity: str,
 # ---------------------------------------------------------------- bronze
 
 def land_tracker(spark: SparkSession, source_dir: str, lake: Lake,
-                 counts: dict | None = None) -> None:
-    """Write the five bronze tables and the rejected lines, replacing the dates present."""
-    accepted, rejected = T.bronze(landings(spark, source_dir))
-    for entity in TRACKER_LANDINGS:
+                 counts: dict | None = None, entities: tuple[str, ...] | None = None) -> None:
+    """Write the bronze tables (all five, or ``entities``) and the rejected lines.
+
+    Only the landing dates present are replaced.
+    """
+    wanted = entities or tuple(TRACKER_LANDINGS)
+    accepted, rejected = T.bronze({e: read_landing(spark, source_dir, e) for e in wanted})
+    for entity in wanted:
         write_partitions(accepted.where(F.col("entity") == F.lit(entity)),
                          lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], counts,
                          f"bronze_tracker_{entity}")
-    write_partitions(rejected, lake.path("quarantine", "tracker_rejected"), ["ingest_date"])
+    target = "tracker_rejected" if entities is None else "tracker_rejected_" + "_".join(wanted)
+    write_partitions(rejected, lake.path("quarantine", target), ["ingest_date"])
 
 
 def read_bronze(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
@@ -182,7 +187,7 @@ def tracker_incremental_upsert(spark: SparkSession, source_dir: str,
                                start: date = INCREMENT_START, end: date | None = None) -> DataFrame:
     """Bring silver issues up to ``end`` by merging only the landing dates from ``start``."""
     lake = lake_of(spark, source_dir)
-    land_tracker(spark, source_dir, lake)
+    land_tracker(spark, source_dir, lake, entities=("issue",))
     bronze = read_bronze(spark, lake, "issue")
     table = VersionedTable(spark, lake.path("silver", "issues_incremental"))
     if table.current_version() is None:
