@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables.
+"""DuckDB SQL stating what some jobs return, over the raw tables.
 
 Each ``oracle/*.sql`` file computes one result from tables registered under
 their raw names (``usage_sheet``, ``chat_messages``, ...).  ``{contracts}`` and

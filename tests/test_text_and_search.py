@@ -136,7 +136,7 @@ def test_request_validation(spark):
 
 
 def brute_sparse(requests, chunks):
-    """Python reference of the keyword leg over small inputs."""
+    """Brute-force Python version of the keyword leg over small inputs."""
     tok = re.compile(r"[a-z0-9가-힣_#@]+")
     out = {}
     for rid, q, repo, types, k in requests:
