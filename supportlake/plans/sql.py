@@ -1,8 +1,8 @@
 """DuckDB SQL stating what some jobs return, over the raw tables.
 
 Each ``oracle/*.sql`` file computes one result from tables registered under
-their raw names (``usage_sheet``, ``chat_messages``, ...).  ``{contracts}`` and
-``{usage}`` inside a file stand for the silver contract and usage SQL.
+their raw names (``usage_sheet``, ``chat_messages``, ...).  A ``{name}`` inside a
+file stands for the SQL of the fragment of that name (see ``FRAGMENTS``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,28 @@ ORACLE_FILES = {
     "revenue_by_csp": "active_contracts_by_csp.sql",
     "revenue_by_sector": "active_contracts_by_sector.sql",
     "usage_analytics": "usage_growth_and_tier.sql",
+    "customer_master": "newest_contract_with_contacts_and_usage.sql",
+    "revenue_rank": "active_contracts_dense_rank.sql",
+    "contract_headroom": "headroom_against_contract.sql",
+    "marketing_segments": "customers_by_sector_and_tier.sql",
+    "contract_book_as_of": "newest_contract_by_date.sql",
+    "domain_orphans": "unmatched_sheet_domains.sql",
+    "usage_spikes": "usage_jumps.sql",
+    "conversation_tokens": "conversation_budget.sql",
+    "visible_text": "visible_block_text.sql",
+    "conversation_history": "requested_conversations.sql",
+    "tool_usage_stats": "tool_calls_and_results.sql",
+}
+
+# Building blocks that other files use by name, in dependency order.
+FRAGMENTS = {
+    "contracts": "contracts_typed.sql",
+    "usage": "usage_monthly_maxima.sql",
+    "contacts": "contacts_with_flag.sql",
+    "contacts_per_domain": "contacts_per_domain.sql",
+    "master": "newest_contract_with_contacts_and_usage.sql",
+    "distinct_messages": "distinct_messages.sql",
+    "message_tokens": "message_token_estimates.sql",
 }
 
 
@@ -32,14 +54,19 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def oracle_sql_for(query: str) -> str:
-    sql = _read(ORACLE_FILES[query])
-    parts = {"contracts": _strip_comments(_read("contracts_typed.sql")),
-             "usage": _strip_comments(_read("usage_monthly_maxima.sql"))}
-    for key, value in parts.items():
-        sql = sql.replace("{" + key + "}", value)
+def _expand(sql: str, depth: int = 0) -> str:
+    if depth > 8:
+        raise ValueError("fragments nest too deeply")
+    for key, name in FRAGMENTS.items():
+        token = "{" + key + "}"
+        if token in sql:
+            sql = sql.replace(token, _expand(_strip_comments(_read(name)), depth + 1))
     return sql
 
 
+def oracle_sql_for(query: str) -> str:
+    return _expand(_read(ORACLE_FILES[query]))
+
+
 def oracle_queries() -> dict[str, str]:
     return {q: oracle_sql_for(q) for q in ORACLE_FILES}
