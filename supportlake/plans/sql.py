@@ -7,6 +7,7 @@ file stands for the SQL of the fragment of that name (see ``FRAGMENTS``).
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 ORACLE_DIR = Path(__file__).with_name("oracle")
@@ -32,6 +33,30 @@ ORACLE_FILES = {
     "visible_text": "visible_block_text.sql",
     "conversation_history": "requested_conversations.sql",
     "tool_usage_stats": "tool_calls_and_results.sql",
+    "issues_silver": "newest_issue_snapshot.sql",
+    "pulls_silver": "newest_pull_snapshot.sql",
+    "comments_silver": "newest_comment_snapshot.sql",
+    "project_items_silver": "newest_item_snapshot.sql",
+    "timeline_silver": "newest_timeline_line.sql",
+    "issue_labels_silver": "issue_label_pairs.sql",
+    "issue_assignees_silver": "issue_assignee_pairs.sql",
+    "pr_labels_silver": "pr_label_pairs.sql",
+    "items_list": "newest_items_first.sql",
+    "items_list_multi": "newest_items_first_wide.sql",
+    "items_page": "second_page_of_items.sql",
+    "issues_summary": "top_customers_share.sql",
+    "issues_summary_multi": "top_customer_type_assignee.sql",
+    "lead_time_kpi": "done_lead_time.sql",
+    "lead_time_by_group": "done_lead_time_per_customer.sql",
+    "issue_detail_lookup": "first_item_per_number.sql",
+    "sla_compliance": "items_within_target.sql",
+    "recurring_issues": "repeat_requests.sql",
+    "monthly_ticket_trend": "items_per_month_and_type.sql",
+    "assignee_workload": "per_assignee_load.sql",
+    "support_load_by_customer": "items_per_master_customer.sql",
+    "first_response_time": "first_other_comment.sql",
+    "issue_activity_daily": "events_per_day_and_type.sql",
+    "tracker_orphans": "children_without_parent.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -43,8 +68,27 @@ FRAGMENTS = {
     "master": "newest_contract_with_contacts_and_usage.sql",
     "distinct_messages": "distinct_messages.sql",
     "message_tokens": "message_token_estimates.sql",
+    "issue_snapshots": "issue_snapshots.sql",
+    "pull_snapshots": "pull_snapshots.sql",
+    "comment_snapshots": "comment_snapshots.sql",
+    "item_snapshots": "item_snapshots.sql",
+    "timeline_snapshots": "timeline_lines.sql",
+    "issues": "newest_issue_snapshot.sql",
+    "pulls": "newest_pull_snapshot.sql",
+    "comments": "newest_comment_snapshot.sql",
+    "items": "newest_item_snapshot.sql",
+    "timeline": "newest_timeline_line.sql",
+    "done_items": "done_item_days.sql",
 }
 
+# ISO timestamp text (date, 'T' or space, time, optional fraction, 'Z', offset or
+# nothing for UTC) to a UTC timestamp cut to the millisecond; ``{ts:col}`` in a file.
+TIMESTAMP_TEXT = (
+    "CASE WHEN regexp_full_match({c}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[T ]([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') "
+    "THEN date_trunc('millisecond', TRY_CAST(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) || 'T' "
+    "|| regexp_extract({c}, '[T ]([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)', 1) "
+    "|| coalesce(nullif(regexp_extract({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1), ''), 'Z') AS TIMESTAMPTZ)) END")
+
 
 def _read(name: str) -> str:
     return (ORACLE_DIR / name).read_text(encoding="utf-8")
@@ -54,9 +98,14 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+def _timestamps(sql: str) -> str:
+    return re.sub(r"\{ts:([A-Za-z_][A-Za-z0-9_]*)\}", lambda m: TIMESTAMP_TEXT.format(c=m.group(1)), sql)
+
+
 def _expand(sql: str, depth: int = 0) -> str:
     if depth > 8:
         raise ValueError("fragments nest too deeply")
+    sql = _timestamps(sql)
     for key, name in FRAGMENTS.items():
         token = "{" + key + "}"
         if token in sql:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from supportlake.plans import conversations, sheets
+from supportlake.plans import conversations, issues, sheets, tracker
 from supportlake.plans.sql import ORACLE_FILES, oracle_sql_for
 from tests.helpers import duck_rows, duck_with_tables, plain_rows
 
@@ -19,6 +19,20 @@ JOBS = {
     "visible_text": conversations.visible_text,
     "conversation_history": conversations.conversation_history,
     "tool_usage_stats": conversations.tool_usage_stats,
+    "issues_silver": tracker.issues_silver, "pulls_silver": tracker.pulls_silver,
+    "comments_silver": tracker.comments_silver, "project_items_silver": tracker.project_items_silver,
+    "timeline_silver": tracker.timeline_silver, "issue_labels_silver": tracker.issue_labels_silver,
+    "issue_assignees_silver": tracker.issue_assignees_silver, "pr_labels_silver": tracker.pr_labels_silver,
+    "tracker_orphans": tracker.tracker_orphans,
+    "items_list": issues.items_list, "items_list_multi": issues.items_list_multi,
+    "items_page": issues.items_page, "issues_summary": issues.issues_summary,
+    "issues_summary_multi": issues.issues_summary_multi, "lead_time_kpi": issues.lead_time_kpi,
+    "lead_time_by_group": issues.lead_time_by_group, "issue_detail_lookup": issues.issue_detail_lookup,
+    "sla_compliance": issues.sla_compliance, "recurring_issues": issues.recurring_issues,
+    "monthly_ticket_trend": issues.monthly_ticket_trend, "assignee_workload": issues.assignee_workload,
+    "support_load_by_customer": issues.support_load_by_customer,
+    "first_response_time": issues.first_response_time,
+    "issue_activity_daily": issues.issue_activity_daily,
 }
 
 
