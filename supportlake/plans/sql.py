@@ -57,6 +57,14 @@ ORACLE_FILES = {
     "first_response_time": "first_other_comment.sql",
     "issue_activity_daily": "events_per_day_and_type.sql",
     "tracker_orphans": "children_without_parent.sql",
+    "tracker_bronze_ingest": "landed_objects_with_id.sql",
+    "tracker_quarantine": "broken_rules_per_line.sql",
+    "search_request_validation": "normalised_requests.sql",
+    "parse_stream_lines": "stream_chunks.sql",
+    "assemble_responses": "answers_assembled.sql",
+    "apply_chat_changes": "messages_after_changes.sql",
+    "compact_conversations": "compacted_messages.sql",
+    "project_items_sorted_layout": "items_by_creation_month.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -79,6 +87,7 @@ FRAGMENTS = {
     "items": "newest_item_snapshot.sql",
     "timeline": "newest_timeline_line.sql",
     "done_items": "done_item_days.sql",
+    "stream_chunks": "stream_chunks.sql",
 }
 
 # ISO timestamp text (date, 'T' or space, time, optional fraction, 'Z', offset or
@@ -98,8 +107,17 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+# Estimated tokens of a text: 0 when NULL or empty, else Hangul syllables div 2
+# plus other characters div 4 plus 1; ``{est:col}`` in a file.
+TOKEN_ESTIMATE = (
+    "(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE "
+    "length(regexp_replace({c}, '[^가-힣]', '', 'g')) // 2 "
+    "+ (length({c}) - length(regexp_replace({c}, '[^가-힣]', '', 'g'))) // 4 + 1 END)")
+
+
 def _timestamps(sql: str) -> str:
-    return re.sub(r"\{ts:([A-Za-z_][A-Za-z0-9_]*)\}", lambda m: TIMESTAMP_TEXT.format(c=m.group(1)), sql)
+    sql = re.sub(r"\{ts:([A-Za-z_][A-Za-z0-9_]*)\}", lambda m: TIMESTAMP_TEXT.format(c=m.group(1)), sql)
+    return re.sub(r"\{est:([A-Za-z_][A-Za-z0-9_.]*)\}", lambda m: TOKEN_ESTIMATE.format(c=m.group(1)), sql)
 
 
 def _expand(sql: str, depth: int = 0) -> str:

@@ -61,8 +61,9 @@ def land_tracker(spark: SparkSession, source_dir: str, lake: Lake,
         write_partitions(accepted.where(F.col("entity") == F.lit(entity)),
                          lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], counts,
                          f"bronze_tracker_{entity}")
+    # Rejected lines are few; one flat table per run avoids a folder per landing date.
     target = "tracker_rejected" if entities is None else "tracker_rejected_" + "_".join(wanted)
-    write_partitions(rejected, lake.path("quarantine", target), ["ingest_date"])
+    rejected.write.mode("overwrite").parquet(lake.path("quarantine", target))
 
 
 def read_bronze(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
@@ -103,8 +104,9 @@ def conform_job(spark: SparkSession, source_dir: str, entity: str,
                 counts: dict | None = None) -> DataFrame:
     lake = lake_of(spark, source_dir)
     landing = read_landing(spark, source_dir, entity)
-    write_partitions(T.quarantine({entity: landing}),
-                     lake.path("quarantine", f"silver_{SILVER_NAMES[entity]}"), ["ingest_date"])
+    # The snapshots this run rejects, with their rule names (a flat table per entity).
+    T.quarantine({entity: landing}).write.mode("overwrite") \
+        .parquet(lake.path("quarantine", f"silver_{SILVER_NAMES[entity]}"))
     merged = merge_silver(spark, lake, entity, T.conform(landing, entity), counts)
     return merged.select(*SILVER_COLUMNS[entity])
 

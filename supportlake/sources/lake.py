@@ -87,14 +87,20 @@ def write_counted(df: DataFrame, writer_fn, name: str, counts: dict | None = Non
     return rows
 
 
+def _clustered(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows hash-clustered by ``by`` into the session's shuffle width, hot values split."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.hint("rebalance", width, *by)
+
+
 def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | None = None,
                      name: str | None = None) -> int:
     """Replace only the partitions of ``target`` that occur in ``df``."""
 
     def _write(frame: DataFrame) -> None:
         # Cluster rows by partition value so each folder gets few files; the
-        # rebalance lets adaptive execution split a hot value and merge small ones.
-        (frame.hint("rebalance", *by).write.mode("overwrite")
+        # rebalance lets adaptive execution split a hot value.
+        (_clustered(frame, by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by)
          .parquet(target))
@@ -119,7 +125,7 @@ def write_sorted(df: DataFrame, target: str, by: list[str], sort: list[str],
     """
 
     def _write(frame: DataFrame) -> None:
-        (frame.hint("rebalance", *by)
+        (_clustered(frame, by)
          .sortWithinPartitions(*[F.col(c) for c in by + sort])
          .write.mode("overwrite").partitionBy(*by).parquet(target))
 

@@ -24,7 +24,9 @@ def plain_rows(df: DataFrame) -> list[tuple]:
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 

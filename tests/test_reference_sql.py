@@ -2,7 +2,7 @@
 
 import pytest
 
-from supportlake.plans import conversations, issues, sheets, tracker
+from supportlake.plans import conversations, documents, issues, sheets, tracker
 from supportlake.plans.sql import ORACLE_FILES, oracle_sql_for
 from tests.helpers import duck_rows, duck_with_tables, plain_rows
 
@@ -33,6 +33,14 @@ JOBS = {
     "support_load_by_customer": issues.support_load_by_customer,
     "first_response_time": issues.first_response_time,
     "issue_activity_daily": issues.issue_activity_daily,
+    "tracker_bronze_ingest": tracker.tracker_bronze_ingest,
+    "tracker_quarantine": tracker.tracker_quarantine,
+    "project_items_sorted_layout": tracker.project_items_sorted_layout,
+    "search_request_validation": documents.search_request_validation,
+    "parse_stream_lines": conversations.parse_stream_lines,
+    "assemble_responses": conversations.assemble_responses,
+    "apply_chat_changes": conversations.apply_chat_changes,
+    "compact_conversations": conversations.compact_conversations,
 }
 
 
