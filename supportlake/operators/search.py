@@ -159,6 +159,93 @@ def dense_candidates(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids
     return _top_prefetch(scored)
 
 
+def _cell_distance(centroids: np.ndarray):
+    cents = centroids.copy()
+
+    @F.pandas_udf("struct<cell:int,dist:double>")
+    def nearest(vecs: pd.Series) -> pd.DataFrame:
+        cells, dists = [], []
+        for v in vecs:
+            d = np.sqrt(np.sum((cents - np.asarray(v, dtype=np.float64)) ** 2, axis=1))
+            i = int(np.argmin(d))
+            cells.append(i)
+            dists.append(float(d[i]))
+        return pd.DataFrame({"cell": cells, "dist": dists})
+
+    return nearest
+
+
+def assign_cells_with_radius(chunk_vectors: DataFrame, centroids: np.ndarray):
+    """Chunks with their nearest ``cell``, and each cell's radius (max member distance).
+
+    The radii are one number per cell, so they are collected.
+    """
+    placed = chunk_vectors.withColumn("_cd", _cell_distance(centroids)("dense_vector")) \
+        .withColumn("cell", F.col("_cd.cell")).withColumn("_dist", F.col("_cd.dist")).drop("_cd")
+    radii = np.zeros(len(centroids), dtype=np.float64)
+    for r in placed.groupBy("cell").agg(F.max("_dist").alias("r")).collect():
+        radii[int(r["cell"])] = float(r["r"])
+    return placed.drop("_dist"), radii
+
+
+def _cell_bounds(centroids: np.ndarray, radii: np.ndarray):
+    # Upper bound of q.v for any v in a cell: q.c + |q| * radius (plus a rounding margin).
+    cents, rad = centroids.copy(), radii.copy() + 1e-6
+
+    @F.pandas_udf("array<struct<cell:int,bound:double>>")
+    def bounds(vecs: pd.Series) -> pd.Series:
+        out = []
+        for v in vecs:
+            q = np.asarray(v, dtype=np.float64)
+            b = cents @ q + np.linalg.norm(q) * rad
+            order = np.argsort(-b, kind="stable")
+            out.append([{"cell": int(i), "bound": float(b[i])} for i in order])
+        return pd.Series(out)
+
+    return bounds
+
+
+def _score_cells(q: DataFrame, chunk_cells: DataFrame) -> DataFrame:
+    c = chunk_cells.select("chunk_uid", "doc_uid", "repo", "doc_type", "cell", "dense_vector")
+    return (q.join(c, "cell")
+            .where(in_scope(F.col("_qrepo"), F.col("_qtypes"), F.col("repo"), F.col("doc_type")))
+            .select("request_id", "chunk_uid", "doc_uid", "_prefetch", "top_k",
+                    dot(F.col("_qv"), F.col("dense_vector")).alias("score")))
+
+
+def dense_candidates_exact(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray,
+                           radii: np.ndarray, first_probes: int = 2) -> DataFrame:
+    """The exact best ``prefetch`` chunks per request by inner product, pruning cells by bound.
+
+    Pass one scores the ``first_probes`` cells with the highest bound; its
+    ``prefetch``-th best score is a threshold.  Pass two scores only the other
+    cells whose bound reaches the threshold (all of them when pass one found
+    fewer than ``prefetch`` in-scope chunks).  A chunk left out lies in a cell
+    whose bound, and so its score, is below the threshold, so the result is
+    the exact top list.
+    """
+    bounds = _cell_bounds(centroids, radii)
+    q = valid_vectors.select("request_id", F.col("repo").alias("_qrepo"),
+                             F.col("doc_types").alias("_qtypes"), "top_k",
+                             prefetch(F.col("top_k")).alias("_prefetch"),
+                             F.col("dense_vector").alias("_qv"),
+                             bounds("dense_vector").alias("_cb"))
+    p = max(1, int(first_probes))
+    first = q.select("*", F.explode(F.slice("_cb", 1, p)).alias("_c")) \
+        .withColumn("cell", F.col("_c.cell")).drop("_c", "_cb")
+    pass_one = _top_prefetch(_score_cells(first, chunk_cells))
+    ranked = top_n_per_group(pass_one, ["request_id"], [F.col("score").desc(), F.col("chunk_uid").asc()],
+                             MAX_PREFETCH, "_r")
+    threshold = ranked.where(F.col("_r") == F.col("_prefetch")).select("request_id", F.col("score").alias("_t"))
+    rest = q.join(threshold, "request_id", "left") \
+        .select("*", F.explode(F.filter(F.slice("_cb", p + 1, len(centroids) + 1),
+                                         lambda c: F.col("_t").isNull() | (c["bound"] >= F.col("_t"))))
+                .alias("_c")) \
+        .withColumn("cell", F.col("_c.cell")).drop("_c", "_cb", "_t")
+    pass_two = _score_cells(rest, chunk_cells)
+    return _top_prefetch(pass_one.unionByName(pass_two))
+
+
 def default_cells(n_chunks: int) -> int:
     return max(1, min(4096, int(math.sqrt(max(n_chunks, 1)))))
 

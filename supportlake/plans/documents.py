@@ -102,7 +102,8 @@ def sparse_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bm25_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return V.bm25_weights(sparse_vectors(spark, source_dir))
+    # The postings feed four aggregates and joins; compute them once.
+    return V.bm25_weights(sparse_vectors(spark, source_dir).checkpoint(eager=True))
 
 
 def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,33 +207,32 @@ def _dense_inputs(spark: SparkSession, source_dir: str, cells: int | None):
     n = vecs.count()
     k = cells or S.default_cells(n)
     cents = S.train_cells(vecs, k)
-    chunk_cells = S.assign_cells(vecs, cents)
+    chunk_cells, radii = S.assign_cells_with_radius(vecs, cents)
+    chunk_cells = chunk_cells.checkpoint(eager=True)
     valid = S.validate_requests(_requests(spark, source_dir)).where("valid")
     qv = V.embed(valid, "request_id", "query_text").join(valid, "request_id")
-    return chunks, postings, chunk_cells, cents, qv, valid
+    return chunks, postings, chunk_cells, (cents, radii), qv, valid
 
 
 def dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                 probes: int | None = None) -> DataFrame:
-    """Semantic leg: exact inner products over the chunks of the request's nearest cells."""
-    chunks, _, chunk_cells, cents, qv, _ = _dense_inputs(spark, source_dir, cells)
-    p = probes or max(2, len(cents) // 4)
-    return S.finish(S.dense_candidates(qv, chunk_cells, cents, p), chunks)
+                 first_probes: int = 2) -> DataFrame:
+    """Semantic leg: the exact best chunks by inner product, visiting only cells that can hold them."""
+    chunks, _, chunk_cells, (cents, radii), qv, _ = _dense_inputs(spark, source_dir, cells)
+    return S.finish(S.dense_candidates_exact(qv, chunk_cells, cents, radii, first_probes), chunks)
 
 
 def approx_dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
                         probes: int = 2) -> DataFrame:
     """Dense search probing only a few nearby cells, for large request and chunk sets."""
-    chunks, _, chunk_cells, cents, qv, _ = _dense_inputs(spark, source_dir, cells)
+    chunks, _, chunk_cells, (cents, _), qv, _ = _dense_inputs(spark, source_dir, cells)
     return S.finish(S.dense_candidates(qv, chunk_cells, cents, probes), chunks)
 
 
 def hybrid_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                  probes: int | None = None, rescale: str | None = None) -> DataFrame:
+                  first_probes: int = 2, rescale: str | None = None) -> DataFrame:
     """Dense and keyword legs fused 0.6 / 0.4, best chunk per document, top k."""
-    chunks, postings, chunk_cells, cents, qv, valid = _dense_inputs(spark, source_dir, cells)
-    p = probes or max(2, len(cents) // 4)
-    dense = S.dense_candidates(qv, chunk_cells, cents, p)
+    chunks, postings, chunk_cells, (cents, radii), qv, valid = _dense_inputs(spark, source_dir, cells)
+    dense = S.dense_candidates_exact(qv, chunk_cells, cents, radii, first_probes)
     meta = chunks.select("chunk_uid", "doc_uid", "repo", "doc_type")
     sparse = S.sparse_candidates(valid, postings, meta)
     return S.finish(S.fuse(dense, sparse, rescale=rescale), chunks)
