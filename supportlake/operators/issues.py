@@ -335,3 +335,19 @@ def detail_view(issues: DataFrame, pulls: DataFrame, items: DataFrame, comments:
                       "created_at", "closed_at", "merged_at", "project_status", "customer_name",
                       "issue_type", F.coalesce("recent_comments", empty_c).alias("recent_comments"),
                       F.coalesce("timeline", empty_t).alias("timeline"))
+
+
+def merge_time(pulls: DataFrame) -> DataFrame:
+    """Merged pull requests per repository with mean, minimum and maximum hours to merge."""
+    merged = pulls.where(F.col("merged_at").isNotNull()) \
+        .withColumn("_h", (F.unix_millis("merged_at") - F.unix_millis("created_at")) / F.lit(3600000.0))
+    return merged.groupBy("repo").agg(F.count(F.lit(1)).alias("merged_prs"),
+                                      F.avg("_h").alias("avg_hours"), F.min("_h").alias("min_hours"),
+                                      F.max("_h").alias("max_hours"))
+
+
+def label_usage(issues: DataFrame, labels: DataFrame) -> DataFrame:
+    """Issues carrying each label, per UTC creation month of the issue."""
+    months = issues.select("issue_id", utc_month("created_at").alias("month"))
+    return labels.join(months, "issue_id").groupBy("month", "label_name") \
+        .agg(F.count(F.lit(1)).alias("issues"))

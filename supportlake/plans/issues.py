@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from supportlake.operators import issues as I
 from supportlake.operators import marts
+from supportlake.operators.tracker import explode_mapping
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
 from supportlake.plans.sheets import build_master, build_usage_silver
 from supportlake.plans.tracker import silver_frame
@@ -129,3 +130,14 @@ def customer_health(spark: SparkSession, source_dir: str,
                     run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     return marts.customer_health(build_master(spark, source_dir, run_date),
                                  build_usage_silver(spark, source_dir), _items(spark, source_dir))
+
+
+def pr_merge_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from opening to merge of merged pull requests, per repository."""
+    return I.merge_time(silver_frame(spark, source_dir, "pull"))
+
+
+def label_usage_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many issues created in each month carry each label (current labels)."""
+    issues = silver_frame(spark, source_dir, "issue")
+    return I.label_usage(issues, explode_mapping(issues, "issue_id", "labels", "label_name"))

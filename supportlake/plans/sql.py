@@ -65,6 +65,8 @@ ORACLE_FILES = {
     "apply_chat_changes": "messages_after_changes.sql",
     "compact_conversations": "compacted_messages.sql",
     "project_items_sorted_layout": "items_by_creation_month.sql",
+    "pr_merge_time": "hours_to_merge.sql",
+    "label_usage_monthly": "labels_per_month.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.

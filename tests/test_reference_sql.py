@@ -41,6 +41,8 @@ JOBS = {
     "assemble_responses": conversations.assemble_responses,
     "apply_chat_changes": conversations.apply_chat_changes,
     "compact_conversations": conversations.compact_conversations,
+    "pr_merge_time": issues.pr_merge_time,
+    "label_usage_monthly": issues.label_usage_monthly,
 }
 
 
