@@ -152,3 +152,34 @@ def test_change_log(spark):
         "change_id long, conv_id long, turn long, op string, content string, changed_at timestamp")
     out = {r.turn: (r.type, r.content, r.changed) for r in C.apply_changes(msgs, changes).collect()}
     assert out == {0: ("human", "a2", True), 2: (None, "c", True)}
+
+
+def test_seven_message_demo_compacts_from_715_to_245(spark):
+    # A made-up seven-message conversation: two tool calls with long results.
+    ts = datetime(2025, 1, 1)
+    rows = [(7, 0, "system", "시스템 프롬프트", None, None, None, ts),
+            (7, 1, "human", "이슈 목록 조회해줘", None, None, None, ts),
+            (7, 2, "ai", "", None, None, [("tc1", "projects_list", "{}")], ts),
+            (7, 3, "tool", "이슈 1, 이슈 2, ..." * 100, "projects_list", "tc1", None, ts),
+            (7, 4, "human", "상세 조회해줘", None, None, None, ts),
+            (7, 5, "ai", "", None, None, [("tc2", "issue_detail", '{"number": 1}')], ts),
+            (7, 6, "tool", "이슈 상세 내용..." * 50, "issue_detail", "tc2", None, ts)]
+    df = spark.createDataFrame(rows, MSG_SCHEMA)
+    before = [r.tokens for r in C.message_tokens(df).orderBy("turn").collect()]
+    assert before == [4, 5, 5, 476, 4, 8, 213] and sum(before) == 715
+    after = C.compacted_view(df, trigger=500, keep=1).orderBy("turn").collect()
+    assert [r.tokens for r in after] == [4, 5, 5, 6, 4, 8, 213] and sum(r.tokens for r in after) == 245
+    assert [r.cleared for r in after] == [False, False, False, True, False, False, False]
+
+
+def test_ndjson_files_land_as_lines(spark, tmp_path):
+    from supportlake.sources.tracker import read_ndjson
+
+    # Made-up export lines, one of them truncated.
+    (tmp_path / "issues.ndjson").write_text(
+        '{"id": 9, "repo": "r", "number": 1, "state": "OPEN", "created_at": "2025-01-01T00:00:00Z"}\n'
+        '{"id": 10, "repo": "r"\n', encoding="utf-8")
+    lines = read_ndjson(spark, str(tmp_path / "issues.ndjson"), date(2025, 1, 2))
+    accepted, rejected = T.bronze({"issue": lines})
+    assert [(r.entity_key, r.ingest_date) for r in accepted.collect()] == [("9", date(2025, 1, 2))]
+    assert [r.reason for r in rejected.collect()] == ["not_object"]
