@@ -1,6 +1,7 @@
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from supportlake.plans import pipeline, tracker
@@ -12,18 +13,22 @@ COLUMNS = ["issue_id", "repo", "number", "state", "author", "labels", "updated_a
            "lead_time"]
 
 
-def test_stream_upsert_resumes_without_loss_or_duplicates(spark, sf_small):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_stream_upsert_resumes_without_loss_or_duplicates(spark, sf_small, compact_every):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = read_landing(spark, sf_small, "issue").select("ingest_date", "line")
     cut = F.lit(date(2025, 1, 1))
     # The landing table is written as arriving files: older days first, the rest after a stop.
     lines.where(F.col("ingest_date") < cut).coalesce(2).write.mode("append").parquet(f"{root}/landing")
-    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad")
+    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad",
+                      compact_every=compact_every)
     q.awaitTermination()
     lines.where(F.col("ingest_date") >= cut).coalesce(3).write.mode("append").parquet(f"{root}/landing")
-    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad")
+    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad",
+                      compact_every=compact_every)
     q.awaitTermination()
-    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad")
+    q = stream_upsert(spark, f"{root}/landing", f"{root}/silver", f"{root}/ckpt", f"{root}/bad",
+                      compact_every=compact_every)
     q.awaitTermination()
     got = plain_rows(current_table(spark, f"{root}/silver").select(*COLUMNS))
     want = plain_rows(tracker.silver_frame(spark, sf_small, "issue").select(*COLUMNS))
