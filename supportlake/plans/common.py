@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,11 +29,16 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+# Jobs may run side by side; writes into the one audit table take turns.
+_AUDIT_LOCK = threading.Lock()
+
+
 def record_counts(lake: Lake, job: str, counts: dict, run_date: date | None = None) -> None:
-    """Append a job's per-step row counts to the audit table."""
+    """Replace a job's per-step row counts in the audit table."""
     rows = [(job, step, int(n), run_date) for step, n in counts.items()]
     if not rows:
         return
     df = lake.spark.createDataFrame(rows, AUDIT_SCHEMA)
-    (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("job").parquet(lake.path("state", "audit")))
+    with _AUDIT_LOCK:
+        (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("job").parquet(lake.path("state", "audit")))

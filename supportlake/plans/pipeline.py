@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from supportlake.plans import tracker as TR
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of, record_counts
 from supportlake.plans.tracker import SILVER_NAMES, silver_frame
 
+# Steps of the nightly run that execute at the same time.
+PARALLEL_STEPS = 4
+
 REPORT_SCHEMA = StructType([StructField("table_name", StringType()),
                             StructField("layer", StringType()),
                             StructField("rows", LongType())])
@@ -46,10 +50,14 @@ def nightly_refresh(spark: SparkSession, source_dir: str,
     Reruns for the same date rewrite the same partitions and versions, so the
     tables and counts do not change.
     """
-    report = []
-    for name, layer, job in nightly_steps(run_date):
-        rows = job(spark, source_dir).count()
-        report.append((name, layer, int(rows)))
+    def run(step):
+        name, layer, job = step
+        return name, layer, int(job(spark, source_dir).count())
+
+    # Every step reads the raw tables and writes its own table, so steps are
+    # independent; running a few at once overlaps their driver-side commits.
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        report = list(pool.map(run, nightly_steps(run_date)))
     record_counts(lake_of(spark, source_dir), "nightly_refresh",
                   {name: rows for name, _, rows in report}, run_date)
     return spark.createDataFrame(report, REPORT_SCHEMA)

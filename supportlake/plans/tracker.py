@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,19 @@ def land_tracker(spark: SparkSession, source_dir: str, lake: Lake,
     """
     wanted = entities or tuple(TRACKER_LANDINGS)
     accepted, rejected = T.bronze({e: read_landing(spark, source_dir, e) for e in wanted})
-    for entity in wanted:
-        write_partitions(accepted.where(F.col("entity") == F.lit(entity)),
-                         lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], counts,
-                         f"bronze_tracker_{entity}")
+
+    def land(entity: str) -> tuple[str, int]:
+        name = f"bronze_tracker_{entity}"
+        rows = write_partitions(accepted.where(F.col("entity") == F.lit(entity)),
+                                lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], None, name)
+        return name, rows
+
+    # The tables are independent: submit their writes together so one table's
+    # per-partition commit work overlaps the others' tasks.
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        for name, rows in pool.map(land, wanted):
+            if counts is not None:
+                counts[name] = rows
     # Rejected lines are few; one flat table per run avoids a folder per landing date.
     target = "tracker_rejected" if entities is None else "tracker_rejected_" + "_".join(wanted)
     rejected.write.mode("overwrite").parquet(lake.path("quarantine", target))
