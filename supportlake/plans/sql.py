@@ -67,6 +67,11 @@ ORACLE_FILES = {
     "project_items_sorted_layout": "items_by_creation_month.sql",
     "pr_merge_time": "hours_to_merge.sql",
     "label_usage_monthly": "labels_per_month.sql",
+    "doc_chunks": "sentence_chunks.sql",
+    "sparse_vectors": "term_slot_counts.sql",
+    "bm25_weights": "bm25_reweighted.sql",
+    "sparse_search": "keyword_top_documents.sql",
+    "search_no_hits": "requests_without_hits.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -90,8 +95,23 @@ FRAGMENTS = {
     "timeline": "newest_timeline_line.sql",
     "done_items": "done_item_days.sql",
     "stream_chunks": "stream_chunks.sql",
+    "chunk_texts": "chunk_texts.sql",
+    "chunks": "sentence_chunks.sql",
+    "postings": "term_slot_counts.sql",
+    "requests": "normalised_requests.sql",
+    "keyword_search": "keyword_top_documents.sql",
 }
 
+# Slot of a term: its MD5 digest as an unsigned 128-bit number modulo 10^6, from
+# the two 64-bit halves (2^64 mod 10^6 = 551616); ``{slot:col}`` in a file.
+TERM_SLOT = ("((CAST(('0x' || substr(md5({c}), 1, 16)) AS UBIGINT) % 1000000) * 551616 "
+             "+ CAST(('0x' || substr(md5({c}), 17, 16)) AS UBIGINT) % 1000000) % 1000000")
+
+# End of the chunk starting at ``w.s`` in ``t`` (text end, else the last boundary
+# in (s+1800, s+3600], else s+3600); ``{chunk_end}`` in a file.
+CHUNK_END = ("(CASE WHEN t.n <= w.s + 3600 THEN t.n ELSE coalesce(list_max(list_filter(t.bounds, "
+             "lambda b: b > w.s + 1800 AND b <= w.s + 3600)), w.s + 3600) END)")
+
 # ISO timestamp text (date, 'T' or space, time, optional fraction, 'Z', offset or
 # nothing for UTC) to a UTC timestamp cut to the millisecond; ``{ts:col}`` in a file.
 TIMESTAMP_TEXT = (
@@ -119,7 +139,9 @@ TOKEN_ESTIMATE = (
 
 def _timestamps(sql: str) -> str:
     sql = re.sub(r"\{ts:([A-Za-z_][A-Za-z0-9_]*)\}", lambda m: TIMESTAMP_TEXT.format(c=m.group(1)), sql)
-    return re.sub(r"\{est:([A-Za-z_][A-Za-z0-9_.]*)\}", lambda m: TOKEN_ESTIMATE.format(c=m.group(1)), sql)
+    sql = re.sub(r"\{est:([A-Za-z_][A-Za-z0-9_.]*)\}", lambda m: TOKEN_ESTIMATE.format(c=m.group(1)), sql)
+    sql = re.sub(r"\{slot:([A-Za-z_][A-Za-z0-9_.]*)\}", lambda m: TERM_SLOT.format(c=m.group(1)), sql)
+    return sql.replace("{chunk_end}", CHUNK_END)
 
 
 def _expand(sql: str, depth: int = 0) -> str:

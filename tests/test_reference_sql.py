@@ -43,6 +43,9 @@ JOBS = {
     "compact_conversations": conversations.compact_conversations,
     "pr_merge_time": issues.pr_merge_time,
     "label_usage_monthly": issues.label_usage_monthly,
+    "doc_chunks": documents.doc_chunks, "sparse_vectors": documents.sparse_vectors,
+    "bm25_weights": documents.bm25_weights, "sparse_search": documents.sparse_search,
+    "search_no_hits": documents.search_no_hits,
 }
 
 
