@@ -72,6 +72,9 @@ ORACLE_FILES = {
     "bm25_weights": "bm25_reweighted.sql",
     "sparse_search": "keyword_top_documents.sql",
     "search_no_hits": "requests_without_hits.sql",
+    "text_strip_html": "bodies_without_html.sql",
+    "text_flatten_links": "bodies_with_flat_links.sql",
+    "text_split_code": "bodies_without_fenced_code.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.

@@ -46,6 +46,8 @@ JOBS = {
     "doc_chunks": documents.doc_chunks, "sparse_vectors": documents.sparse_vectors,
     "bm25_weights": documents.bm25_weights, "sparse_search": documents.sparse_search,
     "search_no_hits": documents.search_no_hits,
+    "text_strip_html": documents.text_strip_html, "text_flatten_links": documents.text_flatten_links,
+    "text_split_code": documents.text_split_code,
 }
 
 
