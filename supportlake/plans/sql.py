@@ -2,7 +2,8 @@
 
 Each ``oracle/*.sql`` file computes one result from tables registered under
 their raw names (``usage_sheet``, ``chat_messages``, ...).  A ``{name}`` inside a
-file stands for the SQL of the fragment of that name (see ``FRAGMENTS``).
+file stands for the SQL of the fragment of that name (see ``FRAGMENTS``); ``{name@yyyy-mm-dd}`` for
+the same over landing lines up to that date.
 """
 
 from __future__ import annotations
@@ -75,6 +76,8 @@ ORACLE_FILES = {
     "text_strip_html": "bodies_without_html.sql",
     "text_flatten_links": "bodies_with_flat_links.sql",
     "text_split_code": "bodies_without_fenced_code.sql",
+    "vector_sync_plan": "chunk_changes_since_june.sql",
+    "vector_sync": "sync_state_after_second_sync.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -147,10 +150,23 @@ def _timestamps(sql: str) -> str:
     return sql.replace("{chunk_end}", CHUNK_END)
 
 
+LANDINGS = ("tracker_issues", "tracker_pulls", "tracker_comments", "tracker_items", "tracker_timeline")
+
+
+def _as_of(sql: str, day: str) -> str:
+    """The statement over landing lines with ingest_date on or before ``day``."""
+    for t in LANDINGS:
+        sql = re.sub(rf"\bFROM {t}\b", f"FROM (SELECT * FROM {t} WHERE ingest_date <= DATE '{day}')", sql)
+    return sql
+
+
 def _expand(sql: str, depth: int = 0) -> str:
     if depth > 8:
         raise ValueError("fragments nest too deeply")
     sql = _timestamps(sql)
+    for key, day in set(re.findall(r"\{([a-z_]+)@([0-9]{4}-[0-9]{2}-[0-9]{2})\}", sql)):
+        body = _as_of(_expand(_strip_comments(_read(FRAGMENTS[key])), depth + 1), day)
+        sql = sql.replace("{" + key + "@" + day + "}", body)
     for key, name in FRAGMENTS.items():
         token = "{" + key + "}"
         if token in sql:

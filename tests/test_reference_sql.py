@@ -48,6 +48,7 @@ JOBS = {
     "search_no_hits": documents.search_no_hits,
     "text_strip_html": documents.text_strip_html, "text_flatten_links": documents.text_flatten_links,
     "text_split_code": documents.text_split_code,
+    "vector_sync_plan": documents.vector_sync_plan, "vector_sync": documents.vector_sync,
 }
 
 
