@@ -78,6 +78,10 @@ ORACLE_FILES = {
     "text_split_code": "bodies_without_fenced_code.sql",
     "vector_sync_plan": "chunk_changes_since_june.sql",
     "vector_sync": "sync_state_after_second_sync.sql",
+    "tracker_incremental_upsert": "issues_incremental_columns.sql",
+    "tracker_stream_upsert": "issues_stream_columns.sql",
+    "compose_text": "titled_documents.sql",
+    "ad_hoc_sql": "items_by_status_and_type.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.

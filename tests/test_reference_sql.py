@@ -2,7 +2,7 @@
 
 import pytest
 
-from supportlake.plans import conversations, documents, issues, sheets, tracker
+from supportlake.plans import conversations, documents, issues, pipeline, sheets, tracker
 from supportlake.plans.sql import ORACLE_FILES, oracle_sql_for
 from tests.helpers import duck_rows, duck_with_tables, plain_rows
 
@@ -49,11 +49,16 @@ JOBS = {
     "text_strip_html": documents.text_strip_html, "text_flatten_links": documents.text_flatten_links,
     "text_split_code": documents.text_split_code,
     "vector_sync_plan": documents.vector_sync_plan, "vector_sync": documents.vector_sync,
+    "tracker_incremental_upsert": tracker.tracker_incremental_upsert,
+    "compose_text": documents.compose_text, "ad_hoc_sql": pipeline.ad_hoc_sql,
 }
 
+# Statements whose job needs files made to arrive over time; they are checked elsewhere.
+STREAMED = {"tracker_stream_upsert"}
+
 
 def test_every_statement_has_a_job():
-    assert set(ORACLE_FILES) == set(JOBS)
+    assert set(ORACLE_FILES) == set(JOBS) | STREAMED
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
