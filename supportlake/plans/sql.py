@@ -82,6 +82,8 @@ ORACLE_FILES = {
     "tracker_stream_upsert": "issues_stream_columns.sql",
     "compose_text": "titled_documents.sql",
     "ad_hoc_sql": "items_by_status_and_type.sql",
+    "sheet_bronze_ingest": "landed_sheets.sql",
+    "stream_assemble": "streamed_answers.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -110,8 +112,18 @@ FRAGMENTS = {
     "postings": "term_slot_counts.sql",
     "requests": "normalised_requests.sql",
     "keyword_search": "keyword_top_documents.sql",
+    "answers": "answers_assembled.sql",
 }
 
+# Tables of the nightly run with their layer; the row count of each is that of its statement.
+NIGHTLY_TABLES = [
+    ("sheet_bronze_ingest", "bronze"), ("tracker_bronze_ingest", "bronze"), ("usage_silver", "silver"),
+    ("contracts_silver", "silver"), ("contacts_silver", "silver"), ("issues_silver", "silver"),
+    ("pulls_silver", "silver"), ("comments_silver", "silver"), ("project_items_silver", "silver"),
+    ("timeline_silver", "silver"), ("issue_labels_silver", "silver"), ("issue_assignees_silver", "silver"),
+    ("pr_labels_silver", "silver"), ("customer_master", "gold"), ("usage_analytics", "gold"),
+    ("revenue_rank", "gold")]
+
 # Slot of a term: its MD5 digest as an unsigned 128-bit number modulo 10^6, from
 # the two 64-bit halves (2^64 mod 10^6 = 551616); ``{slot:col}`` in a file.
 TERM_SLOT = ("((CAST(('0x' || substr(md5({c}), 1, 16)) AS UBIGINT) % 1000000) * 551616 "
@@ -182,5 +194,15 @@ def oracle_sql_for(query: str) -> str:
     return _expand(_read(ORACLE_FILES[query]))
 
 
+def nightly_counts_sql() -> str:
+    """Rows per table of the nightly run, from the statements of the tables' own queries."""
+    parts = [f"SELECT '{name}' AS table_name, '{layer}' AS layer, "
+             f"(SELECT CAST(count(*) AS BIGINT) FROM ({oracle_sql_for(name)})) AS rows"
+             for name, layer in NIGHTLY_TABLES]
+    return "\nUNION ALL\n".join(parts)
+
+
 def oracle_queries() -> dict[str, str]:
-    return {q: oracle_sql_for(q) for q in ORACLE_FILES}
+    out = {q: oracle_sql_for(q) for q in ORACLE_FILES}
+    out["nightly_refresh"] = nightly_counts_sql()
+    return out

@@ -3,7 +3,7 @@
 import pytest
 
 from supportlake.plans import conversations, documents, issues, pipeline, sheets, tracker
-from supportlake.plans.sql import ORACLE_FILES, oracle_sql_for
+from supportlake.plans.sql import ORACLE_FILES, nightly_counts_sql, oracle_sql_for
 from tests.helpers import duck_rows, duck_with_tables, plain_rows
 
 JOBS = {
@@ -51,10 +51,11 @@ JOBS = {
     "vector_sync_plan": documents.vector_sync_plan, "vector_sync": documents.vector_sync,
     "tracker_incremental_upsert": tracker.tracker_incremental_upsert,
     "compose_text": documents.compose_text, "ad_hoc_sql": pipeline.ad_hoc_sql,
+    "sheet_bronze_ingest": sheets.sheet_bronze_ingest,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
-STREAMED = {"tracker_stream_upsert"}
+STREAMED = {"tracker_stream_upsert", "stream_assemble"}
 
 
 def test_every_statement_has_a_job():
@@ -69,3 +70,9 @@ def test_job_matches_sql(spark, data_dir, query, folder):
     ts = {f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")}
     expected = duck_rows(duck_with_tables(src), oracle_sql_for(query), df.columns, ts)
     assert plain_rows(df) == expected
+
+
+def test_nightly_counts_match_statements(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    df = pipeline.nightly_refresh(spark, src)
+    assert plain_rows(df) == duck_rows(duck_with_tables(src), nightly_counts_sql(), df.columns, set())
