@@ -84,6 +84,8 @@ ORACLE_FILES = {
     "ad_hoc_sql": "items_by_status_and_type.sql",
     "sheet_bronze_ingest": "landed_sheets.sql",
     "stream_assemble": "streamed_answers.sql",
+    "repair_tables": "closed_cut_tables.sql",
+    "text_merge_short_lines": "bodies_with_merged_lines.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
