@@ -126,6 +126,10 @@ def strip_decoration(col) -> Column:
 # ---------------------------------------------------------------- rule 3: markdown
 
 
+# A line of three or more '-', '*' or '_' (the same character), spaces allowed between.
+HORIZONTAL_RULE = r"(?dm)^[ \t]*(?:(?:-[ \t]*){3,}|(?:\*[ \t]*){3,}|(?:_[ \t]*){3,})$"
+
+
 def normalize_markdown(col) -> Column:
     """Keep headings and lists, unwrap quotations.
 
@@ -138,7 +142,7 @@ def normalize_markdown(col) -> Column:
     x = F.regexp_replace(x, r"(?dm)^([ \t]*)[*+][ \t]+", "$1- ")
     x = F.regexp_replace(x, r"\*\*([^*\n]+)\*\*", "$1")
     x = F.regexp_replace(x, r"__([^_\n]+)__", "$1")
-    return F.regexp_replace(x, r"(?dm)^[ \t]*([-*_])(?:[ \t]*\1){2,}[ \t]*$", "")
+    return F.regexp_replace(x, HORIZONTAL_RULE, "")
 
 
 # ---------------------------------------------------------------- rule 9: short lines

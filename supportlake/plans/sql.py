@@ -86,6 +86,8 @@ ORACLE_FILES = {
     "stream_assemble": "streamed_answers.sql",
     "repair_tables": "closed_cut_tables.sql",
     "text_merge_short_lines": "bodies_with_merged_lines.sql",
+    "text_strip_emoji": "texts_without_emoji.sql",
+    "text_markdown": "texts_with_plain_markdown.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -115,6 +117,7 @@ FRAGMENTS = {
     "requests": "normalised_requests.sql",
     "keyword_search": "keyword_top_documents.sql",
     "answers": "answers_assembled.sql",
+    "documents": "comment_threads.sql",
 }
 
 # Tables of the nightly run with their layer; the row count of each is that of its statement.

@@ -54,6 +54,7 @@ JOBS = {
     "sheet_bronze_ingest": sheets.sheet_bronze_ingest,
     "repair_tables": conversations.repair_tables,
     "text_merge_short_lines": documents.text_merge_short_lines,
+    "text_strip_emoji": documents.text_strip_emoji, "text_markdown": documents.text_markdown,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
