@@ -88,6 +88,7 @@ ORACLE_FILES = {
     "text_merge_short_lines": "bodies_with_merged_lines.sql",
     "text_strip_emoji": "texts_without_emoji.sql",
     "text_markdown": "texts_with_plain_markdown.sql",
+    "customer_health": "account_attention.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -118,6 +119,9 @@ FRAGMENTS = {
     "keyword_search": "keyword_top_documents.sql",
     "answers": "answers_assembled.sql",
     "documents": "comment_threads.sql",
+    "headroom": "headroom_against_contract.sql",
+    "support": "items_per_master_customer.sql",
+    "usage_analytics": "usage_growth_and_tier.sql",
 }
 
 # Tables of the nightly run with their layer; the row count of each is that of its statement.
