@@ -89,6 +89,7 @@ ORACLE_FILES = {
     "text_strip_emoji": "texts_without_emoji.sql",
     "text_markdown": "texts_with_plain_markdown.sql",
     "customer_health": "account_attention.sql",
+    "issue_detail_view": "issue_and_pr_details.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
