@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supportlake.llm import byte_bpe, packing, token_files
+from supportlake.llm import byte_bpe, language_model, packing, quality, token_files
 from supportlake.llm.tokens import vocabulary
 
 
@@ -28,3 +28,22 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents' tokens written to searchable files and read back: place, length and checksum of each."""
     path = token_files.write_token_files(_table(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document by a byte model and by word frequencies.
+
+    Both learn from the documents whose id's checksum leaves another remainder than 2 by 7.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, source_dir, "documents"), held_out)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document by rules learnt from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, source_dir, "documents")
+    ensemble = quality.fit_quality(docs, _table(spark, source_dir, "labels"), ~held_out)
+    return quality.score_quality(docs, ensemble).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= quality.REJECT_BELOW).cast("int").alias("predicted"))
