@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supportlake.llm import byte_bpe, language_model, packing, quality, token_files
+from supportlake.llm import (byte_bpe, language_model, main_text, near_vectors, nearest_vectors, packing, quality,
+                             secret_scan, shingle_join, token_files)
 from supportlake.llm.tokens import vocabulary
 
 
@@ -47,3 +48,40 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.score_quality(docs, ensemble).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= quality.REJECT_BELOW).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, source_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_weights(pages))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: findings per pattern, their checksum, and all places including the network's."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_network(docs)).drop("text")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("spans", lambda x: x["kind"] != "model")
+    return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
+                        F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return shingle_join.similar_documents(_table(spark, source_dir, "documents"), percent=90, words=3)
+
+
+def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors.near_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def nearest_vector_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, source_dir, "embeddings"), every=20)

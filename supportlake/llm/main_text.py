@@ -68,9 +68,8 @@ def page_blocks(page: str) -> list[Block]:
         name = (part["name"] or "").lower()
         if not name:
             continue
-        if name in _INLINE and not part["rest"].strip(" /"):
-            if name == "br":
-                add(" ")
+        if name == "br":
+            add(" ")
             continue
         words = {word for found in _NAMES.findall(part["rest"]) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())}
         aside = name in _ASIDE or bool(words & _ASIDE_NAMES) or (name == "header" and not depth["marked"])
@@ -86,9 +85,10 @@ def page_blocks(page: str) -> list[Block]:
             stack.append((name, aside, name in _MARKED))
             depth["aside"] += aside
             depth["marked"] += name in _MARKED
-        tag = part["close"] + name + "".join(f".{word}" for word in sorted(words & _ASIDE_NAMES))
-        if name in _INLINE and not aside:
-            blocks[-1].tags.append(tag)
+        # The same tag is another sign within a menu or footer than within text.
+        tag = "~" * (depth["aside"] > 0) + part["close"] + name + "".join(
+            f".{word}" for word in sorted(words & _ASIDE_NAMES))
+        if name in _INLINE and blocks[-1].aside == (depth["aside"] > 0):
             continue
         if blocks[-1].text or blocks[-1].aside != bool(depth["aside"]) or blocks[-1].marked != bool(depth["marked"]):
             blocks.append(Block(aside=depth["aside"] > 0, marked=depth["marked"] > 0))
@@ -103,7 +103,7 @@ class RegionWeights:
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
-    other: float = -2.0
+    other: float = -0.5
 
     def score(self, block: Block, words: int) -> float:
         return self.word * words + sum(self.tags.get(tag, self.other) for tag in block.tags)
@@ -128,7 +128,7 @@ def learn_weights(pages: list[str]) -> RegionWeights:
     tags = {}
     for tag in inside.keys() | outside.keys():
         share = inside[tag] / (inside[tag] + outside[tag])
-        tags[tag] = -0.5 - (1 - share) * (2.0 * longest[tag] + 5)
+        tags[tag] = -0.05 - (1 - share) * (2.0 * longest[tag] + 5)
     return RegionWeights(tags=tags)
 
 
