@@ -78,11 +78,20 @@ class ByteBpe:
         return b"".join(map(self._bytes.__getitem__, ids.tolist()))
 
 
+def remembered_bpe(shared: dict) -> ByteBpe:
+    """The encoder of this worker with the pieces it has met in earlier tasks; ``shared`` is a broadcast dictionary."""
+    if "bpe" not in shared:
+        shared["bpe"] = ByteBpe(shared["ranks"])
+    return shared["bpe"]
+
+
 def encode_texts(docs: DataFrame, ranks_text: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of every text as a binary column of little-endian unsigned 32-bit integers: id, n_tokens, ids."""
 
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks_text})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks_text)
+        bpe = remembered_bpe(shared.value)
         for batch in in_chunks(batches):
             ids = [bpe.encode(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -96,8 +105,10 @@ def encode_texts(docs: DataFrame, ranks_text: str, id_col: str = "doc_id", text_
 def decode_ids(encoded: DataFrame, ranks_text: str, id_col: str = "doc_id") -> DataFrame:
     """Checksums of the ids and of the bytes they decode to: id, n_tokens, ids_sha256, decoded_sha256."""
 
+    shared = encoded.sparkSession.sparkContext.broadcast({"ranks": ranks_text})
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks_text)
+        bpe = remembered_bpe(shared.value)
         for batch in batches:
             kept = [x or b"" for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(

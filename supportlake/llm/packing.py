@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from supportlake.llm.texts import in_chunks
-from supportlake.llm.tokens import WordTokenizer
+from supportlake.llm.tokens import remembered_tokenizer
 from supportlake.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 4096
@@ -38,12 +38,14 @@ def token_pieces(docs: DataFrame, vocabulary_json: str, end_id: int = 1, capacit
     little-endian unsigned 32-bit integers.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary_json})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary_json)
+        tokenizer = remembered_tokenizer(shared.value)
         end = np.asarray([end_id], "<u4")
         for batch in in_chunks(batches):
             rows = []
-            for doc, ids in zip(batch.column("id").to_pylist(), tokenizer.encode(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("id").to_pylist(), tokenizer.encode(batch.column("text"))):
                 ids = np.concatenate((ids, end))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]

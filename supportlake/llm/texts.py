@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +62,30 @@ def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             low = high
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and for each text the index of its first word (plus the total).
+@dataclass
+class Words:
+    """The words of several texts in order.
 
     A word is a run of bytes other than ASCII white space, with A-Z folded to lower case.
     """
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    #: Index of each text's first word, and the number of words.
+    first: np.ndarray
+    hashes: np.ndarray
+
+    def text(self, word: int) -> str:
+        return self.data[self.starts[word]:self.ends[word]].tobytes().decode()
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Places and 64-bit hashes of all words; null counts as empty."""
     data, offsets = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(data, none, none, np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64))
     filled = ~SPACES[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -76,7 +93,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after = np.concatenate((filled[1:], [False])) & ~edge[1:]
     starts, ends = np.flatnonzero(filled & ~before), np.flatnonzero(filled & ~after) + 1
     up, down = _powers(len(data) + 1)
+    folded = _FOLD[data]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_FOLD[data]] * up[:len(data)], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[folded] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return Words(folded, starts, ends, np.searchsorted(starts, offsets), hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the index of its first word (plus the total)."""
+    words = words_of(texts)
+    return words.hashes, words.first

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supportlake.llm.texts import in_chunks
-from supportlake.llm.tokens import WordTokenizer
+from supportlake.llm.tokens import remembered_tokenizer
 from supportlake.session import work_dir
 
 #: A shard is closed once it holds so many tokens.
@@ -139,9 +139,10 @@ def write_token_files(docs: DataFrame, vocabulary_json: str, end_id: int = 2, pa
     commits the files, so a lost executor leaves no half-written shard.
     """
     path = path or f"{work_dir(docs.sparkSession)}/token-files/{uuid.uuid4().hex}"
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary_json})
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary_json)
+        tokenizer = remembered_tokenizer(shared.value)
         end = np.asarray([end_id], "<u4")
         part, number, docs_in, ids_in = None, 0, [], []
 
@@ -157,7 +158,7 @@ def write_token_files(docs: DataFrame, vocabulary_json: str, end_id: int = 2, pa
         held = 0
         for batch in in_chunks(batches):
             part = batch.column("part")[0].as_py()
-            for doc, ids in zip(batch.column("id").to_pylist(), tokenizer.encode(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("id").to_pylist(), tokenizer.encode(batch.column("text"))):
                 docs_in.append(doc)
                 ids_in.append(np.concatenate((ids, end)))
                 held += len(ids) + 1

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 
 import numpy as np
+import pyarrow as pa
+
+from supportlake.llm.texts import words_of
 
 #: Words whose ids one worker remembers; further new words are encoded each time they occur.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Words that go to the library as one text.
-WORDS_PER_CALL = 4096
-#: Control characters that split() takes for white space although the vocabulary keeps them.
-_KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
+WORDS_PER_CALL = 256
+#: Marks that are split off after a word; an apostrophe is not, as it may start a contraction.
+_CLOSING_MARKS = "".join(set(string.punctuation) - {"'"})
+#: Below this character, lower case and normal form of a letter do not depend on its neighbours.
+_LATIN_END = "\u0250"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -24,46 +29,82 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words it has met.
 
-    The vocabulary drops white space and never joins characters across it, so
-    the ids of a text are those of its words in order. All ids come from the
-    `tokenizers` library; new words go to it many at a time, and the offsets it
-    returns tell which ids belong to which word.
+    The vocabulary folds case, drops white space and never joins characters
+    across it, so the ids of a text are those of its words in order. All ids come
+    from the `tokenizers` library, once for each distinct word. Plain Latin words
+    go there many at a time, past the steps they do not need.
     """
 
     def __init__(self, vocabulary_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[str, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        found = {}
-        for low in range(0, len(words), WORDS_PER_CALL):
-            part = words[low:low + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.asarray(encoded.ids, "<u4")
-            starts = np.cumsum([0, *(len(word) + 1 for word in part)])
-            places = np.asarray(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
-            bounds = np.searchsorted(places, starts).tolist()
-            found.update((word, ids[a:b].tobytes()) for word, a, b in zip(part, bounds, bounds[1:]))
+        self._plain = Tokenizer.from_str(vocabulary_json)
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if token.endswith("</w>")]] = True
+        self._ids: dict[int, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
+
+    def _whole(self, text: str) -> bytes:
+        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found, parts = [b""] * len(words), []
+        for place, word in enumerate(words):
+            lower = word.lower()
+            core = lower.rstrip(_CLOSING_MARKS)
+            if core.isalpha() and (core.isascii() or max(core) < _LATIN_END):
+                parts.append((place, core, lower[len(core):]))
+            else:
+                found[place] = self._whole(word)
+        if len(self._marks) > WORDS_PER_CALL:
+            self._marks = {"": b""}
+        cores, ids_of = list({core for _, core, _ in parts}), {}
+        for low in range(0, len(cores), WORDS_PER_CALL):
+            some = cores[low:low + WORDS_PER_CALL]
+            ids = np.asarray(self._plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for core, end in zip(some, (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist(), strict=True):
+                ids_of[core] = data[start:end]
+                start = end
+        for place, core, marks in parts:
+            if marks not in self._marks:
+                self._marks[marks] = self._whole(marks)
+            found[place] = ids_of[core] + self._marks[marks]
         return found
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, without special tokens; null counts as empty."""
-        whole = {i for i, text in enumerate(texts) if text and _KEPT_CONTROLS.search(text)}
-        split = [[] if i in whole else (text or "").split() for i, text in enumerate(texts)]
-        known = self._ids
-        new = self._encode_words(list(set().union(*split).difference(known)))
-        if len(known) + len(new) <= REMEMBERED_WORDS:
-            known.update(new)
-            new = {}
-        if new:
-            rows = [b"".join([known.get(word) or new.get(word, b"") for word in words]) for words in split]
-        else:
-            rows = [b"".join(map(known.__getitem__, words)) for words in split]
-        for i in whole:
-            ids = self._tokenizer.encode(texts[i], add_special_tokens=False).ids
-            rows[i] = np.asarray(ids, "<u4").tobytes()
-        return [np.frombuffer(row, "<u4") for row in rows]
+        words = words_of(texts)
+        hashes, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        rows = list(map(self._ids.get, keys))
+        new = [place for place, row in enumerate(rows) if row is None]
+        for place, row in zip(new, self._encode_words([words.text(k) for k in example[new].tolist()])):
+            rows[place] = row
+            if len(self._ids) < REMEMBERED_WORDS:
+                self._ids[keys[place]] = row
+        ids = np.frombuffer(b"".join(rows), "<u4")
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
+        # Copy every word's ids from its one row to its place in the text.
+        sizes_here = sizes[which]
+        ends = np.cumsum(sizes_here)
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - sizes_here)
+        placed = ids[np.repeat(shift, sizes_here) + np.arange(ends[-1] if len(ends) else 0)]
+        return np.split(placed, np.concatenate(([0], ends))[words.first[1:-1]]) if len(texts) else []
+
+
+def remembered_tokenizer(shared: dict) -> WordTokenizer:
+    """The tokenizer of this worker, with the words it has met in earlier tasks.
+
+    ``shared`` is the value of a broadcast dictionary with the vocabulary; a worker keeps it between tasks.
+    """
+    if "tokenizer" not in shared:
+        shared["tokenizer"] = WordTokenizer(shared["vocabulary"])
+    return shared["tokenizer"]

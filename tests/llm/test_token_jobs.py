@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from supportlake.llm import byte_bpe, packing, token_files
 from supportlake.llm.tokens import WordTokenizer, vocabulary
 
 TEXTS = ["Hello  World, it's fine.", "", None, "a\x1cb\x1fc", "ΟΔΟΣ İstanbul ｆｕｌｌ éx", "  \n\t ", "tab\tnew\nline 123 45",
-         "don't <|endoftext|> stop", "word " * 5000, "word " * 5000, "x" * 3000, "   many   spaces\n\n\n end  ", "​zero​ width\xa0nb"]
+         "don't <|endoftext|> stop", "Loud!!! ($5) a.b, x's' \u00dcn\u00ef. \u0149 \u0132 \u01c4 \ufb01ne \u0130\u0131 Stra\u00dfe's", "word " * 5000, "word " * 5000, "x" * 3000, "   many   spaces\n\n\n end  ", "​zero​ width\xa0nb"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def library_ids(text):
 def test_word_tokenizer_equals_the_library():
     tokenizer = WordTokenizer(vocabulary("word_bpe_49k.json"))
     for _ in range(2):
-        for text, ids in zip(TEXTS, tokenizer.encode(TEXTS)):
+        for text, ids in zip(TEXTS, tokenizer.encode(pa.array(TEXTS)), strict=True):
             assert ids.tolist() == library_ids(text).tolist()
 
 
