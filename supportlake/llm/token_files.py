@@ -22,7 +22,7 @@ from supportlake.llm.tokens import remembered_tokenizer
 from supportlake.session import work_dir
 
 #: A shard is closed once it holds so many tokens.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 _MAGIC = b"WVM1"
 
 
