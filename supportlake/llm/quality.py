@@ -27,12 +27,13 @@ def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics of a whole text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, " ")
+    # Counting spaces is several times faster than splitting the text for its size.
+    words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
     return {
         "chars": F.length(text).cast("double"),
-        "words": F.size(words).cast("double"),
-        "chars_per_word": chars / F.size(words),
-        "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
+        "words": words.cast("double"),
+        "chars_per_word": chars / words,
+        "distinct_words": F.size(F.array_distinct(F.split(text, " "))) / words,
         "symbols": F.regexp_count(text, F.lit(r"[#$%&*|!<>{}\\^~=+]")) / chars,
         "capitals": F.regexp_count(text, F.lit(r"[A-Z][A-Z]")) * 2 / chars,
         "digits": F.regexp_count(text, F.lit(r"[0-9]")) / chars,
@@ -140,7 +141,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, use: Column, id_col: str = "
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", out: str = "score") -> DataFrame:
     """Add the probability of good quality to every row; null texts score as empty ones."""
     statistics = F.struct(*[column.alias(name) for name, column in text_statistics(F.col(text_col)).items()])
-    scored = docs.withColumn("_stats", statistics)
+    # A generated row keeps Spark from working out every statistic again for each rule that reads it.
+    scored = docs.select("*", F.explode(F.array(statistics)).alias("_stats"))
     renamed = RuleEnsemble([(tuple((f"_stats.{name}", above, cut) for name, above, cut in conditions), weight)
                             for conditions, weight in ensemble.rules], ensemble.intercept)
     return scored.withColumn(out, renamed.column()).drop("_stats")

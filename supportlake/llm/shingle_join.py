@@ -29,7 +29,7 @@ from supportlake.session import ensure_checkpoint_dir
 
 #: Signature width, documents in a leaf, and documents of a cluster that one task compares.
 BITS, LEAF, TILE = 1024, 16, 3000
-_BAND_GROWTH = 1.25
+_BAND_GROWTH = 1.5
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -196,12 +196,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     bands = size_bands(1 << 40)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in in_chunks(batches):
             sets = shingle_sets(batch.column("text"), words)
-            keys = [segment_sums(s, percent, bands) for s in sets]
+            own = np.asarray([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            # Of equal sets in a task only the first needs keys.
+            keys = [segment_sums(s if name not in seen and not seen.add(name) else s[:0], percent, bands)
+                    for s, name in zip(sets, own.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(np.asarray([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                 pa.array(own),
                  pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
                                           pa.array(np.concatenate(keys).view(np.int64)))],
                 names=["id", "text_hash", "n_shingles", "own_set", "keys"])
@@ -209,10 +213,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     # own_set stands for the text's set: equal sets are one vertex, however many rows have them.
     rows = docs.mapInArrow(keyed, "id long, text_hash long, n_shingles long, own_set long, "
                                   "keys array<long>").checkpoint()
-    keys = rows.select("own_set", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("own_set").alias("least"), F.max("own_set").alias("most"))
-              .where("least <> most").select("key", "least"))
-    clusters = connected_components(keys.join(shared, "key").select(F.col("own_set").alias("a"), F.col("least").alias("b")))
+    keys = rows.select(F.explode("keys").alias("key"), "own_set").repartition("key").sortWithinPartitions("key")
+    clusters = connected_components(keys.mapInArrow(_link_runs, "a long, b long"))
     clusters = clusters.select(F.col("vertex").alias("own_set"), F.col("root").alias("cluster")).checkpoint()
     # One row stands for each distinct set; its text is read again, which is cheaper than keeping all sets.
     chosen = (rows.select("id", "own_set").join(clusters, "own_set").groupBy("own_set", "cluster")
@@ -227,6 +229,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
         *(["text_hash", "root"] if carry_hash else []))
 
 
+def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every set with the first one of its key; rows come sorted by key."""
+    last_key, leader = None, 0
+    for batch in batches:
+        keys, own = batch.column("key").to_numpy(), batch.column("own_set").to_numpy()
+        if not len(keys):
+            continue
+        starts = np.concatenate(([True], keys[1:] != keys[:-1]))
+        leaders = own[np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))]
+        if keys[0] == last_key:
+            leaders[keys == last_key] = leader
+        last_key, leader = keys[-1], leaders[-1]
+        linked = leaders != own
+        pairs = np.unique(np.column_stack((own[linked], leaders[linked])), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
 def _links(docs: DataFrame, chosen: DataFrame, clusters: DataFrame, percent: int, words: int, tile: int) -> DataFrame:
     """Links (a, b) between distinct sets, enough of them to connect every group."""
 
