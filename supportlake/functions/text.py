@@ -66,13 +66,13 @@ def flatten_links(col) -> Column:
 
 # ---------------------------------------------------------------- rule 4: code
 
-FENCED_BLOCK_DOTALL = r"(?dms)^```[^\n]*\n(.*?)^[ \t]*```[ \t]*$"
+FENCED_BLOCK_DOTALL = r"(?dms)^```[^\n]*\n(.*?)^[ \t]*```[ \t\r]*$"
 
 
 def code_blocks(col) -> Column:
     """Inner text of each closed fenced block, in order."""
     inner = F.regexp_extract_all(_c(col), F.lit(FENCED_BLOCK_DOTALL), 1)
-    return F.coalesce(F.transform(inner, lambda x: F.regexp_replace(x, r"\n\z", "")),
+    return F.coalesce(F.transform(inner, lambda x: F.regexp_replace(x, r"\r?\n\z", "")),
                       F.array().cast("array<string>"))
 
 
@@ -98,7 +98,8 @@ def normalize_chars(col) -> Column:
     """NFKC, then LF line ends, no control/format characters, tidy spaces and lines."""
     x = nfkc(_c(col))
     x = F.regexp_replace(x, r"\r\n?", "\n")
-    x = F.regexp_replace(x, r"[\p{Cc}\p{Cf}&&[^\n\t]]", "")
+    # Characters that a removed one kept apart may combine now.
+    x = nfkc(F.regexp_replace(x, r"[\p{Cc}\p{Cf}&&[^\n\t]]", ""))
     x = F.regexp_replace(x, r"\t", " ")
     x = F.regexp_replace(x, r" {2,}", " ")
     x = F.regexp_replace(x, r"(?dm)^ +| +$", "")
@@ -126,8 +127,9 @@ def strip_decoration(col) -> Column:
 # ---------------------------------------------------------------- rule 3: markdown
 
 
+# Possessive quantifiers keep the stack flat, however long a line is.
 # A line of three or more '-', '*' or '_' (the same character), spaces allowed between.
-HORIZONTAL_RULE = r"(?dm)^[ \t]*(?:(?:-[ \t]*){3,}|(?:\*[ \t]*){3,}|(?:_[ \t]*){3,})$"
+HORIZONTAL_RULE = r"(?dm)^[ \t]*(?:(?:-[ \t]*+){3,}+|(?:\*[ \t]*+){3,}+|(?:_[ \t]*+){3,}+)$"
 
 
 def normalize_markdown(col) -> Column:
@@ -137,7 +139,7 @@ def normalize_markdown(col) -> Column:
     hashes, ``*``/``+`` bullets become ``-``, bold markers and horizontal
     rules are dropped.
     """
-    x = F.regexp_replace(_c(col), r"(?dm)^[ \t]{0,3}(?:>[ \t]?)+", "")
+    x = F.regexp_replace(_c(col), r"(?dm)^[ \t]{0,3}(?:>[ \t]?+)++", "")
     x = F.regexp_replace(x, r"(?dm)^[ \t]{0,3}(#{1,6})[ \t]+(.*?)[ \t]*#*[ \t]*$", "$1 $2")
     x = F.regexp_replace(x, r"(?dm)^([ \t]*)[*+][ \t]+", "$1- ")
     x = F.regexp_replace(x, r"\*\*([^*\n]+)\*\*", "$1")
@@ -148,26 +150,32 @@ def normalize_markdown(col) -> Column:
 # ---------------------------------------------------------------- rule 9: short lines
 
 
+def _merged(text: str | None, min_len: int) -> str | None:
+    if text is None:
+        return None
+    out: list[list[str]] = []
+    length = 0
+    for line in text.split("\n"):
+        blank = not line.strip(" ")
+        if out and not blank and 0 < length < min_len:
+            out[-1].append(line)
+            length += 1 + len(line)
+        else:
+            out.append([line])
+            length = 0 if blank else len(line)
+    return "\n".join(" ".join(parts) for parts in out)
+
+
 def merge_short_lines(col, min_len: int) -> Column:
     """Join a line to the previous output line while that line is shorter than ``min_len``.
 
-    Blank lines stay and separate paragraphs.  One left fold over the lines.
+    Blank lines stay and separate paragraphs.  One pass over the lines.
     """
-    lines = F.split(_c(col), "\n", -1)
-    empty = F.array().cast("array<string>")
-
-    def blank(x: Column) -> Column:
-        return F.trim(x) == F.lit("")
-
-    def step(acc: Column, line: Column) -> Column:
-        last = F.element_at(acc, -1)
-        joinable = (F.size(acc) > 0) & ~blank(line) & ~blank(last) & \
-            (F.length(last) < F.lit(int(min_len)))
-        merged = F.concat(F.slice(acc, 1, F.size(acc) - 1),
-                          F.array(F.concat(last, F.lit(" "), line)))
-        return F.when(joinable, merged).otherwise(F.concat(acc, F.array(line)))
+    @F.pandas_udf(StringType())
+    def merged(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _merged(text, int(min_len)))
 
-    return F.when(_c(col).isNotNull(), F.array_join(F.aggregate(lines, empty, step), "\n"))
+    return merged(_c(col))
 
 
 # ---------------------------------------------------------------- rule 8: composition

@@ -7,21 +7,32 @@ gives NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.functions.common import utc_timestamp
 
 
-def parsed(line: str = "line") -> Column:
-    """The line as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(line))
+# Follows the text inside an array, so that text after the first JSON value is noticed.
+_LAST = "end of the line"
 
 
-def is_object(line: str = "line", v: Column | None = None) -> Column:
-    """True when the line is a JSON object (valid JSON whose first token is '{')."""
-    v = parsed(line) if v is None else v
-    return F.coalesce(v.isNotNull() & F.col(line).rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+def with_object(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add the text of ``column`` as a VARIANT, NULL unless it is exactly one JSON object.
+
+    The JSON parser stops after the first value. So the text is parsed as the first of
+    two array elements. Generating the result as a row of its own keeps the parse
+    from being repeated in every filter and column that uses it.
+    """
+    text = F.col(column)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+
+    def only_object(array: Column) -> Column:
+        alone = ((F.size(F.try_variant_get(array, "$", "array<variant>")) == 2)
+                 & (F.try_variant_get(array, "$[1]", "string") == _LAST))
+        return F.when(alone & text.rlike(r"^[ \t\n\r]*\{"), F.try_variant_get(array, "$[0]", "variant"))
+
+    return df.select("*", F.explode(F.transform(F.array(wrapped), only_object)).alias(out))
 
 
 def field(v: Column, name: str, dtype: str = "string") -> Column:

@@ -19,7 +19,7 @@ from supportlake.operators.common import global_row_number, latest_per_key, top_
 # Dimension names accepted by the summaries and the item columns they read.
 SUMMARY_AXES = {"customer": "customer_name", "type": "issue_type", "assignee": "assignee",
                 "status": "status"}
-MULTI_AXES = ("customer_name", "issue_type", "status", "assignee", "channel", "platform")
+MULTI_AXES = ("repo", "customer_name", "issue_type", "status", "assignee", "channel", "platform")
 
 # Status of a finished project item ('완료', done).
 DONE_STATUS = "완료"
@@ -112,8 +112,11 @@ def summarize(items: DataFrame, by: str, start: date | None = None, end: date |
 
 
 def summarize_by(items: DataFrame, dims: list[str], start: date | None = None,
-                 end: date | None = None, top_n: int = 10, min_count: int = 1) -> DataFrame:
-    """Counts over several axes; an item counts once per assignee (or once with NULL)."""
+                 end: date | None = None, top_n: int | None = 10, min_count: int = 1) -> DataFrame:
+    """Counts over several axes; an item counts once per assignee (or once with NULL).
+
+    ``top_n`` None returns every group.
+    """
     if not dims:
         raise ValueError("dims must not be empty")
     for d in dims:
@@ -125,7 +128,7 @@ def summarize_by(items: DataFrame, dims: list[str], start: date | None = None,
     counts = df.groupBy(*dims).agg(F.count(F.lit(1)).alias("count")) \
         .where(F.col("count") >= F.lit(int(min_count)))
     order = [F.col("count").desc()] + [F.col(d).asc_nulls_last() for d in dims]
-    kept = counts.orderBy(*order).limit(int(top_n))
+    kept = counts if top_n is None else counts.orderBy(*order).limit(int(top_n))
     return kept.select(F.array(*[F.col(d).cast("string") for d in dims]).alias("dim_values"), "count")
 
 
@@ -210,7 +213,7 @@ def recurring_issues(items: DataFrame, within_days: int = 30) -> DataFrame:
     df = items.where(F.col("customer_name").isNotNull() & F.col("issue_type").isNotNull()) \
         .select(*keys, "project_item_id", "created_at", "closed_at") \
         .withColumn("_us", F.unix_micros("created_at")) \
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width)).cast("bigint"))
+        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(max(width, 1))).cast("bigint"))
     w = Window.partitionBy(*keys, "_bucket").orderBy("_us", "project_item_id")
     df = df.withColumn("_prev", F.lag("_us").over(w))
     last_in_bucket = df.groupBy(*keys, "_bucket").agg(F.max("_us").alias("_last")) \

@@ -159,6 +159,24 @@ def dense_candidates(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids
     return _top_prefetch(scored)
 
 
+def probes_for_recall(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray, radii: np.ndarray,
+                      recall: float, most_requests: int = 200) -> int:
+    """Cells to probe so that a request finds the share ``recall`` of its exact candidates.
+
+    Measured on at most ``most_requests`` requests, taken in the order of a hash:
+    the rank of the cell in which each of their exact candidates lies.
+    """
+    sample = valid_vectors.orderBy(F.xxhash64("request_id"), "request_id").limit(int(most_requests)) \
+        .checkpoint(eager=True)
+    exact = dense_candidates_exact(sample, chunk_cells, centroids, radii).select("request_id", "chunk_uid")
+    order = _nearest_cells(centroids, len(centroids))
+    ranks = exact.join(chunk_cells.select("chunk_uid", "cell"), "chunk_uid") \
+        .join(sample.select("request_id", order("dense_vector").alias("_order")), "request_id") \
+        .select(F.array_position("_order", F.col("cell")).alias("rank"))
+    found = ranks.agg(F.percentile("rank", float(recall))).first()[0]
+    return len(centroids) if found is None else min(len(centroids), math.ceil(found) + 1)
+
+
 def _cell_distance(centroids: np.ndarray):
     cents = centroids.copy()
 
@@ -251,7 +269,7 @@ def default_cells(n_chunks: int) -> int:
 
 
 def fuse(dense: DataFrame, sparse: DataFrame, weights: tuple[float, float] = WEIGHTS,
-         rescale: str | None = None) -> DataFrame:
+         rescale: str | None = "arctan") -> DataFrame:
     """Weighted sum of the two candidate lists; a missing leg adds 0.
 
     ``rescale='arctan'`` maps each leg's score ``x`` to ``0.5 + atan(x)/pi``

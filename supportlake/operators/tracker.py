@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.functions.common import days_between, utc_date
-from supportlake.functions.tracker import (field, handle, handle_list, is_object, parsed, present,
-                                           ts_field)
+from supportlake.functions.tracker import (field, handle, handle_list, present, ts_field,
+                                           with_object)
 from supportlake.operators.common import latest_per_key
 
 
@@ -63,8 +63,8 @@ def rule_violations(spec: EntitySpec, v: Column, obj: Column) -> Column:
 def checked(landing: DataFrame, entity: str) -> DataFrame:
     """Landing rows with the parsed line ``_v`` and their broken ``rules``."""
     spec = ENTITIES[entity]
-    df = landing.select("ingest_date", "line").withColumn("_v", parsed("line"))
-    obj = is_object("line", F.col("_v"))
+    df = with_object(landing.select("ingest_date", "line"), "line", "_v")
+    obj = F.col("_v").isNotNull()
     return df.withColumn("rules", rule_violations(spec, F.col("_v"), obj))
 
 
@@ -89,8 +89,8 @@ def bronze(landings: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """
     accepted, rejected = [], []
     for entity, landing in landings.items():
-        df = landing.select("ingest_date", "line").withColumn("_v", parsed("line"))
-        obj = is_object("line", F.col("_v"))
+        df = with_object(landing.select("ingest_date", "line"), "line", "_v")
+        obj = F.col("_v").isNotNull()
         ok = obj & present(F.col("_v"), "id")
         reason = F.when(~obj, F.lit("not_object")).otherwise(F.lit("no_id"))
         tagged = df.withColumn("_ok", ok).withColumn("_reason", reason)

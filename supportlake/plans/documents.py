@@ -14,7 +14,7 @@ from supportlake.operators import vectors as V
 from supportlake.plans.common import lake_of
 from supportlake.plans.tracker import silver_frame
 from supportlake.sources.lake import path_exists
-from supportlake.sources.tables import read_table
+from supportlake.sources.tables import read_landing, read_table
 
 # Minimum line length below which short lines are merged, for the rule's own job.
 SHORT_LINE_MIN = 40
@@ -122,9 +122,8 @@ def dense_embed(spark: SparkSession, source_dir: str) -> DataFrame:
     return chunks.unionByName(reqs)
 
 
-# First sync date of the incremental vector sync; the second is the full landing.
+# First sync date of the incremental vector sync; the second is the newest landing.
 SYNC_FROM = date(2025, 6, 30)
-SYNC_TO = date(2025, 12, 31)
 
 
 def _hashed(spark, source_dir, upto):
@@ -142,13 +141,15 @@ def vector_sync_plan(spark: SparkSession, source_dir: str, d1: date = SYNC_FROM,
 
 
 def vector_sync(spark: SparkSession, source_dir: str, d1: date = SYNC_FROM,
-                d2: date = SYNC_TO, model: str = DEFAULT_MODEL,
+                d2: date | None = None, model: str = DEFAULT_MODEL,
                 encoder: V.Encoder | None = None) -> DataFrame:
     """Sync the vector collection from its state at ``d1`` to the landings up to ``d2``.
 
-    Only new or changed chunks are embedded; deleted chunks leave the
+    ``d2`` defaults to the newest landing date.  Only new or changed chunks are embedded; deleted chunks leave the
     collection; the state table for ``d2`` is written.
     """
+    d2 = d2 or max(read_landing(spark, source_dir, entity).agg(F.max("ingest_date")).first()[0] or d1
+                   for entity in ("issue", "pull"))
     lake = lake_of(spark, source_dir)
     state_root = lake.path("state", "vector_sync")
     coll_root = lake.path("gold", "vector_collection")
@@ -222,14 +223,16 @@ def dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
 
 
 def approx_dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                        probes: int = 2) -> DataFrame:
-    """Dense search probing only a few nearby cells, for large request and chunk sets."""
-    chunks, _, chunk_cells, (cents, _), qv, _ = _dense_inputs(spark, source_dir, cells)
+                        probes: int | None = None, recall: float = 0.9) -> DataFrame:
+    """Dense search probing only nearby cells: as many as finding the share ``recall`` of the hits takes."""
+    chunks, _, chunk_cells, (cents, radii), qv, _ = _dense_inputs(spark, source_dir, cells)
+    if probes is None:
+        probes = S.probes_for_recall(qv, chunk_cells, cents, radii, recall)
     return S.finish(S.dense_candidates(qv, chunk_cells, cents, probes), chunks)
 
 
 def hybrid_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                  first_probes: int = 2, rescale: str | None = None) -> DataFrame:
+                  first_probes: int = 2, rescale: str | None = "arctan") -> DataFrame:
     """Dense and keyword legs fused 0.6 / 0.4, best chunk per document, top k."""
     chunks, postings, chunk_cells, (cents, radii), qv, valid = _dense_inputs(spark, source_dir, cells)
     dense = S.dense_candidates_exact(qv, chunk_cells, cents, radii, first_probes)

@@ -51,6 +51,13 @@ def issues_summary_multi(spark: SparkSession, source_dir: str,
     return I.summarize_by(_items(spark, source_dir), list(dims), start, end, top_n, min_count)
 
 
+def issues_summary_repo(spark: SparkSession, source_dir: str, dims: tuple[str, ...] = ("repo", "assignee"),
+                        start: date | None = None, end: date | None = None, top_n: int | None = None,
+                        min_count: int = 1) -> DataFrame:
+    """Items per repository, here crossed with the people they are assigned to."""
+    return I.summarize_by(_items(spark, source_dir), list(dims), start, end, top_n, min_count)
+
+
 def lead_time_kpi(spark: SparkSession, source_dir: str, start: date | None = None,
                   end: date | None = None, closed_status: str = I.DONE_STATUS) -> DataFrame:
     return I.lead_time(_items(spark, source_dir), start, end, closed_status)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,22 @@ def silver_frame(spark: SparkSession, source_dir: str, entity: str,
 # ---------------------------------------------------------------- bronze
 
 def land_tracker(spark: SparkSession, source_dir: str, lake: Lake,
-                 counts: dict | None = None, entities: tuple[str, ...] | None = None) -> None:
+                 counts: dict | None = None, entities: tuple[str, ...] | None = None,
+                 start: date | None = None, end: date | None = None) -> None:
     """Write the bronze tables (all five, or ``entities``) and the rejected lines.
 
-    Only the landing dates present are replaced.
+    Only landing dates from ``start`` to ``end`` are read, and those present are
+    replaced, also where every line of a date is rejected.
     """
     wanted = entities or tuple(TRACKER_LANDINGS)
-    accepted, rejected = T.bronze({e: read_landing(spark, source_dir, e) for e in wanted})
+    landed = {e: read_increment(read_landing(spark, source_dir, e), start, end) for e in wanted}
+    accepted, rejected = T.bronze(landed)
 
     def land(entity: str) -> tuple[str, int]:
         name = f"bronze_tracker_{entity}"
         rows = write_partitions(accepted.where(F.col("entity") == F.lit(entity)),
-                                lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], None, name)
+                                lake.path("bronze", f"tracker_{entity}"), ["ingest_date"], None, name,
+                                landed[entity], "entity_key")
         return name, rows
 
     # The tables are independent: submit their writes together so one table's
@@ -77,7 +82,7 @@ def land_tracker(spark: SparkSession, source_dir: str, lake: Lake,
 
 
 def read_bronze(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
-    return spark.read.parquet(lake.path("bronze", f"tracker_{entity}"))
+    return spark.read.parquet(lake.path("bronze", f"tracker_{entity}")).where("entity_key is not null")
 
 
 def tracker_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,8 +102,11 @@ def tracker_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lines that break a conformance rule, written by landing date."""
     lake = lake_of(spark, source_dir)
     target = lake.path("quarantine", "tracker_rules")
-    write_partitions(T.quarantine(landings(spark, source_dir)), target, ["ingest_date"])
-    return spark.read.parquet(target).select("entity", "ingest_date", "line", "rules")
+    landed = landings(spark, source_dir)
+    dates = reduce(DataFrame.union, [landing.select("ingest_date") for landing in landed.values()])
+    write_partitions(T.quarantine(landed), target, ["ingest_date"], processed=dates, key="entity")
+    return (spark.read.parquet(target).where("entity is not null")
+            .select("entity", "ingest_date", "line", "rules"))
 
 
 # ---------------------------------------------------------------- silver
@@ -199,9 +207,11 @@ def tracker_incremental_upsert(spark: SparkSession, source_dir: str,
                                start: date = INCREMENT_START, end: date | None = None) -> DataFrame:
     """Bring silver issues up to ``end`` by merging only the landing dates from ``start``."""
     lake = lake_of(spark, source_dir)
-    land_tracker(spark, source_dir, lake, entities=("issue",))
-    bronze = read_bronze(spark, lake, "issue")
     table = VersionedTable(spark, lake.path("silver", "issues_incremental"))
+    # Only the first run needs the dates before ``start``, to build the table that it adds to.
+    land_tracker(spark, source_dir, lake, entities=("issue",),
+                 start=None if table.current_version() is None else start, end=end)
+    bronze = read_bronze(spark, lake, "issue")
     if table.current_version() is None:
         before = read_increment(bronze, None, date.fromordinal(start.toordinal() - 1))
         table.write_version(T.conform(before.select("ingest_date", F.col("raw").alias("line")),

@@ -9,7 +9,6 @@ directory.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -26,6 +25,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     own = tempfile.mkdtemp(prefix="supportlake-")
     sc.setCheckpointDir(own)
     return sc.getCheckpointDir().rstrip("/")
@@ -50,5 +51,7 @@ def lake_root(spark: SparkSession, source_dir: str | None = None) -> str:
     base = explicit.rstrip("/") if explicit else work_dir(spark) + "/lake"
     if source_dir is None:
         return base
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:12]
     return f"{base}/{tag}"

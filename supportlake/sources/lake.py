@@ -13,6 +13,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,15 +74,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def write_counted(df: DataFrame, writer_fn, name: str, counts: dict | None = None) -> int:
-    """Run ``writer_fn(df)`` and return the number of rows written.
+def write_counted(df: DataFrame, writer_fn, name: str, counts: dict | None = None,
+                  counted: str | None = None) -> int:
+    """Run ``writer_fn(df)`` and return the number of rows written (those with a ``counted`` value, if given).
 
     The count is an observed metric of the write itself, so the plan runs once.
     """
     obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = df.observe(obs, F.count(F.col(counted) if counted else F.lit(1)).alias("rows"))
     writer_fn(observed)
-    rows = int(obs.get.get("rows", 0))
+    try:
+        rows = int(obs.get.get("rows", 0))
+    except Py4JJavaError as error:
+        # Spark drops the metric of a plan that it knows to be empty.
+        if "AssertionError" not in str(error.java_exception):
+            raise
+        rows = 0
     if counts is not None:
         counts[name] = rows
     return rows
@@ -94,8 +102,16 @@ def _clustered(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | None = None,
-                     name: str | None = None) -> int:
-    """Replace only the partitions of ``target`` that occur in ``df``."""
+                     name: str | None = None, processed: DataFrame | None = None,
+                     key: str | None = None) -> int:
+    """Replace only the partitions of ``target`` that occur in ``df`` or in ``processed``.
+
+    A processed partition without rows must lose its old ones, so each gets a
+    row that is null but for the partition columns.  ``key`` names a column that
+    is never null in real rows; readers leave out rows without it.
+    """
+    if processed is not None:
+        df = df.unionByName(processed.select(*by).distinct(), allowMissingColumns=True)
 
     def _write(frame: DataFrame) -> None:
         # Cluster rows by partition value so each folder gets few files; the
@@ -105,7 +121,7 @@ def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | N
          .partitionBy(*by)
          .parquet(target))
 
-    return write_counted(df, _write, name or target, counts)
+    return write_counted(df, _write, name or target, counts, key)
 
 
 def write_snapshot(df: DataFrame, target: str, run_date: date, counts: dict | None = None,

@@ -154,22 +154,21 @@ def test_change_log(spark):
     assert out == {0: ("human", "a2", True), 2: (None, "c", True)}
 
 
-def test_seven_message_demo_compacts_from_715_to_245(spark):
-    # A made-up seven-message conversation: two tool calls with long results.
+def test_compaction_replaces_the_older_result_only(spark):
+    # Made up for this test. Tokens by hand: characters div 4, plus 1; a tool call counts its name and arguments.
     ts = datetime(2025, 1, 1)
-    rows = [(7, 0, "system", "시스템 프롬프트", None, None, None, ts),
-            (7, 1, "human", "이슈 목록 조회해줘", None, None, None, ts),
-            (7, 2, "ai", "", None, None, [("tc1", "projects_list", "{}")], ts),
-            (7, 3, "tool", "이슈 1, 이슈 2, ..." * 100, "projects_list", "tc1", None, ts),
-            (7, 4, "human", "상세 조회해줘", None, None, None, ts),
-            (7, 5, "ai", "", None, None, [("tc2", "issue_detail", '{"number": 1}')], ts),
-            (7, 6, "tool", "이슈 상세 내용..." * 50, "issue_detail", "tc2", None, ts)]
+    rows = [(7, 0, "system", "Answer briefly.", None, None, None, ts),
+            (7, 1, "human", "Which mailboxes are full?", None, None, None, ts),
+            (7, 2, "ai", "", None, None, [("c1", "quota_list", '{"min": 90}')], ts),
+            (7, 3, "tool", "box" * 200, "quota_list", "c1", None, ts),
+            (7, 4, "ai", "", None, None, [("c2", "quota_list", "{}")], ts),
+            (7, 5, "tool", "full" * 100, "quota_list", "c2", None, ts)]
     df = spark.createDataFrame(rows, MSG_SCHEMA)
     before = [r.tokens for r in C.message_tokens(df).orderBy("turn").collect()]
-    assert before == [4, 5, 5, 476, 4, 8, 213] and sum(before) == 715
-    after = C.compacted_view(df, trigger=500, keep=1).orderBy("turn").collect()
-    assert [r.tokens for r in after] == [4, 5, 5, 6, 4, 8, 213] and sum(r.tokens for r in after) == 245
-    assert [r.cleared for r in after] == [False, False, False, True, False, False, False]
+    assert before == [4, 7, 6, 151, 4, 101]
+    after = C.compacted_view(df, trigger=200, keep=1).orderBy("turn").collect()
+    assert [r.tokens for r in after] == [4, 7, 6, 6, 4, 101]
+    assert [r.cleared for r in after] == [False, False, False, True, False, False]
 
 
 def test_ndjson_files_land_as_lines(spark, tmp_path):
