@@ -3,8 +3,11 @@
 Three steps find the groups without comparing all documents:
 
 1. Two sets as alike as asked for differ in few shingles. So if the hash range is
-   cut into one segment more than that, they agree in a whole segment. Documents
-   that share a segment's sum are candidates, and linked candidates form clusters.
+   cut into more segments than that, they agree in all but a few segments. Each
+   document is keyed by its fullest segments, one more than may differ, and two
+   similar ones then share a key. Empty segments are the last ones used, as they
+   would connect unlike documents. Documents that share a key are candidates, and
+   linked candidates form clusters.
 2. Within a cluster, a signature tree holds for every node how many shingles of
    one document can fall on each bit, and the range of set sizes. Pairs of nodes
    are followed down only while their largest possible overlap is enough.
@@ -30,6 +33,8 @@ from supportlake.session import ensure_checkpoint_dir
 #: Signature width, documents in a leaf, and documents of a cluster that one task compares.
 BITS, LEAF, TILE = 1024, 16, 3000
 _BAND_GROWTH = 1.5
+#: Segments for each one that two similar sets may need; more leave a better choice, but each holds less.
+_SPREAD = 1.35
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -64,21 +69,30 @@ def segment_sums(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.nd
     """Keys of which two sets with a Jaccard similarity of ``percent`` or more share at least one.
 
     A set is keyed in the band of its size, and in the next band if a similar larger set can lie there.
+    Segments are ranked alike for all sets, by how many shingles they hold. If all but d of the segments
+    of two sets are equal, then the first d + 1 of each have one in common.
     """
     size = len(shingles)
     if not size:
         return np.zeros(0, np.uint64)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-    first, last = np.searchsorted(bands, [size, size * 100 // percent], "right") - 1
+    largest = size * 100 // percent
+    first, last = np.searchsorted(bands, [size, largest], "right") - 1
     keys = []
     for band in range(first, last + 1):
         most = int(bands[band + 1]) - 1
         # |x - y| + |y - x| <= (100 - percent) / (100 + percent) * (|x| + |y|)
-        segments = (100 - percent) * 2 * most // (100 + percent) + 1
+        segments = int(((100 - percent) * 2 * most // (100 + percent) + 1) * _SPREAD)
+        differ = (100 - percent) * (size + min(most, largest)) // (100 + percent)
         cuts = np.searchsorted(shingles, (np.arange(1, segments) * (2.0**64 / segments)).astype(np.uint64))
         edges = np.concatenate(([0], cuts, [size]))
         own = sums[edges[1:]] - sums[edges[:-1]]
-        keys.append(mix(own + mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))))
+        own = mix(own + mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32)))
+        if differ + 1 < segments:
+            held = np.minimum(np.diff(edges), 255).astype(np.uint64)
+            rank = ((np.uint64(255) - held) << np.uint64(56)) | (own >> np.uint64(8))
+            own = own[np.argpartition(rank, differ)[:differ + 1]]
+        keys.append(own)
     return np.concatenate(keys)
 
 

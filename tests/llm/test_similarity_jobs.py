@@ -80,6 +80,28 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert with_text.doc_id.isna().sum() == 1
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_are_just_similar_enough_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    bands = shingle_join.size_bands(1 << 20)
+    for _ in range(1500):
+        union = int(rng.integers(1, 600))
+        differ = (100 - percent) * union // 100
+        only_left = int(rng.integers(0, differ + 1))
+        shingles = rng.integers(0, 2**64, union, dtype=np.uint64)
+        left, right = np.sort(shingles[differ - only_left:]), np.sort(np.delete(shingles, slice(differ - only_left, differ)))
+        keys = [shingle_join.segment_sums(side, percent, bands) for side in (left, right)]
+        assert np.intersect1d(*keys).size
+
+
+def test_unlike_sets_share_no_key():
+    rng = np.random.default_rng(1)
+    bands = shingle_join.size_bands(1 << 20)
+    keys = np.concatenate([np.unique(shingle_join.segment_sums(np.sort(rng.integers(0, 2**64, 250, dtype=np.uint64)), 80, bands))
+                           for _ in range(500)])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_link_sets_handles_many_equal_shingles_on_one_bit():
     same_bit = np.arange(1, 400, dtype=np.uint64) * np.uint64(shingle_join.BITS)
     assert shingle_join.link_sets([same_bit, same_bit[:380], same_bit[:100]], 90).tolist() == [0, 0, 2]
