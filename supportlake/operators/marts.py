@@ -180,6 +180,26 @@ def contract_book_as_of(contracts: DataFrame, as_of: date) -> DataFrame:
                                           "contract_gb", "contract_users", "contract_date")
 
 
+def book_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers whose entry differs between two contract books: new, gone or changed, with both entries."""
+    names = {"domain": "domain", "contract_status": "status", "contract_gb": "gb", "contract_users": "users",
+             "contract_date": "contract_date"}
+
+    def side(book: DataFrame, prefix: str) -> DataFrame:
+        return book.select(F.col("customer_name").alias(f"{prefix}_name"), F.lit(True).alias(f"in_{prefix}"),
+                           *[F.col(name).alias(f"{prefix}_{short}") for name, short in names.items()])
+
+    both = side(old, "old").join(side(new, "new"), F.col("old_name").eqNullSafe(F.col("new_name")), "full")
+    same = F.lit(True)
+    for short in names.values():
+        same = same & F.col(f"old_{short}").eqNullSafe(F.col(f"new_{short}"))
+    change = (F.when(F.col("in_old").isNull(), "new").when(F.col("in_new").isNull(), "gone")
+              .when(~same, "changed"))
+    return (both.withColumn("change", change).where("change is not null")
+            .select(F.coalesce("old_name", "new_name").alias("customer_name"), "change",
+                    *[f"{prefix}_{short}" for short in names.values() for prefix in ("old", "new")]))
+
+
 def domain_orphans(usage: DataFrame, contacts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Usage and contact domains that match no contract domain exactly."""
     known = contracts.select("domain").distinct()

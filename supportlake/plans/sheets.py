@@ -16,7 +16,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
 from supportlake.operators import marts
 from supportlake.operators.sheets import clean_contacts, clean_contracts, clean_usage
 from supportlake.plans.common import DEFAULT_RUN_DATE, counted, lake_of, record_counts
-from supportlake.sources.lake import Lake, read_snapshot, write_partitions, write_snapshot
+from supportlake.sources.lake import Lake, read_as_of, read_snapshot, write_partitions, write_snapshot
 from supportlake.sources.sheets import as_text, bronze_sheet
 from supportlake.sources.tables import SHEETS, read_sheet
 
@@ -39,6 +39,16 @@ CONTACT_SCHEMA = StructType([
     StructField("title", StringType()), StructField("is_current_contact", BooleanType()),
     StructField("ingest_date", DateType())])
 
+BOOK_SCHEMA = StructType([
+    StructField("customer_name", StringType()), StructField("domain", StringType()),
+    StructField("contract_status", StringType()), StructField("contract_gb", IntegerType()),
+    StructField("contract_users", IntegerType()), StructField("contract_date", DateType()),
+    StructField("snapshot_date", DateType())])
+
+#: The last day of every quarter in 2024 and 2025.
+QUARTER_ENDS = tuple(date(year, month, day) for year in (2024, 2025)
+                     for month, day in ((3, 31), (6, 30), (9, 30), (12, 31)))
+
 
 # ---------------------------------------------------------------- bronze
 
@@ -224,6 +234,26 @@ def contract_book_as_of(spark: SparkSession, source_dir: str,
     return marts.contract_book_as_of(build_contracts_silver(spark, source_dir), as_of)
 
 
+def contract_book_changes(spark: SparkSession, source_dir: str, run_dates: tuple[date, ...] = QUARTER_ENDS,
+                          start: date = date(2025, 2, 15), end: date = date(2025, 11, 15)) -> DataFrame:
+    """What changed in the contract book between two past dates, for renewal reviews.
+
+    Each run date stores the book of that day as a snapshot and replaces only its own.
+    The two books are then read from the newest snapshots at or before ``start`` and ``end``.
+    """
+    contracts = build_contracts_silver(spark, source_dir)
+    stored = spark.createDataFrame([(day,) for day in run_dates], "snapshot_date date")
+    books = spark.createDataFrame([], BOOK_SCHEMA)
+    for day in run_dates:
+        books = books.unionByName(marts.contract_book_as_of(contracts, day).withColumn("snapshot_date", F.lit(day)))
+    target = lake_of(spark, source_dir).path("gold", "contract_book")
+    # An empty book is a snapshot too: its partition holds one row without a contract date.
+    write_partitions(books, target, ["snapshot_date"], processed=stored, key="contract_date")
+    snapshots = spark.read.schema(BOOK_SCHEMA).parquet(target)
+    old, new = (read_as_of(snapshots, "snapshot_date", day).where("contract_date is not null") for day in (start, end))
+    return marts.book_changes(old, new)
+
+
 def domain_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.domain_orphans(build_usage_silver(spark, source_dir),
                                 build_contacts_silver(spark, source_dir),

@@ -6,7 +6,7 @@ from supportlake.functions.common import pct_change, usage_tier
 from supportlake.functions.sheets import (contract_id, contract_status, dotted_date, dotted_month,
                                           grouped_int)
 from supportlake.operators.common import global_dense_rank, global_row_number
-from supportlake.operators.marts import revenue_rank
+from supportlake.operators.marts import book_changes, revenue_rank
 from supportlake.operators.sheets import clean_usage, dedupe_by_max
 from supportlake.plans import sheets
 from tests.helpers import plain_rows
@@ -103,3 +103,27 @@ def test_contract_book_law(spark, sf_small):
     master = sheets.customer_master(spark, sf_small).where(F.col("contract_date").isNotNull())
     cols = ["customer_name", "domain", "contract_status", "contract_gb", "contract_users", "contract_date"]
     assert plain_rows(book.select(*cols)) == plain_rows(master.select(*cols))
+
+
+def test_book_changes_of_each_kind(spark):
+    columns = ("customer_name string, domain string, contract_status string, contract_gb int, contract_users int, "
+               "contract_date date")
+    day, later = date(2025, 1, 1), date(2025, 6, 1)
+    old = spark.createDataFrame([("kept", "k.example", None, 1, 2, day), ("left", "l.example", "open", 1, 2, day),
+                                 ("grown", "g.example", "open", 1, None, day)], columns)
+    new = spark.createDataFrame([("kept", "k.example", None, 1, 2, day), ("joined", "j.example", "open", 3, 4, later),
+                                 ("grown", "g.example", "open", 1, 9, day)], columns)
+    found = {row["customer_name"]: (row["change"], row["old_users"], row["new_users"])
+             for row in book_changes(old, new).collect()}
+    assert found == {"left": ("gone", 2, None), "joined": ("new", None, 4), "grown": ("changed", None, 9)}
+
+
+def test_contract_book_changes_read_the_stored_snapshots(spark, sf_small):
+    found = sheets.contract_book_changes(spark, sf_small, start=date(2024, 7, 15))
+    books = [sheets.contract_book_as_of(spark, sf_small, day) for day in (date(2024, 6, 30), date(2025, 9, 30))]
+    assert found.count() > 0
+    assert plain_rows(found) == plain_rows(book_changes(*books))
+    same_day = date(2025, 2, 15)
+    assert sheets.contract_book_changes(spark, sf_small, start=same_day, end=same_day).count() == 0
+    before_all = sheets.contract_book_changes(spark, sf_small, start=date(2020, 1, 1))
+    assert {row["change"] for row in before_all.collect()} == {"new"}
