@@ -153,10 +153,15 @@ def main_text(page: str | None, weights: RegionWeights) -> str:
 
 
 def fit_weights(pages: DataFrame, html_col: str = "html", most_pages: int = TRAINING_PAGES) -> RegionWeights:
-    """Learn tag weights from at most ``most_pages`` pages that mark their main text."""
+    """Learn tag weights from at most ``most_pages`` different pages that mark their main text."""
     page = F.col(html_col).cast("string")
-    rows = (pages.select(page.alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
-            .select("page", F.xxhash64("page").alias("place")).orderBy("place").limit(most_pages).collect())
+    marked = (pages.select(page.alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
+              .withColumn("place", F.xxhash64("page")))
+    # Tasks send the driver only hashes to choose from; then the chosen pages alone are read.
+    chosen = [row["place"] for row in marked.select("place").distinct().orderBy("place").limit(most_pages).collect()]
+    if not chosen:
+        return learn_weights([])
+    rows = marked.where(F.col("place") <= chosen[-1]).groupBy("place").agg(F.first("page").alias("page")).collect()
     return learn_weights([row["page"] for row in rows])
 
 
