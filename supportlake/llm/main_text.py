@@ -4,6 +4,8 @@ Words score positive and tags negative; one linear scan finds the contiguous
 region with the highest sum. Tag weights are learnt from pages that mark their
 main text with an <article> or <main> element. These labels only train the
 weights: the scan itself knows no element as the main text.
+
+Menus, adverts and the like stand aside: their text is left out and their tags cost nothing.
 """
 
 from __future__ import annotations
@@ -73,11 +75,12 @@ def page_blocks(page: str) -> list[Block]:
             continue
         words = {word for found in _NAMES.findall(part["rest"]) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())}
         aside = name in _ASIDE or bool(words & _ASIDE_NAMES) or (name == "header" and not depth["marked"])
+        ends_aside = False
         if part["close"]:
             if any(open_name == name for open_name, _, _ in stack):
                 while stack:
-                    open_name, was_aside, was_marked = stack.pop()
-                    depth["aside"] -= was_aside
+                    open_name, ends_aside, was_marked = stack.pop()
+                    depth["aside"] -= ends_aside
                     depth["marked"] -= was_marked
                     if open_name == name:
                         break
@@ -85,14 +88,14 @@ def page_blocks(page: str) -> list[Block]:
             stack.append((name, aside, name in _MARKED))
             depth["aside"] += aside
             depth["marked"] += name in _MARKED
-        # The same tag is another sign within a menu or footer than within text.
-        tag = "~" * (depth["aside"] > 0) + part["close"] + name + "".join(
+        tag = part["close"] + name + "".join(
             f".{word}" for word in sorted(words & _ASIDE_NAMES))
         if name in _INLINE and blocks[-1].aside == (depth["aside"] > 0):
             continue
         if blocks[-1].text or blocks[-1].aside != bool(depth["aside"]) or blocks[-1].marked != bool(depth["marked"]):
             blocks.append(Block(aside=depth["aside"] > 0, marked=depth["marked"] > 0))
-        blocks[-1].tags.append(tag)
+        if not depth["aside"] and not ends_aside:
+            blocks[-1].tags.append(tag)
     add(page[place:])
     return blocks
 
