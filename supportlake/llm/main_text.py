@@ -5,14 +5,17 @@ region with the highest sum. Tag weights are learnt from pages that mark their
 main text with an <article> or <main> element. These labels only train the
 weights: the scan itself knows no element as the main text.
 
-Menus, adverts and the like stand aside: their text is left out and their tags cost nothing.
+Menus, adverts and the like stand aside: their text is left out and their tags cost
+nothing. A form, or an element that only its class, id or role puts aside, stays in
+if its kind held the main text of other pages, or if it holds most of the page's words
+and far more than its kind has where it stands beside the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -40,6 +43,8 @@ _ASIDE_NAMES = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
 _MARKED = ("article", "main")
+#: Elements that no class, id or role puts aside.
+_NEVER_ASIDE = frozenset(("html", "body", *_MARKED))
 
 
 @dataclass
@@ -55,28 +60,92 @@ class Block:
         return " ".join(html.unescape("".join(self.text)).split())
 
 
-def page_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order. Scripts, styles and comments are dropped; unclosed tags do no harm."""
-    blocks, stack, place = [Block()], [], 0
-    depth = Counter()
+@dataclass
+class Tag:
+    """A tag with the listed words in its class, id and role."""
 
-    def add(text: str) -> None:
-        if text:
-            blocks[-1].text.append(text)
+    name: str
+    closes: bool
+    opens: bool
+    words: frozenset[str]
+
+    @property
+    def kind(self) -> str:
+        return "/" * self.closes + self.name + "".join(f".{word}" for word in sorted(self.words))
+
+    @property
+    def doubtful(self) -> bool:
+        """Whether the element may stand aside, but may as well hold the main text."""
+        return self.name == "form" or bool(self.words) and self.name not in _ASIDE | _NEVER_ASIDE
 
+
+def page_parts(page: str) -> list[tuple[str, Tag | None]]:
+    """Texts of a page, each with the tag after it. Scripts, styles and comments are dropped."""
+    parts, place = [], 0
     for part in _PART.finditer(page):
-        add(page[place:part.start()])
+        name, tag = (part["name"] or "").lower(), None
+        if name:
+            found = " ".join("".join(x) for x in _NAMES.findall(part["rest"])).lower()
+            opens = not part["close"] and name not in _VOID and not part["rest"].rstrip().endswith("/")
+            tag = Tag(name, bool(part["close"]), opens, _ASIDE_NAMES.intersection(re.split(r"[^a-z0-9]+", found)))
+        parts.append((page[place:part.start()], tag))
         place = part.end()
-        name = (part["name"] or "").lower()
-        if not name:
+    return [*parts, (page[place:], None)]
+
+
+def _words_held(parts: list[tuple[str, Tag | None]], marked: bool = False) -> tuple[dict[int, int], int]:
+    """Words in each element by its place, and in the page; with ``marked``, only those in marked main text.
+
+    Words in links, menus and other elements that always stand aside do not count.
+    """
+    if not any(tag and tag.opens and tag.doubtful for _, tag in parts):
+        return {}, 0
+    total, stack, held, depth = 0, [], {}, Counter()
+
+    def close() -> str:
+        name, place, before, uncounted = stack.pop()
+        held[place] = total - before
+        depth["uncounted"] -= uncounted
+        depth["marked"] -= name in _MARKED
+        return name
+
+    for place, (text, tag) in enumerate(parts):
+        if not depth["uncounted"] and (depth["marked"] or not marked):
+            total += len(text.split())
+        if tag and tag.closes and any(name == tag.name for name, *_ in stack):
+            while close() != tag.name:
+                pass
+        elif tag and tag.opens:
+            uncounted = tag.name == "a" or tag.name in _ASIDE and tag.name != "form"
+            stack.append((tag.name, place, total, uncounted))
+            depth["uncounted"] += uncounted
+            depth["marked"] += tag.name in _MARKED
+    while stack:
+        close()
+    return held, total
+
+
+def page_blocks(page: str, beside: dict[str, int] | None = None) -> list[Block]:
+    """Blocks of a page in order. Unclosed tags do no harm.
+
+    ``beside`` has the words up to which a kind of doubtful element stands aside, or -1 if it holds main text.
+    """
+    parts = page_parts(page)
+    beside = beside or {}
+    held, total = _words_held(parts)
+    blocks, stack = [Block()], []
+    depth = Counter()
+    for place, (text, tag) in enumerate(parts):
+        if text:
+            blocks[-1].text.append(text)
+        if not tag:
             continue
+        name = tag.name
         if name == "br":
-            add(" ")
+            blocks[-1].text.append(" ")
             continue
-        words = {word for found in _NAMES.findall(part["rest"]) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-        aside = name in _ASIDE or bool(words & _ASIDE_NAMES) or (name == "header" and not depth["marked"])
         ends_aside = False
-        if part["close"]:
+        if tag.closes:
             if any(open_name == name for open_name, _, _ in stack):
                 while stack:
                     open_name, ends_aside, was_marked = stack.pop()
@@ -84,29 +153,32 @@ def page_blocks(page: str) -> list[Block]:
                     depth["marked"] -= was_marked
                     if open_name == name:
                         break
-        elif name not in _VOID and not part["rest"].rstrip().endswith("/"):
+        elif tag.opens:
+            if tag.doubtful:
+                least = beside.get(tag.kind, 0)
+                aside = least >= 0 and (2 * held[place] <= total or held[place] <= least)
+            else:
+                aside = name in _ASIDE or (name == "header" and not depth["marked"])
             stack.append((name, aside, name in _MARKED))
             depth["aside"] += aside
             depth["marked"] += name in _MARKED
-        tag = part["close"] + name + "".join(
-            f".{word}" for word in sorted(words & _ASIDE_NAMES))
         if name in _INLINE and blocks[-1].aside == (depth["aside"] > 0):
             continue
         if blocks[-1].text or blocks[-1].aside != bool(depth["aside"]) or blocks[-1].marked != bool(depth["marked"]):
             blocks.append(Block(aside=depth["aside"] > 0, marked=depth["marked"] > 0))
         if not depth["aside"] and not ends_aside:
-            blocks[-1].tags.append(tag)
-    add(page[place:])
+            blocks[-1].tags.append(tag.kind)
     return blocks
 
 
 @dataclass
 class RegionWeights:
-    """Score of a word, of each known tag and of any other tag."""
+    """Score of a word, of each known tag and of any other tag, and what ``page_blocks`` takes as ``beside``."""
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
     other: float = -0.5
+    beside: dict[str, int] = field(default_factory=dict)
 
     def score(self, block: Block, words: int) -> float:
         return self.word * words + sum(self.tags.get(tag, self.other) for tag in block.tags)
@@ -117,10 +189,24 @@ def learn_weights(pages: list[str]) -> RegionWeights:
 
     A tag costs the more words the less often it occurs inside main text. One
     that occurs only outside costs more than the longest text that follows it there.
+    A kind of doubtful element holds main text if more of them have most of it than not. Otherwise it stands
+    aside up to twice the words that 19 of 20 such elements have at most, so a single long one changes little.
     """
-    inside, outside, longest = Counter(), Counter(), Counter()
+    inside, outside, longest, holds, sizes = Counter(), Counter(), Counter(), Counter(), defaultdict(list)
+    for page in pages:
+        parts = page_parts(page or "")
+        if any(tag and tag.opens and tag.name in _MARKED for _, tag in parts):
+            (main, all_main), (held, _) = _words_held(parts, marked=True), _words_held(parts)
+            for place, (_, tag) in enumerate(parts):
+                if tag and tag.opens and tag.doubtful:
+                    has_most = 2 * main[place] > all_main
+                    holds[tag.kind] += 1 if has_most else -1
+                    if not has_most:
+                        sizes[tag.kind].append(held[place])
+    beside = {kind: -1 if more > 0 else 2 * sorted(sizes[kind])[(len(sizes[kind]) - 1) * 19 // 20]
+              for kind, more in holds.items()}
     for page in pages:
-        blocks = page_blocks(page or "")
+        blocks = page_blocks(page or "", beside)
         if not any(block.marked for block in blocks):
             continue
         for block in blocks:
@@ -132,7 +218,7 @@ def learn_weights(pages: list[str]) -> RegionWeights:
     for tag in inside.keys() | outside.keys():
         share = inside[tag] / (inside[tag] + outside[tag])
         tags[tag] = -0.05 - (1 - share) * (2.0 * longest[tag] + 5)
-    return RegionWeights(tags=tags)
+    return RegionWeights(tags=tags, beside=beside)
 
 
 def main_text(page: str | None, weights: RegionWeights) -> str:
@@ -141,7 +227,7 @@ def main_text(page: str | None, weights: RegionWeights) -> str:
     White space within a block becomes one space. A null or empty page, or one
     without words, gives an empty text. Of equal regions the first is taken.
     """
-    blocks = page_blocks(page or "")
+    blocks = page_blocks(page or "", weights.beside)
     texts = ["" if block.aside else block.joined() for block in blocks]
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for k, (block, text) in enumerate(zip(blocks, texts)):
