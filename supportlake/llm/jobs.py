@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from supportlake.llm import (byte_bpe, language_model, main_text, near_vectors, nearest_vectors, packing, quality,
-                             secret_scan, shingle_join, token_files)
+                             secret_scan, shingle_join, token_files, url_filter)
 from supportlake.llm.tokens import vocabulary
 
+#: Curated crawl rules; the longest that fits a URL decides.
+CRAWL_RULES = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("example.com", "/en/", "block"),
+               url_filter.Rule("www.example.com", "/en/", "allow"), url_filter.Rule("net", "/es/", "block"),
+               url_filter.Rule("net", "/fr/", "block")]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -85,3 +90,12 @@ def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vector_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every twentieth one."""
     return nearest_vectors.nearest_vectors(_table(spark, source_dir, "embeddings"), every=20)
+
+
+def crawl_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block for every page's URL: by the curated rules, else by trees learnt from the URLs that these decide."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    parts = pages.withColumns({"host": url_filter.url_host(F.col("url")), "path": url_filter.url_path(F.col("url"))})
+    rule = url_filter.longest_rule(F.col("host"), F.col("path"), CRAWL_RULES)
+    fitted = url_filter.fit_url_filter(parts.withColumn("blocked", rule["verdict"] == "block"))
+    return url_filter.judge_urls(pages, CRAWL_RULES, fitted).drop("url")

@@ -13,6 +13,20 @@ def usable(vector: Column) -> Column:
                       & F.exists(number, lambda x: x != 0), F.lit(False))
 
 
+def fixed_point(vector: Column, scale: int) -> Column:
+    """Every component times ``scale``, rounded down to a long; null where it is null or not finite.
+
+    Components that no long can hold count as the nearest of plus or minus 2^62.
+    """
+    def rounded(x: Column) -> Column:
+        x = x.cast("double")
+        most = F.lit(float(2**62))
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")),
+                      F.floor(F.greatest(-most, F.least(most, x * scale))).cast("long"))
+
+    return F.transform(vector, rounded)
+
+
 def storage(docs: DataFrame, vector_col: str) -> str:
     """Type of the components as they travel: single precision only where the column has no more."""
     return "<f4" if docs.schema[vector_col].dataType.elementType.typeName() == "float" else "<f8"
