@@ -15,6 +15,8 @@ from supportlake.functions.common import (days_between, pct_change, utc_date, ut
                                           whole_days)
 from supportlake.functions.text import term_tokens
 from supportlake.operators.common import global_row_number, latest_per_key, top_n_per_group
+from supportlake.operators.marts import contract_order
+from supportlake.operators.timeline import as_of_join, running
 
 # Dimension names accepted by the summaries and the item columns they read.
 SUMMARY_AXES = {"customer": "customer_name", "type": "issue_type", "assignee": "assignee",
@@ -354,3 +356,66 @@ def label_usage(issues: DataFrame, labels: DataFrame) -> DataFrame:
     months = issues.select("issue_id", utc_month("created_at").alias("month"))
     return labels.join(months, "issue_id").groupBy("month", "label_name") \
         .agg(F.count(F.lit(1)).alias("issues"))
+
+
+def item_context(items: DataFrame, contracts: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each item with its customer's contract, usage and earlier items as they were when it was created.
+
+    The contract is the newest one dated on or before the creation day (UTC), the
+    usage that of the contract's domain in the newest month before the creation
+    month. Earlier items of the same customer are counted, with those still open
+    at that moment, and the last of them is named.
+    """
+    day_us = 86400 * 1000000
+    columns = ["domain", "contract_status", "contract_gb", "contract_users", "contract_date"]
+    dated = contracts.where("contract_date is not null and customer_name is not null")
+    known = latest_per_key(dated, ["customer_name", "contract_date"], contract_order()).select(
+        "customer_name", (F.unix_date("contract_date").cast("long") * day_us).alias("at"), F.lit("").alias("id"),
+        F.lit(0).alias("step"), F.struct(*columns).alias("contract"))
+    created, closed = F.unix_micros("created_at"), F.unix_micros("closed_at")
+    # A closing counts for items created at that moment or later. One dated before the item itself follows it at once.
+    late = closed > created
+    openings = items.select("customer_name", created.alias("at"), F.col("project_item_id").alias("id"), F.lit(1).alias("step"),
+                            F.lit(1).alias("opened"), F.col("project_item_id").alias("opened_id"), "created_at")
+    closings = items.where("closed_at is not null").select(
+        "customer_name", F.greatest(closed, created).alias("at"), F.when(late, "").otherwise(F.col("project_item_id")).alias("id"),
+        F.when(late, 0).otherwise(2).alias("step"), F.lit(1).alias("closed"))
+    events = openings.unionByName(known, allowMissingColumns=True).unionByName(closings, allowMissingColumns=True)
+    seen = running(events, ["customer_name"], ["at", "id", "step"],
+                   {"earlier_items": "opened", "closed_items": "closed"},
+                   {"last_contract": "contract", "previous_item_id": "opened_id"}).where("opened = 1")
+    named = F.col("customer_name").isNotNull()
+    rows = seen.select(
+        F.col("opened_id").alias("project_item_id"), "customer_name", "created_at",
+        *[F.when(named, F.col(f"last_contract.{name}")).alias(name) for name in columns],
+        F.when(named, F.col("earlier_items")).otherwise(0).cast("bigint").alias("earlier_items"),
+        F.when(named, F.col("earlier_items") - F.col("closed_items")).otherwise(0).cast("bigint").alias("open_items"),
+        F.when(named, F.col("previous_item_id")).alias("previous_item_id"))
+    months = usage.where(F.col("usage_month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"))
+    out = as_of_join(rows, months, "domain", utc_month("created_at"), F.col("usage_month"),
+                     ["usage_month", "usage_bytes", "active_users"], inclusive=False)
+    return out.select("project_item_id", "customer_name", "created_at", *columns, "usage_month", "usage_bytes",
+                      "active_users", "earlier_items", "open_items", "previous_item_id")
+
+
+def backlog_daily(items: DataFrame) -> DataFrame:
+    """Items opened, closed and still open per UTC day and issue type, on every day of the calendar.
+
+    An item closed before its creation counts as closed on its first day.
+    """
+    opened, closed = utc_date("created_at"), utc_date("closed_at")
+    moves = items.where("created_at is not null").select("issue_type", F.explode(F.array_compact(F.array(
+        F.struct(opened.alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.when(closed.isNotNull(), F.struct(F.greatest(opened, closed).alias("day"), F.lit(0).alias("opened"),
+                                            F.lit(1).alias("closed")))))).alias("move")).select("issue_type", "move.*")
+    days = moves.groupBy("day", "issue_type").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")) \
+        .checkpoint(eager=True)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    calendar = days.select("issue_type").distinct().select(
+        F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"), "issue_type",
+        F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+    whole = days.unionByName(calendar).groupBy("day", "issue_type").agg(
+        F.sum("opened").cast("bigint").alias("opened"), F.sum("closed").cast("bigint").alias("closed"))
+    before = running(whole, ["issue_type"], ["day"], {"opened_before": "opened", "closed_before": "closed"})
+    return before.select("day", "issue_type", "opened", "closed",
+                         (F.col("opened_before") - F.col("closed_before") + F.col("opened") - F.col("closed")).alias("open_items"))

@@ -12,7 +12,7 @@ from supportlake.operators import issues as I
 from supportlake.operators import marts
 from supportlake.operators.tracker import explode_mapping
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
-from supportlake.plans.sheets import build_master, build_usage_silver
+from supportlake.plans.sheets import build_contracts_silver, build_master, build_usage_silver
 from supportlake.plans.tracker import silver_frame
 
 
@@ -148,3 +148,14 @@ def label_usage_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many issues created in each month carry each label (current labels)."""
     issues = silver_frame(spark, source_dir, "issue")
     return I.label_usage(issues, explode_mapping(issues, "issue_id", "labels", "label_name"))
+
+
+def item_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What an agent needs when an item comes in: contract and usage at that time, and the customer's earlier items."""
+    return I.item_context(_items(spark, source_dir), build_contracts_silver(spark, source_dir),
+                          build_usage_silver(spark, source_dir))
+
+
+def backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open items at the end of every day per issue type, with that day's openings and closings."""
+    return I.backlog_daily(_items(spark, source_dir))

@@ -90,6 +90,8 @@ ORACLE_FILES = {
     "text_markdown": "texts_with_plain_markdown.sql",
     "customer_health": "account_attention.sql",
     "issue_detail_view": "issue_and_pr_details.sql",
+    "item_context": "items_as_they_came_in.sql",
+    "backlog_daily": "open_items_per_day.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.

@@ -55,7 +55,8 @@ JOBS = {
     "repair_tables": conversations.repair_tables,
     "text_merge_short_lines": documents.text_merge_short_lines,
     "text_strip_emoji": documents.text_strip_emoji, "text_markdown": documents.text_markdown,
-    "customer_health": issues.customer_health,
+    "customer_health": issues.customer_health, "item_context": issues.item_context,
+    "backlog_daily": issues.backlog_daily,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
