@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from supportlake.plans import issues as IS
 from supportlake.plans import sheets as SH
 from supportlake.plans import tracker as TR
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of, record_counts
 from supportlake.plans.tracker import SILVER_NAMES, silver_frame
+from supportlake.sources.lake import register_tables
+from supportlake.sources.tables import read_landing
 
 # Steps of the nightly run that execute at the same time.
 PARALLEL_STEPS = 4
@@ -73,23 +76,68 @@ GROUP BY status, issue_type
 """
 
 
-def register_views(spark: SparkSession, source_dir: str) -> list[str]:
-    """Expose the silver entities as temporary views named ``silver_<table>``."""
-    names = []
-    for entity, table in SILVER_NAMES.items():
-        view = f"silver_{table}"
-        silver_frame(spark, source_dir, entity).createOrReplaceTempView(view)
-        names.append(view)
-    return names
-
+def run_sql(spark: SparkSession, source_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """SQL over all layers; values are bound as named parameters, never pasted into the text.
 
-def run_sql(spark: SparkSession, sql: str, params: dict | None = None) -> DataFrame:
-    """Parameterised SQL; values are bound as named parameters, never pasted into the text."""
+    Every table that a job has stored is the view ``<layer>_<table>``, such as
+    ``bronze_tracker_issue`` or ``gold_customer_master``, and a raw tracker landing is
+    ``landing_<entity>``. Silver entities that are not stored yet are worked out from the landings.
+    """
+    stored = register_tables(spark, lake_of(spark, source_dir).root, sql)
+    for entity, table in SILVER_NAMES.items():
+        if f"silver_{table}" in sql.lower() and f"silver_{table}" not in stored:
+            silver_frame(spark, source_dir, entity).createOrReplaceTempView(f"silver_{table}")
+        if f"landing_{entity}" in sql.lower():
+            read_landing(spark, source_dir, entity).createOrReplaceTempView(f"landing_{entity}")
     return spark.sql(sql, args=params or {})
 
 
 def ad_hoc_sql(spark: SparkSession, source_dir: str, sql: str = ITEMS_BY_STATUS_SQL,
                params: dict | None = None) -> DataFrame:
-    register_views(spark, source_dir)
-    p = params or {"start": "2024-01-01T00:00:00Z", "end": "2026-01-01T00:00:00Z"}
-    return run_sql(spark, sql, p)
+    """Any question over the layers in SQL; by default, items per status and type created in a period."""
+    return run_sql(spark, source_dir, sql, params or {"start": "2024-01-01T00:00:00Z", "end": "2026-01-01T00:00:00Z"})
+
+
+#: Rows of each tracker entity from landing to gold.
+RECONCILIATION_SQL = """
+WITH landed AS (
+  SELECT 'issue' AS entity, count(*) AS landed FROM landing_issue
+  UNION ALL SELECT 'pull', count(*) FROM landing_pull
+  UNION ALL SELECT 'comment', count(*) FROM landing_comment
+  UNION ALL SELECT 'item', count(*) FROM landing_item
+  UNION ALL SELECT 'timeline', count(*) FROM landing_timeline),
+bronze AS (
+  SELECT entity, count(*) AS bronze_rows, count(DISTINCT entity_key) AS bronze_keys FROM (
+    SELECT entity, entity_key FROM bronze_tracker_issue
+    UNION ALL SELECT entity, entity_key FROM bronze_tracker_pull
+    UNION ALL SELECT entity, entity_key FROM bronze_tracker_comment
+    UNION ALL SELECT entity, entity_key FROM bronze_tracker_item
+    UNION ALL SELECT entity, entity_key FROM bronze_tracker_timeline)
+  GROUP BY entity),
+rejected AS (SELECT entity, count(*) AS rejected_rows FROM quarantine_tracker_rejected GROUP BY entity),
+silver AS (
+  SELECT 'issue' AS entity, count(*) AS silver_rows FROM silver_issues
+  UNION ALL SELECT 'pull', count(*) FROM silver_pull_requests
+  UNION ALL SELECT 'comment', count(*) FROM silver_comments
+  UNION ALL SELECT 'item', count(*) FROM silver_project_items
+  UNION ALL SELECT 'timeline', count(*) FROM silver_timeline_events),
+gold AS (
+  SELECT 'issue' AS entity, count_if(doc_type = 'ISSUE') AS gold_rows FROM gold_issue_detail
+  UNION ALL SELECT 'pull', count_if(doc_type = 'PR') FROM gold_issue_detail)
+SELECT entity, landed, coalesce(bronze_rows, 0) AS bronze_rows, coalesce(rejected_rows, 0) AS rejected_rows,
+       coalesce(bronze_keys, 0) AS bronze_keys, silver_rows, gold_rows
+FROM landed LEFT JOIN bronze USING (entity) LEFT JOIN rejected USING (entity)
+LEFT JOIN silver USING (entity) LEFT JOIN gold USING (entity)
+"""
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the tracker tables of every layer, then reconcile their rows per entity in SQL."""
+    def land(spark: SparkSession, source_dir: str) -> None:
+        TR.land_tracker(spark, source_dir, lake_of(spark, source_dir))
+
+    steps = [land, IS.issue_detail_view, TR.issues_silver, TR.pulls_silver, TR.comments_silver, TR.project_items_silver,
+             TR.timeline_silver]
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        list(pool.map(lambda step: step(spark, source_dir), steps))
+    return run_sql(spark, source_dir, RECONCILIATION_SQL)

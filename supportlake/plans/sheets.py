@@ -7,17 +7,18 @@ table into that folder's lake and returns what it wrote, read back.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType,
-                               StructField, StructType, ArrayType)
+from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from supportlake.operators import marts
 from supportlake.operators.sheets import clean_contacts, clean_contracts, clean_usage
 from supportlake.plans.common import DEFAULT_RUN_DATE, counted, lake_of, record_counts
 from supportlake.sources.lake import Lake, read_as_of, read_snapshot, write_partitions, write_snapshot
-from supportlake.sources.sheets import as_text, bronze_sheet
+from supportlake.sources.sheets import as_text, ingest_sheet
 from supportlake.sources.tables import SHEETS, read_sheet
 
 USAGE_SCHEMA = StructType([
@@ -25,20 +26,6 @@ USAGE_SCHEMA = StructType([
     StructField("active_users", IntegerType()), StructField("usage_month", StringType()),
     StructField("domain", StringType())])
 
-CONTRACT_SCHEMA = StructType([
-    StructField("id", IntegerType()), StructField("contract_status", StringType()),
-    StructField("customer_name", StringType()), StructField("domain", StringType()),
-    StructField("public_sector_type", StringType()), StructField("csp", StringType()),
-    StructField("contract_gb", IntegerType()), StructField("contract_users", IntegerType()),
-    StructField("open_date", DateType()), StructField("contract_date", DateType()),
-    StructField("ingest_date", DateType())])
-
-CONTACT_SCHEMA = StructType([
-    StructField("domain", StringType()), StructField("contact_name", StringType()),
-    StructField("email", StringType()), StructField("phone", StringType()),
-    StructField("title", StringType()), StructField("is_current_contact", BooleanType()),
-    StructField("ingest_date", DateType())])
-
 BOOK_SCHEMA = StructType([
     StructField("customer_name", StringType()), StructField("domain", StringType()),
     StructField("contract_status", StringType()), StructField("contract_gb", IntegerType()),
@@ -58,8 +45,8 @@ def land_sheets(spark: SparkSession, source_dir: str, lake: Lake, run_date: date
     landed = []
     for sheet, table in SHEETS.items():
         raw = read_sheet(spark, source_dir, sheet)
-        rows = write_partitions(bronze_sheet(raw, run_date), lake.path("bronze", f"{sheet}_sheet"),
-                                ["ingest_date"], counts, f"bronze_{sheet}_sheet")
+        rows = write_snapshot(as_text(raw), lake.path("bronze", f"{sheet}_sheet"), run_date, counts,
+                              f"bronze_{sheet}_sheet", "ingest_date")
         landed.append((sheet, rows, list(raw.columns)))
     return landed
 
@@ -71,8 +58,7 @@ def sheet_bronze_ingest(spark: SparkSession, source_dir: str,
     land_sheets(spark, source_dir, lake, run_date)
     parts = []
     for sheet in SHEETS:
-        landed = spark.read.parquet(lake.path("bronze", f"{sheet}_sheet")) \
-            .where(F.col("ingest_date") == F.lit(run_date).cast("date"))
+        landed = read_snapshot(spark, lake.path("bronze", f"{sheet}_sheet"), run_date, "ingest_date")
         cols = [c for c in read_sheet(spark, source_dir, sheet).columns]
         parts.append(landed.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(sheet).alias("sheet"), F.lit(run_date).cast("date").alias("ingest_date"),
@@ -84,6 +70,21 @@ def sheet_bronze_ingest(spark: SparkSession, source_dir: str,
     return out
 
 
+def csv_bronze_ingest(spark: SparkSession, folder: str, lake: Lake, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Land the sheets' CSV exports, one folder of files per sheet below ``folder``, as text bronze tables.
+
+    Returns every landed row as its sheet and cells in column order. A rerun replaces only its own date.
+    """
+    out = []
+    for sheet in SHEETS:
+        exported = ingest_sheet(spark, f"{folder}/{sheet}", "csv")
+        target = lake.path("bronze", f"{sheet}_csv")
+        write_snapshot(exported, target, run_date, None, f"bronze_{sheet}_csv", "ingest_date")
+        landed = read_snapshot(spark, target, run_date, "ingest_date")
+        out.append(landed.select(F.lit(sheet).alias("sheet"), F.array(*[F.col(f"`{c}`") for c in exported.columns]).alias("cells")))
+    return reduce(DataFrame.unionByName, out)
+
+
 # ---------------------------------------------------------------- silver
 
 def build_usage_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,36 +128,25 @@ def usage_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_usage_silver(spark, lake)
 
 
-def write_stamped(df: DataFrame, target: str, run_date: date, counts: dict | None,
-                  name: str) -> int:
-    stamped = df.withColumn("ingest_date", F.lit(run_date).cast("date"))
-    return write_partitions(stamped, target, ["ingest_date"], counts, name)
-
-
-def read_stamped(spark: SparkSession, target: str, schema: StructType, run_date: date) -> DataFrame:
-    return spark.read.schema(schema).parquet(target) \
-        .where(F.col("ingest_date") == F.lit(run_date).cast("date")).drop("ingest_date")
-
-
 def contracts_silver(spark: SparkSession, source_dir: str,
                      run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Silver contracts stamped with the run's ingest date."""
     lake = lake_of(spark, source_dir)
     raw, seen = counted(read_sheet(spark, source_dir, "contract"), "contract_raw")
-    rows = write_stamped(clean_contracts(raw), lake.path("silver", "contracts"), run_date,
-                         None, "contracts_silver")
+    rows = write_snapshot(clean_contracts(raw), lake.path("silver", "contracts"), run_date, None, "contracts_silver",
+                          "ingest_date")
     record_counts(lake, "contracts_silver",
                   {"contract_raw": seen.get.get("rows", 0), "contracts_silver": rows}, run_date)
-    return read_stamped(spark, lake.path("silver", "contracts"), CONTRACT_SCHEMA, run_date)
+    return read_snapshot(spark, lake.path("silver", "contracts"), run_date, "ingest_date").drop("ingest_date")
 
 
 def contacts_silver(spark: SparkSession, source_dir: str,
                     run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Silver contacts stamped with the run's ingest date."""
     lake = lake_of(spark, source_dir)
-    write_stamped(build_contacts_silver(spark, source_dir), lake.path("silver", "contacts"),
-                  run_date, None, "contacts_silver")
-    return read_stamped(spark, lake.path("silver", "contacts"), CONTACT_SCHEMA, run_date)
+    write_snapshot(build_contacts_silver(spark, source_dir), lake.path("silver", "contacts"), run_date, None,
+                   "contacts_silver", "ingest_date")
+    return read_snapshot(spark, lake.path("silver", "contacts"), run_date, "ingest_date").drop("ingest_date")
 
 
 # ---------------------------------------------------------------- gold

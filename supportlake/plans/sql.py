@@ -92,6 +92,7 @@ ORACLE_FILES = {
     "issue_detail_view": "issue_and_pr_details.sql",
     "item_context": "items_as_they_came_in.sql",
     "backlog_daily": "open_items_per_day.sql",
+    "layer_reconciliation": "tracker_rows_per_layer.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.
@@ -125,6 +126,8 @@ FRAGMENTS = {
     "headroom": "headroom_against_contract.sql",
     "support": "items_per_master_customer.sql",
     "usage_analytics": "usage_growth_and_tier.sql",
+    "bronze": "landed_objects_with_id.sql",
+    "details": "issue_and_pr_details.sql",
 }
 
 # Tables of the nightly run with their layer; the row count of each is that of its statement.

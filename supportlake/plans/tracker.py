@@ -234,6 +234,7 @@ def project_items_sorted_layout(spark: SparkSession, source_dir: str) -> DataFra
                                                                utc_month("created_at"))
     target = lake.path("silver", "project_items_by_month")
     write_sorted(items, target, ["created_month"], ["customer_name", "created_at", "project_item_id"])
-    back = spark.read.parquet(target)
+    # The schema is given, as a table without rows has no files.
+    back = spark.read.schema(items.schema).parquet(target)
     return back.select("project_item_id", F.col("created_month").cast("string"),
                        "customer_name", "status", "created_at")

@@ -50,9 +50,38 @@ class Lake:
         return path_exists(self.spark, self.path(layer, name))
 
 
+#: Column that is true only in the row standing for a partition without rows.
+EMPTIED = "_emptied"
+
+
+def stored_rows(table: DataFrame) -> DataFrame:
+    """A stored table without the rows that stand for emptied partitions."""
+    if EMPTIED not in table.columns:
+        return table
+    return table.where(F.col(EMPTIED).isNull()).drop(EMPTIED)
+
+
 def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a lake table by its layer and name."""
-    return Lake(spark, root).read(layer, name)
+    """Real rows of a lake table by its layer and name; of a versioned table, its newest version."""
+    lake = Lake(spark, root)
+    versioned = VersionedTable(spark, lake.path(layer, name)).read()
+    return stored_rows(lake.read(layer, name)) if versioned is None else versioned
+
+
+def register_tables(spark: SparkSession, root: str, sql: str | None = None) -> list[str]:
+    """Make stored tables queryable as temporary views ``<layer>_<table>``; return their names.
+
+    With ``sql`` only the tables whose view it mentions are opened.
+    """
+    mentioned = None if sql is None else set(re.findall(r"[a-z0-9_]+", sql.lower()))
+    views = []
+    for layer in LAYERS:
+        for name in list_dirs(spark, f"{root}/{layer}"):
+            view = f"{layer}_{name}"
+            if mentioned is None or view.lower() in mentioned:
+                read_layer(spark, root, layer, name).createOrReplaceTempView(view)
+                views.append(view)
+    return views
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -78,10 +107,13 @@ def write_counted(df: DataFrame, writer_fn, name: str, counts: dict | None = Non
                   counted: str | None = None) -> int:
     """Run ``writer_fn(df)`` and return the number of rows written (those with a ``counted`` value, if given).
 
+    Rows that stand for emptied partitions do not count.
+
     The count is an observed metric of the write itself, so the plan runs once.
     """
     obs = Observation(name)
-    observed = df.observe(obs, F.count(F.col(counted) if counted else F.lit(1)).alias("rows"))
+    real = F.when(F.col(EMPTIED).isNull(), 1) if EMPTIED in df.columns else F.lit(1)
+    observed = df.observe(obs, F.count(F.col(counted) if counted else real).alias("rows"))
     writer_fn(observed)
     try:
         rows = int(obs.get.get("rows", 0))
@@ -107,11 +139,12 @@ def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | N
     """Replace only the partitions of ``target`` that occur in ``df`` or in ``processed``.
 
     A processed partition without rows must lose its old ones, so each gets a
-    row that is null but for the partition columns.  ``key`` names a column that
-    is never null in real rows; readers leave out rows without it.
+    row that is null but for the partition columns and ``EMPTIED``; ``stored_rows``
+    leaves these out.  Where a column ``key`` is never null in real rows, readers may go by that too.
     """
     if processed is not None:
-        df = df.unionByName(processed.select(*by).distinct(), allowMissingColumns=True)
+        df = df.withColumn(EMPTIED, F.lit(None).cast("boolean")).unionByName(
+            processed.select(*by).distinct().withColumn(EMPTIED, F.lit(True)), allowMissingColumns=True)
 
     def _write(frame: DataFrame) -> None:
         # Cluster rows by partition value so each folder gets few files; the
@@ -125,10 +158,11 @@ def write_partitions(df: DataFrame, target: str, by: list[str], counts: dict | N
 
 
 def write_snapshot(df: DataFrame, target: str, run_date: date, counts: dict | None = None,
-                   name: str | None = None) -> int:
-    """Stamp ``snapshot_date`` and replace that day's partition."""
-    stamped = df.withColumn("snapshot_date", F.lit(run_date).cast("date"))
-    return write_partitions(stamped, target, ["snapshot_date"], counts, name)
+                   name: str | None = None, date_col: str = "snapshot_date") -> int:
+    """Stamp the run date and replace that day's partition, also when ``df`` is empty."""
+    stamped = df.withColumn(date_col, F.lit(run_date).cast("date"))
+    day = df.sparkSession.range(1).select(F.lit(run_date).cast("date").alias(date_col))
+    return write_partitions(stamped, target, [date_col], counts, name, processed=day)
 
 
 def write_sorted(df: DataFrame, target: str, by: list[str], sort: list[str],
@@ -148,10 +182,10 @@ def write_sorted(df: DataFrame, target: str, by: list[str], sort: list[str],
     return write_counted(df, _write, name or target, counts)
 
 
-def read_snapshot(spark: SparkSession, target: str, run_date: date,
-                  schema: StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(target).where(F.col("snapshot_date") == F.lit(run_date).cast("date"))
+def read_snapshot(spark: SparkSession, target: str, run_date: date, date_col: str = "snapshot_date") -> DataFrame:
+    """Rows that a run date stored; only its own folder is opened."""
+    folder = f"{target}/{date_col}={run_date.isoformat()}"
+    return stored_rows(spark.read.option("basePath", target).parquet(folder))
 
 
 def read_increment(df: DataFrame, start, end, date_col: str = "ingest_date") -> DataFrame:

@@ -56,7 +56,7 @@ JOBS = {
     "text_merge_short_lines": documents.text_merge_short_lines,
     "text_strip_emoji": documents.text_strip_emoji, "text_markdown": documents.text_markdown,
     "customer_health": issues.customer_health, "item_context": issues.item_context,
-    "backlog_daily": issues.backlog_daily,
+    "backlog_daily": issues.backlog_daily, "layer_reconciliation": pipeline.layer_reconciliation,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
