@@ -17,7 +17,6 @@ from pyspark.sql.types import StringType
 # Terms: maximal runs of ASCII letters and digits, Hangul syllables
 # (U+AC00 to U+D7A3), '_', '#' and '@', after lower-casing.
 TERM_PATTERN = r"[a-z0-9\x{AC00}-\x{D7A3}_#@]+"
-PY_TERM_PATTERN = re.compile(r"[a-z0-9가-힣_#@]+")
 
 # Number of hash slots of sparse vectors, and 2**64 mod that number (used to
 # reduce a 128-bit MD5 digest from its two 64-bit halves).
@@ -233,20 +232,15 @@ def chunk_spans(text: str | None, max_chars: int = 3600, overlap: int = 540,
         s = bounds[lo] if lo < len(bounds) and bounds[lo] < e else e - overlap
 
 
-def _spans_series(s: pd.Series, max_chars: int, overlap: int, min_fill: int) -> pd.Series:
-    return s.map(lambda t: [{"start": a, "end": b}
-                            for a, b in chunk_spans(t, max_chars, overlap, min_fill)])
-
-
-def chunk_bounds(col, max_chars: int = 3600, overlap: int = 540) -> Column:
-    """``array<struct<start,end>>`` of the chunk spans of a text (see ``chunk_spans``)."""
+def chunk_texts(col, max_chars: int = 3600, overlap: int = 540) -> Column:
+    """``array<struct<start,text>>`` of a text's chunks (see ``chunk_spans``)."""
     min_fill = max_chars // 2
 
-    @F.pandas_udf("array<struct<start:int,end:int>>")
-    def _bounds(s: pd.Series) -> pd.Series:
-        return _spans_series(s, max_chars, overlap, min_fill)
+    @F.pandas_udf("array<struct<start:int,text:string>>")
+    def chunks(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [{"start": a, "text": text[a:b]} for a, b in chunk_spans(text, max_chars, overlap, min_fill)])
 
-    return _bounds(_c(col))
+    return chunks(_c(col))
 
 
 def preview(col, chars: int = 200) -> Column:

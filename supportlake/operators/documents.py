@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.functions import text as X
-from supportlake.functions.common import utc_month
 
 # Lines shorter than this many characters are joined to the next one.
 MERGE_MIN_LEN = 40
@@ -29,26 +28,26 @@ def clean_body(col, min_len: int = MERGE_MIN_LEN):
     return x, blocks
 
 
-def comment_threads(comments: DataFrame) -> DataFrame:
-    """Comments of one issue or pull request and month as one thread document.
-
-    Threads are cut by calendar month so one busy issue never becomes a single
-    unbounded document.
-    """
-    per = comments.select("repo", "number", "comment_id", "created_at", "author", "body",
-                          utc_month("created_at").alias("month"))
-    line = F.concat(F.lit("@"), F.coalesce("author", F.lit("unknown")), F.lit(": "),
-                    F.coalesce("body", F.lit("")))
-    threads = per.groupBy("repo", "number", "month").agg(
-        F.array_sort(F.collect_list(F.struct("created_at", "comment_id", line.alias("line"))))
-        .alias("_c"))
+def _threads(lines: DataFrame) -> DataFrame:
+    """One document per issue or pull request with comments, from their ``line`` texts and ``blocks`` of code, oldest first."""
+    threads = lines.groupBy("repo", "number").agg(
+        F.array_sort(F.collect_list(F.struct("created_at", "comment_id", "line", "blocks"))).alias("_c"))
     return threads.select(
+        F.concat(F.lit("COMMENT:"), F.col("repo"), F.lit(":"), F.col("number").cast("string")).alias("doc_uid"),
         F.lit("COMMENT").alias("doc_type"), "repo", "number",
-        F.concat(F.col("repo"), F.lit("#"), F.col("number").cast("string"), F.lit(" "),
-                 F.col("month")).alias("title"),
+        F.concat(F.col("repo"), F.lit("#"), F.col("number").cast("string")).alias("title"),
         F.array_join(F.transform("_c", lambda x: x["line"]), "\n\n").alias("body"),
-        F.concat(F.lit("COMMENT:"), F.col("repo"), F.lit(":"), F.col("number").cast("string"),
-                 F.lit(":"), F.col("month")).alias("doc_uid"))
+        F.flatten(F.transform("_c", lambda x: x["blocks"])).alias("code_blocks"))
+
+
+def _comment_lines(comments: DataFrame, body, blocks) -> DataFrame:
+    line = F.concat(F.lit("@"), F.coalesce("author", F.lit("unknown")), F.lit(": "), F.coalesce(body, F.lit("")))
+    return comments.select("repo", "number", "created_at", "comment_id", line.alias("line"), blocks.alias("blocks"))
+
+
+def comment_threads(comments: DataFrame) -> DataFrame:
+    """All comments of one issue or pull request, as written, in one document."""
+    return _threads(_comment_lines(comments, F.col("body"), F.array().cast("array<string>"))).drop("code_blocks")
 
 
 def doc_sources(issues: DataFrame, pulls: DataFrame, comments: DataFrame | None = None) -> DataFrame:
@@ -69,27 +68,35 @@ def doc_sources(issues: DataFrame, pulls: DataFrame, comments: DataFrame | None
     return out
 
 
-def build_docs(sources: DataFrame, min_len: int = MERGE_MIN_LEN) -> DataFrame:
-    """One cleaned document per doc_uid, with its code blocks and a content hash."""
+def build_docs(issues: DataFrame, pulls: DataFrame, comments: DataFrame, min_len: int = MERGE_MIN_LEN) -> DataFrame:
+    """One cleaned document per issue, pull request and comment thread, with its code blocks and a content hash.
+
+    Comments are cleaned one by one before they are joined, so an open code fence or tag in one leaves the next alone.
+    """
     body, blocks = clean_body(F.col("body"), min_len)
     title, _ = clean_body(F.col("title"), 1)
-    out = sources.select("doc_uid", "doc_type", "repo", "number", title.alias("title"),
-                         body.alias("body"), blocks.alias("code_blocks"))
+    own = doc_sources(issues, pulls).select("doc_uid", "doc_type", "repo", "number", title.alias("title"), body.alias("body"),
+                                            blocks.alias("code_blocks"))
+    out = own.unionByName(_threads(_comment_lines(comments, body, blocks)))
     out = out.withColumn("text", X.compose_text("doc_type", "title", "body"))
     return out.select("doc_uid", "doc_type", "repo", "number", "title", "text", "code_blocks",
                       F.sha2(F.col("text"), 256).alias("content_hash"))
 
 
-def chunk_docs(docs: DataFrame, max_chars: int = 3600, overlap: int = 540) -> DataFrame:
-    """Sentence-aligned chunks of ``text`` with ``chunk_index`` from 0 and ``chunk_start``."""
-    spans = docs.select("doc_uid", "repo", "doc_type", "text",
-                        F.posexplode(X.chunk_bounds("text", max_chars, overlap)).alias("chunk_index", "s"))
+def chunk_docs(docs: DataFrame, max_chars: int = 3600, overlap: int = 540, keep_empty: bool = False) -> DataFrame:
+    """Sentence-aligned chunks of ``text`` with ``chunk_index`` from 0 and ``chunk_start``.
+
+    Empty and null texts have no chunk, or with ``keep_empty`` an empty one.
+    """
+    text = F.coalesce("text", F.lit(""))
+    chunks = X.chunk_texts(text, max_chars, overlap)
+    if keep_empty:
+        chunks = F.when(text == "", F.array(F.struct(F.lit(0).alias("start"), F.lit("").alias("text")))).otherwise(chunks)
+    spans = docs.select("doc_uid", "repo", "doc_type", F.posexplode(chunks).alias("chunk_index", "s"))
     return spans.select(
         F.concat(F.col("doc_uid"), F.lit(":"), F.col("chunk_index").cast("string")).alias("chunk_uid"),
         "doc_uid", "repo", "doc_type", F.col("chunk_index").cast("bigint"),
-        F.col("s.start").cast("bigint").alias("chunk_start"),
-        F.substring(F.col("text"), F.col("s.start") + 1, F.col("s.end") - F.col("s.start"))
-        .alias("chunk_text"))
+        F.col("s.start").cast("bigint").alias("chunk_start"), F.col("s.text").alias("chunk_text"))
 
 
 def raw_doc_texts(issues: DataFrame, pulls: DataFrame) -> DataFrame:

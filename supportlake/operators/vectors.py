@@ -9,9 +9,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from supportlake.functions.text import SLOTS, md5_slot, term_tokens
+from supportlake.functions.text import md5_slot, term_tokens
 
 
 def sparse_vectors(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -26,7 +26,7 @@ def bm25_weights(postings: DataFrame, key: str = "chunk_uid", k1: float = 1.2,
     """BM25 re-weighting of raw term-count postings.
 
     Document frequency is one row per slot; the slot space is fixed at
-    ``SLOTS`` entries, so that table has a proven size bound and is broadcast.
+    one million entries, so that table has a proven size bound and is broadcast.
     """
     dl = postings.groupBy(key).agg(F.sum("weight").alias("_dl"))
     stats = dl.agg(F.count(F.lit(1)).alias("_n"), F.avg("_dl").alias("_avgdl")).first()
@@ -54,15 +54,22 @@ def hashed_projection_encoder(dim: int = 64, seed: int = 7) -> Encoder:
     import re
 
     pattern = re.compile(r"[a-z0-9가-힣_#@]+")
+    known: dict[str, tuple[int, float]] = {}
+
+    def place(term: str) -> tuple[int, float]:
+        v = int.from_bytes(hashlib.blake2b(term.encode("utf-8"), digest_size=8, key=str(seed).encode()).digest(), "big")
+        return v % dim, 1.0 if (v >> 63) & 1 else -1.0
 
     def encode(texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), dim), dtype=np.float32)
+        if len(known) > 200_000:
+            known.clear()
         for i, t in enumerate(texts):
             for term in pattern.findall((t or "").lower()):
-                h = hashlib.blake2b(term.encode("utf-8"), digest_size=8,
-                                    key=str(seed).encode()).digest()
-                v = int.from_bytes(h, "big")
-                out[i, v % dim] += 1.0 if (v >> 63) & 1 else -1.0
+                if term not in known:
+                    known[term] = place(term)
+                slot, sign = known[term]
+                out[i, slot] += sign
             norm = np.linalg.norm(out[i])
             if norm > 0:
                 out[i] /= norm
@@ -140,19 +147,3 @@ def sync_state(plan: DataFrame, previous_state: DataFrame, model: str, synced_on
                        F.when(pending, F.lit(synced_on).cast("date")).otherwise(F.col("_prev_on"))
                        .alias("synced_on"),
                        pending.alias("embedded"))
-
-
-def upsert_vectors(collection: DataFrame | None, fresh: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Collection after replacing re-embedded chunks and dropping deleted ones."""
-    if collection is None:
-        return fresh
-    touched = fresh.select("chunk_uid").unionByName(deleted.select("chunk_uid"))
-    return collection.join(touched, "chunk_uid", "left_anti").unionByName(fresh)
-
-
-EMPTY_STATE_SCHEMA = StructType([StructField("chunk_uid", StringType()),
-                                 StructField("content_hash", StringType()),
-                                 StructField("model", StringType())])
-
-__all__ = ["SLOTS", "sparse_vectors", "bm25_weights", "embed", "hashed_projection_encoder",
-           "plan_sync", "sync_state", "upsert_vectors", "with_hash"]

@@ -11,9 +11,10 @@ from supportlake.functions import text as X
 from supportlake.operators import documents as D
 from supportlake.operators import search as S
 from supportlake.operators import vectors as V
-from supportlake.plans.common import lake_of
+from supportlake.plans.collection import sync_collection
+from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
 from supportlake.plans.tracker import silver_frame
-from supportlake.sources.lake import path_exists
+from supportlake.sources.lake import VersionedTable, list_dirs
 from supportlake.sources.tables import read_landing, read_table
 
 # Minimum line length below which short lines are merged, for the rule's own job.
@@ -73,10 +74,11 @@ def compose_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def docs_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold documents: every cleaning rule applied, one row per doc_uid, written to gold."""
+    """Gold documents: one cleaned text per issue, pull request and comment thread."""
     lake = lake_of(spark, source_dir)
     target = lake.path("gold", "documents")
-    D.build_docs(_sources(spark, source_dir)).write.mode("overwrite").parquet(target)
+    D.build_docs(*[silver_frame(spark, source_dir, entity) for entity in ("issue", "pull", "comment")]) \
+        .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -143,40 +145,52 @@ def vector_sync_plan(spark: SparkSession, source_dir: str, d1: date = SYNC_FROM,
 def vector_sync(spark: SparkSession, source_dir: str, d1: date = SYNC_FROM,
                 d2: date | None = None, model: str = DEFAULT_MODEL,
                 encoder: V.Encoder | None = None) -> DataFrame:
-    """Sync the vector collection from its state at ``d1`` to the landings up to ``d2``.
+    """Sync the vector collection to the landings up to ``d2`` and return its state, one row per chunk.
 
-    ``d2`` defaults to the newest landing date.  Only new or changed chunks are embedded; deleted chunks leave the
-    collection; the state table for ``d2`` is written.
+    It starts from the newest state stored between ``d1`` and ``d2``; without one, ``d1`` is synced first. ``d2``
+    defaults to the newest landing date. Repeating a sync embeds nothing and changes no state.
     """
     d2 = d2 or max(read_landing(spark, source_dir, entity).agg(F.max("ingest_date")).first()[0] or d1
                    for entity in ("issue", "pull"))
     lake = lake_of(spark, source_dir)
-    state_root = lake.path("state", "vector_sync")
-    coll_root = lake.path("gold", "vector_collection")
-    prev_state_path = f"{state_root}/synced={d1.isoformat()}"
-    prev_coll_path = f"{coll_root}/synced={d1.isoformat()}"
-    if not path_exists(spark, prev_state_path + "/_SUCCESS"):
-        first = _hashed(spark, source_dir, d1)
-        V.embed(first, "chunk_uid", "chunk_text", encoder).join(
-            first.select("chunk_uid", "doc_uid", "repo", "doc_type", "chunk_index", "chunk_text"),
-            "chunk_uid").write.mode("overwrite").parquet(prev_coll_path)
-        first.select("chunk_uid", "content_hash", F.lit(model).alias("model"),
-                     F.lit(d1).cast("date").alias("synced_on")) \
-            .write.mode("overwrite").parquet(prev_state_path)
-    prev_state = spark.read.parquet(prev_state_path)
-    current = _hashed(spark, source_dir, d2)
-    plan = V.plan_sync(prev_state, current, model).checkpoint(eager=True)
-    pending = current.join(plan.where(F.col("status").isin("new", "changed")).select("chunk_uid"),
-                           "chunk_uid", "left_semi")
-    fresh = V.embed(pending, "chunk_uid", "chunk_text", encoder).join(
-        pending.select("chunk_uid", "doc_uid", "repo", "doc_type", "chunk_index", "chunk_text"),
-        "chunk_uid")
-    deleted = plan.where(F.col("status") == F.lit("deleted")).select("chunk_uid")
-    collection = V.upsert_vectors(spark.read.parquet(prev_coll_path), fresh, deleted)
-    collection.write.mode("overwrite").parquet(f"{coll_root}/synced={d2.isoformat()}")
-    state_path = f"{state_root}/synced={d2.isoformat()}"
-    V.sync_state(plan, prev_state, model, d2).write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    root = lake.path("state", "vector_sync")
+
+    def state_of(day: date) -> VersionedTable:
+        return VersionedTable(spark, f"{root}/synced={day.isoformat()}")
+
+    def sync(day: date, previous: DataFrame | None) -> DataFrame:
+        current = _hashed(spark, source_dir, day)
+        if previous is None:
+            previous = current.where("false").select("chunk_uid", "content_hash", F.lit(model).alias("model"),
+                                                     F.lit(day).alias("synced_on"))
+        plan = V.plan_sync(previous, current, model).checkpoint(eager=True)
+        sync_collection(lake, "vector_collection", current, model, day, encoder)
+        return state_of(day).merge(V.sync_state(plan, previous, model, day), lambda _, new: new) \
+            if state_of(day).current_version() is None or not plan.where("status <> 'unchanged'").isEmpty() else previous
+
+    stored = [date.fromisoformat(name.removeprefix("synced=")) for name in list_dirs(spark, root) if name.startswith("synced=")]
+    known = [day for day in stored if d1 <= day <= d2 and state_of(day).current_version() is not None]
+    previous = state_of(max(known)).read() if known else sync(d1, None)
+    return sync(d2, previous)
+
+
+#: Name of the offline encoder's vectors in the knowledge index.
+INDEX_MODEL = "hashed-projection-1024"
+
+
+def knowledge_index(spark: SparkSession, source_dir: str, model: str = INDEX_MODEL, encoder: V.Encoder | None = None,
+                    run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The search collection over issues, pull requests and comment threads: chunks with sparse and dense vectors.
+
+    Writes the gold documents and their chunks, embeds only texts that the model has not seen, and
+    brings the collection in line with the chunks. Name the model anew when another encoder is given.
+    """
+    lake = lake_of(spark, source_dir)
+    target = lake.path("gold", "document_chunks")
+    V.with_hash(D.chunk_docs(docs_build(spark, source_dir), keep_empty=True)).write.mode("overwrite").parquet(target)
+    index = sync_collection(lake, "knowledge_index", spark.read.parquet(target).drop("chunk_start"), model, run_date,
+                            encoder or V.hashed_projection_encoder(1024))
+    return index.select("chunk_uid", "doc_uid", "doc_type", "repo", "chunk_index", "chunk_text", "sparse_vector", "dense_vector")
 
 
 # ---------------------------------------------------------------- search

@@ -1,11 +1,10 @@
--- Issue, pull-request and monthly comment-thread documents (doc_uid, doc_type, repo, number, title, body).
+-- Issue, pull-request and comment-thread documents (doc_uid, doc_type, repo, number, title, body).
 SELECT 'ISSUE:' || repo || ':' || CAST(number AS VARCHAR) AS doc_uid, 'ISSUE' AS doc_type, repo, number, title, body FROM ({issues})
 UNION ALL
 SELECT 'PR:' || repo || ':' || CAST(number AS VARCHAR), 'PR', repo, number, title, body FROM ({pulls})
 UNION ALL
-SELECT 'COMMENT:' || repo || ':' || CAST(number AS VARCHAR) || ':' || month, 'COMMENT', repo, number,
-       repo || '#' || CAST(number AS VARCHAR) || ' ' || month,
+SELECT 'COMMENT:' || repo || ':' || CAST(number AS VARCHAR), 'COMMENT', repo, number, repo || '#' || CAST(number AS VARCHAR),
        string_agg('@' || coalesce(author, 'unknown') || ': ' || coalesce(body, ''), chr(10) || chr(10)
                   ORDER BY created_at, comment_id)
-FROM (SELECT *, strftime(created_at, '%Y-%m') AS month FROM ({comments}))
-GROUP BY repo, number, month
+FROM ({comments})
+GROUP BY repo, number
