@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.text import preview, term_tokens
 from supportlake.operators.common import top_n_per_group
+from supportlake.operators.neighbours import as_matrix, best_pairs, join_blocks
 from supportlake.operators.vectors import sparse_vectors
 
 DEFAULT_TOP_K = 5
@@ -100,9 +101,27 @@ def sparse_search(requests: DataFrame, chunks: DataFrame, postings: DataFrame) -
 
 # ---------------------------------------------------------------- dense leg
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+def _score_cells(asking: DataFrame, chunk_cells: DataFrame) -> DataFrame:
+    """Best chunks in scope of each request within every cell it visits, at most its prefetch per block."""
+    chunks = chunk_cells.select("chunk_uid", "doc_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type"), "cell",
+                                "dense_vector")
+
+    def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
+        repo, kind, everything = base["_repo"].to_numpy(), base["_type"].to_numpy(), np.ones(len(base), bool)
+        of_repo = {name: repo == name for name in asked["_qrepo"].dropna().unique()}
+
+        def allowed(row: int) -> np.ndarray:
+            types = asked["_qtypes"].iat[row]
+            inside = of_repo.get(asked["_qrepo"].iat[row], everything)
+            return inside if types is None else inside & np.isin(kind.astype(str), list(types))
+
+        rows, columns, scores = best_pairs(as_matrix(asked["_qv"]), as_matrix(base["dense_vector"]), base["chunk_uid"].to_numpy(),
+                                           asked["_prefetch"].to_numpy(), allowed)
+        out = asked[["request_id", "_prefetch", "top_k"]].iloc[rows].reset_index(drop=True)
+        return out.assign(chunk_uid=base["chunk_uid"].to_numpy()[columns], doc_uid=base["doc_uid"].to_numpy()[columns], score=scores)
+
+    return join_blocks(asking.select("request_id", "_qrepo", "_qtypes", "top_k", "_prefetch", "_qv", "cell"), chunks, compare,
+                       "request_id long, chunk_uid string, doc_uid string, _prefetch int, top_k int, score double")
 
 
 def train_cells(vectors: DataFrame, cells: int, seed: int = 11, max_iter: int = 10) -> np.ndarray:
@@ -151,12 +170,7 @@ def dense_candidates(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids
                              prefetch(F.col("top_k")).alias("_prefetch"),
                              F.col("dense_vector").alias("_qv"),
                              F.explode(probe("dense_vector")).alias("cell"))
-    c = chunk_cells.select("chunk_uid", "doc_uid", "repo", "doc_type", "cell", "dense_vector")
-    scored = (q.join(c, "cell")
-              .where(in_scope(F.col("_qrepo"), F.col("_qtypes"), F.col("repo"), F.col("doc_type")))
-              .select("request_id", "chunk_uid", "doc_uid", "_prefetch", "top_k",
-                      dot(F.col("_qv"), F.col("dense_vector")).alias("score")))
-    return _top_prefetch(scored)
+    return _top_prefetch(_score_cells(q, chunk_cells))
 
 
 def probes_for_recall(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray, radii: np.ndarray,
@@ -223,14 +237,6 @@ def _cell_bounds(centroids: np.ndarray, radii: np.ndarray):
     return bounds
 
 
-def _score_cells(q: DataFrame, chunk_cells: DataFrame) -> DataFrame:
-    c = chunk_cells.select("chunk_uid", "doc_uid", "repo", "doc_type", "cell", "dense_vector")
-    return (q.join(c, "cell")
-            .where(in_scope(F.col("_qrepo"), F.col("_qtypes"), F.col("repo"), F.col("doc_type")))
-            .select("request_id", "chunk_uid", "doc_uid", "_prefetch", "top_k",
-                    dot(F.col("_qv"), F.col("dense_vector")).alias("score")))
-
-
 def dense_candidates_exact(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray,
                            radii: np.ndarray, first_probes: int = 2) -> DataFrame:
     """The exact best ``prefetch`` chunks per request by inner product, pruning cells by bound.

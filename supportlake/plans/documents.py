@@ -11,6 +11,7 @@ from supportlake.functions import text as X
 from supportlake.operators import documents as D
 from supportlake.operators import search as S
 from supportlake.operators import vectors as V
+from supportlake.operators.neighbours import nearest_join
 from supportlake.plans.collection import sync_collection
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
 from supportlake.plans.tracker import silver_frame
@@ -253,3 +254,19 @@ def hybrid_search(spark: SparkSession, source_dir: str, cells: int | None = None
     meta = chunks.select("chunk_uid", "doc_uid", "repo", "doc_type")
     sparse = S.sparse_candidates(valid, postings, meta)
     return S.finish(S.fuse(dense, sparse, rescale=rescale), chunks)
+
+
+def similar_resolved_issues(spark: SparkSession, source_dir: str, k: int = 3, recall: float | None = 0.95) -> DataFrame:
+    """For every open issue the ``k`` most similar closed ones with their days to close, so that known solutions are found.
+
+    Issues without a term are left out. ``recall`` is the share of the exact rows to aim at; None finds all.
+    """
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit("\n"), F.coalesce("body", F.lit("")))
+    issues = _issues(spark, source_dir).select("issue_id", "state", "lead_time", text.alias("text")) \
+        .where(F.size(X.term_tokens("text")) > 0).checkpoint(eager=True)
+    vectors = V.embed(issues, "issue_id", "text").join(issues.select("issue_id", "state"), "issue_id") \
+        .select(F.col("issue_id").alias("id"), F.col("dense_vector").alias("vector"), "state").checkpoint(eager=True)
+    found = nearest_join(vectors.where("state = 'OPEN'"), vectors.where("state = 'CLOSED'"), k, recall)
+    closed = issues.select(F.col("issue_id").alias("found_id"), F.col("lead_time").alias("days_to_close"))
+    return found.join(closed, "found_id").select(F.col("id").alias("issue_id"), "rank", F.col("found_id").alias("similar_issue_id"),
+                                                 F.col("score").alias("similarity"), "days_to_close")
