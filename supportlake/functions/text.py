@@ -18,10 +18,8 @@ from pyspark.sql.types import StringType
 # (U+AC00 to U+D7A3), '_', '#' and '@', after lower-casing.
 TERM_PATTERN = r"[a-z0-9\x{AC00}-\x{D7A3}_#@]+"
 
-# Number of hash slots of sparse vectors, and 2**64 mod that number (used to
-# reduce a 128-bit MD5 digest from its two 64-bit halves).
+# Number of hash slots of sparse vectors.
 SLOTS = 1_000_000
-TWO_POW_64_MOD_SLOTS = 551616
 
 
 def _c(col) -> Column:
@@ -35,11 +33,11 @@ def term_tokens(col) -> Column:
 
 def md5_slot(col) -> Column:
     """MD5 of the term's UTF-8 bytes as an unsigned 128-bit integer, modulo ``SLOTS``."""
-    h = F.md5(_c(col))
-    hi = F.conv(F.substring(h, 1, 16), 16, 10).cast("decimal(20,0)")
-    lo = F.conv(F.substring(h, 17, 16), 16, 10).cast("decimal(20,0)")
-    m = F.lit(SLOTS)
-    return (((hi % m) * F.lit(TWO_POW_64_MOD_SLOTS) + lo % m) % m).cast("int")
+    digest, rest = F.md5(_c(col)), F.lit(0).cast("bigint")
+    # Eight hex digits at a time, so that every step fits a long.
+    for start in (1, 9, 17, 25):
+        rest = (rest * (2**32 % SLOTS) + F.conv(F.substring(digest, start, 8), 16, 10).cast("bigint")) % SLOTS
+    return rest.cast("int")
 
 
 # ---------------------------------------------------------------- rule 6: HTML

@@ -99,7 +99,8 @@ class Cells:
         self.centres, self.probes = centres, probes
 
     @classmethod
-    def fit(cls, known: np.ndarray, asking: np.ndarray, n_known: int, k: int, recall: float) -> Cells:
+    def fit(cls, known: np.ndarray, asking: np.ndarray, n_known: int, k: np.ndarray, recall: float,
+            allowed: Callable[[int], np.ndarray] | None = None) -> Cells:
         """Group a sample of known vectors, and visit as many cells as finding the share ``recall`` of its best rows takes."""
         cells = max(1, min(1024, int(math.sqrt(n_known)), len(known) // 8))
         centres = known[np.linspace(0, len(known) - 1, cells).astype(int)]
@@ -110,7 +111,7 @@ class Cells:
             sizes = np.linalg.norm(sums, axis=1, keepdims=True)
             centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centres)
         home = (known @ centres.T).argmax(1)
-        rows, columns, _ = best_pairs(asking, known, np.arange(len(known)), np.full(len(asking), k))
+        rows, columns, _ = best_pairs(asking, known, np.arange(len(known)), k, allowed)
         visited = (-(asking @ centres.T)).argsort(1).argsort(1)
         ranks = np.sort(visited[rows, home[columns]])
         return cls(centres, int(ranks[min(len(ranks) - 1, int(recall * len(ranks)))]) + 1 if len(ranks) else cells)
@@ -137,6 +138,36 @@ class Cells:
         return nearest(vector)
 
 
+def in_cells(asking: DataFrame, known: DataFrame, asking_vector: str, known_vector: str, recall: float | None,
+             wanted: Callable[[pd.DataFrame], np.ndarray],
+             scope: Callable[[pd.DataFrame, pd.DataFrame], Callable[[int], np.ndarray]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``cell`` in which they meet: one for all, or with ``recall`` the nearest of many.
+
+    Cells are fitted, and the share ``recall`` of the exact rows measured, on at most ``FIT_VECTORS`` known and
+    ``FIT_ASKING`` asking rows, chosen by hash. ``wanted`` gives the number of rows that each asking row is to
+    find, ``scope`` a function that says which known rows an asking row may have.
+    """
+    ensure_checkpoint_dir(known.sparkSession)
+    asking, known = asking.checkpoint(eager=True), known.checkpoint(eager=True)
+
+    def sample(rows: DataFrame, most: int) -> pd.DataFrame:
+        return rows.orderBy(F.xxhash64(*rows.columns)).limit(most).toPandas()
+
+    seen, asked = (None, None) if recall is None else (sample(known, FIT_VECTORS), sample(asking, FIT_ASKING))
+    if seen is None or seen.empty or asked.empty:
+        return asking.withColumn("cell", F.lit(0)), known.withColumn("cell", F.lit(0))
+    n_known = len(seen) if len(seen) < FIT_VECTORS else known.count()
+    cells = Cells.fit(as_matrix(seen[known_vector]), as_matrix(asked[asking_vector]), n_known, wanted(asked), recall,
+                      scope and scope(asked, seen))
+    placed = known.withColumn("cell", cells.home(F.col(known_vector))).checkpoint(eager=True)
+    # One number per cell.
+    sizes = np.zeros(len(cells.centres), np.int64)
+    for cell, n in placed.groupBy("cell").count().collect():
+        sizes[cell] = n
+    visited = cells.visited(F.col(asking_vector), sizes, int(wanted(asked).max()))
+    return asking.withColumn("cell", F.explode(visited)).checkpoint(eager=True), placed
+
+
 def nearest_join(asking: DataFrame, known: DataFrame, k: int, recall: float | None = None) -> DataFrame:
     """The ``k`` known vectors with the largest inner product for each asking one: id, rank, found_id, score.
 
@@ -144,35 +175,17 @@ def nearest_join(asking: DataFrame, known: DataFrame, k: int, recall: float | No
     smaller id. Scores are exact. With ``recall`` only nearby cells are visited, as many as finding that share of
     the exact rows takes on a sample; every vector still gets ``k`` rows if there are as many.
     """
-    id_type = known.schema["id"].dataType.simpleString()
-    asking = asking.select(F.col("id").alias("asking_id"), F.col("vector").alias("asking_vector"))
-    if recall is None:
-        asking, known = asking.withColumn("cell", F.lit(0)), known.select("id", "vector").withColumn("cell", F.lit(0))
-    else:
-        ensure_checkpoint_dir(known.sparkSession)
-
-        def sample(rows: DataFrame, vector: str, most: int) -> np.ndarray:
-            chosen = rows.orderBy(F.xxhash64(*rows.columns)).limit(most).select(vector).toPandas()
-            return as_matrix(chosen[vector]) if len(chosen) else np.zeros((0, 1))
-
-        seen = sample(known.select("id", "vector"), "vector", FIT_VECTORS)
-        asked = sample(asking, "asking_vector", FIT_ASKING)
-        if not len(seen) or not len(asked):
-            return known.sparkSession.createDataFrame([], f"id {id_type}, rank int, found_id {id_type}, score double")
-        n_known = len(seen) if len(seen) < FIT_VECTORS else known.count()
-        cells = Cells.fit(seen, asked, n_known, k, recall)
-        known = known.select("id", "vector", cells.home(F.col("vector")).alias("cell")).checkpoint(eager=True)
-        # One number per cell.
-        sizes = np.zeros(len(cells.centres), np.int64)
-        for cell, n in known.groupBy("cell").count().collect():
-            sizes[cell] = n
-        asking = asking.withColumn("cell", F.explode(cells.visited(F.col("asking_vector"), sizes, k)))
+    def wanted(asked: pd.DataFrame) -> np.ndarray:
+        return np.full(len(asked), k)
 
     def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
         rows, columns, scores = best_pairs(as_matrix(asked["asking_vector"]), as_matrix(base["vector"]), base["id"].to_numpy(),
-                                           np.full(len(asked), k))
+                                           wanted(asked))
         return pd.DataFrame({"id": asked["asking_id"].to_numpy()[rows], "found_id": base["id"].to_numpy()[columns], "score": scores})
 
+    id_type = known.schema["id"].dataType.simpleString()
+    asking = asking.select(F.col("id").alias("asking_id"), F.col("vector").alias("asking_vector"))
+    asking, known = in_cells(asking, known.select("id", "vector"), "asking_vector", "vector", recall, wanted)
     found = join_blocks(asking, known, compare, f"id {id_type}, found_id {id_type}, score double")
     best = top_n_per_group(found, ["id"], [F.col("score").desc(), F.col("found_id")], k)
     return best.select("id", "rank", "found_id", "score")

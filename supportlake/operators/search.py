@@ -1,14 +1,16 @@
 """Batch hybrid search: a table of requests against a table of chunks.
 
-Each request is scored only against chunks that share a hashed term (sparse
-leg, an equi-join on slot) or a nearby cell (dense leg, an equi-join on cell),
-so no step pairs every request with every chunk.  Each leg keeps a per-request
-top-k, the legs are fused, and the chunk text is joined on last.
+The sparse leg scores a request against the chunks that share a hashed term (an
+equi-join on slot). The dense leg multiplies blocks of request and chunk vectors,
+and only the best few rows of a block leave its task; the approximate leg does so
+within nearby cells. Each leg keeps a per-request top-k, the legs are fused, and
+the chunk text is joined on last.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.text import preview, term_tokens
 from supportlake.operators.common import top_n_per_group
-from supportlake.operators.neighbours import as_matrix, best_pairs, join_blocks
+from supportlake.operators.neighbours import as_matrix, best_pairs, in_cells, join_blocks
 from supportlake.operators.vectors import sparse_vectors
 
 DEFAULT_TOP_K = 5
@@ -101,177 +103,42 @@ def sparse_search(requests: DataFrame, chunks: DataFrame, postings: DataFrame) -
 
 # ---------------------------------------------------------------- dense leg
 
-def _score_cells(asking: DataFrame, chunk_cells: DataFrame) -> DataFrame:
-    """Best chunks in scope of each request within every cell it visits, at most its prefetch per block."""
-    chunks = chunk_cells.select("chunk_uid", "doc_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type"), "cell",
-                                "dense_vector")
-
-    def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
-        repo, kind, everything = base["_repo"].to_numpy(), base["_type"].to_numpy(), np.ones(len(base), bool)
-        of_repo = {name: repo == name for name in asked["_qrepo"].dropna().unique()}
-
-        def allowed(row: int) -> np.ndarray:
-            types = asked["_qtypes"].iat[row]
-            inside = of_repo.get(asked["_qrepo"].iat[row], everything)
-            return inside if types is None else inside & np.isin(kind.astype(str), list(types))
-
-        rows, columns, scores = best_pairs(as_matrix(asked["_qv"]), as_matrix(base["dense_vector"]), base["chunk_uid"].to_numpy(),
-                                           asked["_prefetch"].to_numpy(), allowed)
-        out = asked[["request_id", "_prefetch", "top_k"]].iloc[rows].reset_index(drop=True)
-        return out.assign(chunk_uid=base["chunk_uid"].to_numpy()[columns], doc_uid=base["doc_uid"].to_numpy()[columns], score=scores)
-
-    return join_blocks(asking.select("request_id", "_qrepo", "_qtypes", "top_k", "_prefetch", "_qv", "cell"), chunks, compare,
-                       "request_id long, chunk_uid string, doc_uid string, _prefetch int, top_k int, score double")
+def _in_scope_rows(asked: pd.DataFrame, base: pd.DataFrame) -> Callable[[int], np.ndarray]:
+    """Which chunks of a block lie in the scope of a request, given by its row."""
+    repo, kind = base["_repo"].to_numpy(), base["_type"].to_numpy().astype(str)
+    of_repo = {name: repo == name for name in asked["_qrepo"].dropna().unique()}
+    everything = np.ones(len(base), bool)
 
+    def allowed(row: int) -> np.ndarray:
+        types = asked["_qtypes"].iat[row]
+        inside = of_repo.get(asked["_qrepo"].iat[row], everything)
+        return inside if types is None else inside & np.isin(kind, list(types))
 
-def train_cells(vectors: DataFrame, cells: int, seed: int = 11, max_iter: int = 10) -> np.ndarray:
-    """Cell centroids of the chunk vectors (distributed k-means); ``cells`` rows at most."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    return allowed
 
-    feats = vectors.select(array_to_vector("dense_vector").alias("features"))
-    model = KMeans(k=max(1, int(cells)), seed=seed, maxIter=max_iter).fit(feats)
-    return np.asarray(model.clusterCenters(), dtype=np.float64)
 
+def dense_candidates(valid_vectors: DataFrame, chunk_vectors: DataFrame, recall: float | None = None) -> DataFrame:
+    """(request_id, chunk_uid, doc_uid, score, _prefetch, top_k): the best chunks in scope by inner product.
 
-def _nearest_cells(centroids: np.ndarray, n: int):
-    # centroids has at most ``cells`` rows, a size fixed by the caller.
-    cents = centroids.copy()
-
-    @F.pandas_udf("array<int>")
-    def nearest(vecs: pd.Series) -> pd.Series:
-        out = []
-        for v in vecs:
-            if v is None or len(v) == 0:
-                out.append([])
-                continue
-            d = np.sum((cents - np.asarray(v, dtype=np.float64)) ** 2, axis=1)
-            out.append(np.argsort(d, kind="stable")[:n].astype(int).tolist())
-        return pd.Series(out)
-
-    return nearest
-
-
-def assign_cells(chunk_vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    nearest = _nearest_cells(centroids, 1)
-    return chunk_vectors.withColumn("cell", F.element_at(nearest("dense_vector"), 1))
-
-
-def dense_candidates(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray,
-                     probes: int) -> DataFrame:
-    """(request_id, chunk_uid, doc_uid, score, _prefetch, top_k) from the ``probes`` nearest cells.
-
-    ``valid_vectors``: requests with ``dense_vector``; ``chunk_cells``: chunks
-    with ``dense_vector`` and ``cell``.  Scores are exact inner products.
+    ``valid_vectors`` are requests with a ``dense_vector``, ``chunk_vectors`` chunks with theirs. The result is
+    exact, or with ``recall`` limited to the cells that hold that share of the exact candidates (see ``in_cells``).
     """
-    probe = _nearest_cells(centroids, max(1, int(probes)))
-    q = valid_vectors.select("request_id", F.col("repo").alias("_qrepo"),
-                             F.col("doc_types").alias("_qtypes"), "top_k",
-                             prefetch(F.col("top_k")).alias("_prefetch"),
-                             F.col("dense_vector").alias("_qv"),
-                             F.explode(probe("dense_vector")).alias("cell"))
-    return _top_prefetch(_score_cells(q, chunk_cells))
-
+    asking = valid_vectors.select("request_id", F.col("repo").alias("_qrepo"), F.col("doc_types").alias("_qtypes"), "top_k",
+                                  prefetch(F.col("top_k")).alias("_prefetch"), F.col("dense_vector").alias("_qv"))
+    chunks = chunk_vectors.select("chunk_uid", "doc_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type"), "dense_vector")
 
-def probes_for_recall(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray, radii: np.ndarray,
-                      recall: float, most_requests: int = 200) -> int:
-    """Cells to probe so that a request finds the share ``recall`` of its exact candidates.
+    def wanted(asked: pd.DataFrame) -> np.ndarray:
+        return asked["_prefetch"].to_numpy()
 
-    Measured on at most ``most_requests`` requests, taken in the order of a hash:
-    the rank of the cell in which each of their exact candidates lies.
-    """
-    sample = valid_vectors.orderBy(F.xxhash64("request_id"), "request_id").limit(int(most_requests)) \
-        .checkpoint(eager=True)
-    exact = dense_candidates_exact(sample, chunk_cells, centroids, radii).select("request_id", "chunk_uid")
-    order = _nearest_cells(centroids, len(centroids))
-    ranks = exact.join(chunk_cells.select("chunk_uid", "cell"), "chunk_uid") \
-        .join(sample.select("request_id", order("dense_vector").alias("_order")), "request_id") \
-        .select(F.array_position("_order", F.col("cell")).alias("rank"))
-    found = ranks.agg(F.percentile("rank", float(recall))).first()[0]
-    return len(centroids) if found is None else min(len(centroids), math.ceil(found) + 1)
-
-
-def _cell_distance(centroids: np.ndarray):
-    cents = centroids.copy()
-
-    @F.pandas_udf("struct<cell:int,dist:double>")
-    def nearest(vecs: pd.Series) -> pd.DataFrame:
-        cells, dists = [], []
-        for v in vecs:
-            d = np.sqrt(np.sum((cents - np.asarray(v, dtype=np.float64)) ** 2, axis=1))
-            i = int(np.argmin(d))
-            cells.append(i)
-            dists.append(float(d[i]))
-        return pd.DataFrame({"cell": cells, "dist": dists})
-
-    return nearest
-
-
-def assign_cells_with_radius(chunk_vectors: DataFrame, centroids: np.ndarray):
-    """Chunks with their nearest ``cell``, and each cell's radius (max member distance).
+    def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
+        rows, columns, scores = best_pairs(as_matrix(asked["_qv"]), as_matrix(base["dense_vector"]), base["chunk_uid"].to_numpy(),
+                                           wanted(asked), _in_scope_rows(asked, base))
+        out = asked[["request_id", "_prefetch", "top_k"]].iloc[rows].reset_index(drop=True)
+        return out.assign(chunk_uid=base["chunk_uid"].to_numpy()[columns], doc_uid=base["doc_uid"].to_numpy()[columns], score=scores)
 
-    The radii are one number per cell, so they are collected.
-    """
-    placed = chunk_vectors.withColumn("_cd", _cell_distance(centroids)("dense_vector")) \
-        .withColumn("cell", F.col("_cd.cell")).withColumn("_dist", F.col("_cd.dist")).drop("_cd")
-    radii = np.zeros(len(centroids), dtype=np.float64)
-    for r in placed.groupBy("cell").agg(F.max("_dist").alias("r")).collect():
-        radii[int(r["cell"])] = float(r["r"])
-    return placed.drop("_dist"), radii
-
-
-def _cell_bounds(centroids: np.ndarray, radii: np.ndarray):
-    # Upper bound of q.v for any v in a cell: q.c + |q| * radius (plus a rounding margin).
-    cents, rad = centroids.copy(), radii.copy() + 1e-6
-
-    @F.pandas_udf("array<struct<cell:int,bound:double>>")
-    def bounds(vecs: pd.Series) -> pd.Series:
-        out = []
-        for v in vecs:
-            q = np.asarray(v, dtype=np.float64)
-            b = cents @ q + np.linalg.norm(q) * rad
-            order = np.argsort(-b, kind="stable")
-            out.append([{"cell": int(i), "bound": float(b[i])} for i in order])
-        return pd.Series(out)
-
-    return bounds
-
-
-def dense_candidates_exact(valid_vectors: DataFrame, chunk_cells: DataFrame, centroids: np.ndarray,
-                           radii: np.ndarray, first_probes: int = 2) -> DataFrame:
-    """The exact best ``prefetch`` chunks per request by inner product, pruning cells by bound.
-
-    Pass one scores the ``first_probes`` cells with the highest bound; its
-    ``prefetch``-th best score is a threshold.  Pass two scores only the other
-    cells whose bound reaches the threshold (all of them when pass one found
-    fewer than ``prefetch`` in-scope chunks).  A chunk left out lies in a cell
-    whose bound, and so its score, is below the threshold, so the result is
-    the exact top list.
-    """
-    bounds = _cell_bounds(centroids, radii)
-    q = valid_vectors.select("request_id", F.col("repo").alias("_qrepo"),
-                             F.col("doc_types").alias("_qtypes"), "top_k",
-                             prefetch(F.col("top_k")).alias("_prefetch"),
-                             F.col("dense_vector").alias("_qv"),
-                             bounds("dense_vector").alias("_cb"))
-    p = max(1, int(first_probes))
-    first = q.select("*", F.explode(F.slice("_cb", 1, p)).alias("_c")) \
-        .withColumn("cell", F.col("_c.cell")).drop("_c", "_cb")
-    pass_one = _top_prefetch(_score_cells(first, chunk_cells))
-    ranked = top_n_per_group(pass_one, ["request_id"], [F.col("score").desc(), F.col("chunk_uid").asc()],
-                             MAX_PREFETCH, "_r")
-    threshold = ranked.where(F.col("_r") == F.col("_prefetch")).select("request_id", F.col("score").alias("_t"))
-    rest = q.join(threshold, "request_id", "left") \
-        .select("*", F.explode(F.filter(F.slice("_cb", p + 1, len(centroids) + 1),
-                                         lambda c: F.col("_t").isNull() | (c["bound"] >= F.col("_t"))))
-                .alias("_c")) \
-        .withColumn("cell", F.col("_c.cell")).drop("_c", "_cb", "_t")
-    pass_two = _score_cells(rest, chunk_cells)
-    return _top_prefetch(pass_one.unionByName(pass_two))
-
-
-def default_cells(n_chunks: int) -> int:
-    return max(1, min(4096, int(math.sqrt(max(n_chunks, 1)))))
+    asking, chunks = in_cells(asking, chunks, "_qv", "dense_vector", recall, wanted, _in_scope_rows)
+    return _top_prefetch(join_blocks(asking, chunks, compare, "request_id long, chunk_uid string, doc_uid string, _prefetch int, "
+                                                              "top_k int, score double"))
 
 
 def fuse(dense: DataFrame, sparse: DataFrame, weights: tuple[float, float] = WEIGHTS,
@@ -317,9 +184,18 @@ def scope_exists(valid: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def no_hits(requests: DataFrame, chunks: DataFrame, postings: DataFrame) -> DataFrame:
-    """Valid requests whose keyword leg returns nothing, with the reason."""
+    """Valid requests whose keyword leg returns nothing, with the reason.
+
+    A request has a hit as soon as one of its slots occurs in its scope, so slots are
+    matched against their distinct (repo, type) pairs and nothing is scored.
+    """
     valid = validate_requests(requests).where("valid")
-    hits = sparse_search(requests, chunks, postings).select("request_id").distinct()
+    places = postings.join(chunks.select("chunk_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type")), "chunk_uid") \
+        .select("slot", "_repo", "_type").distinct()
+    asked = sparse_vectors(valid, "request_id", "query_text").select("request_id", "slot") \
+        .join(valid.select("request_id", "repo", "doc_types"), "request_id")
+    hits = asked.join(places, "slot").where(in_scope(F.col("repo"), F.col("doc_types"), F.col("_repo"), F.col("_type"))) \
+        .select("request_id").distinct()
     scoped = scope_exists(valid, chunks).withColumn("_scoped", F.lit(True))
     missing = valid.join(hits, "request_id", "left_anti").join(scoped, "request_id", "left")
     return missing.select("request_id", "query_text", "repo",

@@ -216,44 +216,31 @@ def search_no_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.no_hits(_requests(spark, source_dir), chunks, postings)
 
 
-def _dense_inputs(spark: SparkSession, source_dir: str, cells: int | None):
+def _dense_inputs(spark: SparkSession, source_dir: str):
     chunks, postings = _search_inputs(spark, source_dir)
-    vecs = V.embed(chunks, "chunk_uid", "chunk_text").join(
-        chunks.select("chunk_uid", "doc_uid", "repo", "doc_type"), "chunk_uid").checkpoint(eager=True)
-    n = vecs.count()
-    k = cells or S.default_cells(n)
-    cents = S.train_cells(vecs, k)
-    chunk_cells, radii = S.assign_cells_with_radius(vecs, cents)
-    chunk_cells = chunk_cells.checkpoint(eager=True)
+    vectors = V.embed(chunks, "chunk_uid", "chunk_text").join(
+        chunks.select("chunk_uid", "doc_uid", "repo", "doc_type"), "chunk_uid")
     valid = S.validate_requests(_requests(spark, source_dir)).where("valid")
-    qv = V.embed(valid, "request_id", "query_text").join(valid, "request_id")
-    return chunks, postings, chunk_cells, (cents, radii), qv, valid
+    return chunks, postings, vectors, V.embed(valid, "request_id", "query_text").join(valid, "request_id"), valid
 
 
-def dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                 first_probes: int = 2) -> DataFrame:
-    """Semantic leg: the exact best chunks by inner product, visiting only cells that can hold them."""
-    chunks, _, chunk_cells, (cents, radii), qv, _ = _dense_inputs(spark, source_dir, cells)
-    return S.finish(S.dense_candidates_exact(qv, chunk_cells, cents, radii, first_probes), chunks)
+def dense_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Semantic leg: the exact best chunks by inner product."""
+    chunks, _, vectors, asking, _ = _dense_inputs(spark, source_dir)
+    return S.finish(S.dense_candidates(asking, vectors), chunks)
 
 
-def approx_dense_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                        probes: int | None = None, recall: float = 0.9) -> DataFrame:
-    """Dense search probing only nearby cells: as many as finding the share ``recall`` of the hits takes."""
-    chunks, _, chunk_cells, (cents, radii), qv, _ = _dense_inputs(spark, source_dir, cells)
-    if probes is None:
-        probes = S.probes_for_recall(qv, chunk_cells, cents, radii, recall)
-    return S.finish(S.dense_candidates(qv, chunk_cells, cents, probes), chunks)
+def approx_dense_search(spark: SparkSession, source_dir: str, recall: float = 0.9) -> DataFrame:
+    """Dense search that visits only nearby cells: as many as finding the share ``recall`` of the hits takes."""
+    chunks, _, vectors, asking, _ = _dense_inputs(spark, source_dir)
+    return S.finish(S.dense_candidates(asking, vectors, recall), chunks)
 
 
-def hybrid_search(spark: SparkSession, source_dir: str, cells: int | None = None,
-                  first_probes: int = 2, rescale: str | None = "arctan") -> DataFrame:
+def hybrid_search(spark: SparkSession, source_dir: str, rescale: str | None = "arctan") -> DataFrame:
     """Dense and keyword legs fused 0.6 / 0.4, best chunk per document, top k."""
-    chunks, postings, chunk_cells, (cents, radii), qv, valid = _dense_inputs(spark, source_dir, cells)
-    dense = S.dense_candidates_exact(qv, chunk_cells, cents, radii, first_probes)
-    meta = chunks.select("chunk_uid", "doc_uid", "repo", "doc_type")
-    sparse = S.sparse_candidates(valid, postings, meta)
-    return S.finish(S.fuse(dense, sparse, rescale=rescale), chunks)
+    chunks, postings, vectors, asking, valid = _dense_inputs(spark, source_dir)
+    sparse = S.sparse_candidates(valid, postings, chunks.select("chunk_uid", "doc_uid", "repo", "doc_type"))
+    return S.finish(S.fuse(S.dense_candidates(asking, vectors), sparse, rescale=rescale), chunks)
 
 
 def similar_resolved_issues(spark: SparkSession, source_dir: str, k: int = 3, recall: float | None = 0.95) -> DataFrame:

@@ -2,6 +2,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from supportlake.operators import search as S
+from supportlake.operators.vectors import sparse_vectors
+from supportlake.plans import documents
 
 
 def make_inputs(spark, n_docs=40, per_doc=5, dim=16, n_req=12, seed=3):
@@ -47,37 +49,58 @@ def brute(chunks, reqs):
     return out
 
 
-def run(spark, cdf, rdf, cells, probes):
-    cents = S.train_cells(cdf, cells)
-    cells_df = S.assign_cells(cdf, cents)
-    hits = S.finish(S.dense_candidates(rdf, cells_df, cents, probes), cdf)
+def run(cdf, rdf, recall=None):
     got = {}
-    for r in hits.orderBy("request_id", "rank").collect():
+    for r in S.finish(S.dense_candidates(rdf, cdf, recall), cdf).orderBy("request_id", "rank").collect():
         got.setdefault(r.request_id, []).append(r.chunk_uid)
-    return got, len(cents)
+    return got
+
+
+def test_search_equals_brute_force(spark):
+    chunks, _, reqs, cdf, rdf = make_inputs(spark)
+    assert run(cdf, rdf) == brute(chunks, reqs)
 
 
 def test_all_cells_equal_exact_search(spark):
     chunks, _, reqs, cdf, rdf = make_inputs(spark)
-    got, n_cells = run(spark, cdf, rdf, cells=6, probes=6)
-    assert got == brute(chunks, reqs)
+    assert run(cdf, rdf, recall=1.0) == brute(chunks, reqs)
 
 
 def test_few_cells_keep_most_hits(spark):
     chunks, _, reqs, cdf, rdf = make_inputs(spark)
-    want = brute(chunks, reqs)
-    got, _ = run(spark, cdf, rdf, cells=6, probes=2)
+    want, got = brute(chunks, reqs), run(cdf, rdf, recall=0.9)
     found = sum(len(set(got.get(r, [])) & set(v)) for r, v in want.items())
-    total = sum(len(v) for v in want.values())
-    assert found / total >= 0.4
+    assert found / sum(len(v) for v in want.values()) >= 0.85
 
 
-def test_bounded_cells_equal_exact_search(spark):
-    chunks, _, reqs, cdf, rdf = make_inputs(spark)
-    cents = S.train_cells(cdf, 6)
-    cells_df, radii = S.assign_cells_with_radius(cdf, cents)
-    hits = S.finish(S.dense_candidates_exact(rdf, cells_df, cents, radii, first_probes=1), cdf)
+def test_whole_hybrid_search(spark, sf_small):
+    """Every request's list: both legs scored in plain Python, fused 0.6 to 0.4, best chunk per document."""
+    chunks, postings, vectors, asking, valid = documents._dense_inputs(spark, sf_small)
+    vector = {row["chunk_uid"]: np.asarray(row["dense_vector"], float) for row in vectors.collect()}
+    about = {row["chunk_uid"]: row for row in chunks.drop("chunk_text").collect()}
+    terms = {}
+    for row in postings.collect():
+        terms.setdefault(row["chunk_uid"], {})[row["slot"]] = row["weight"]
+    words = {}
+    for row in sparse_vectors(valid, "request_id", "query_text").collect():
+        words.setdefault(row["request_id"], {})[row["slot"]] = row["weight"]
+    want = {}
+    for ask in asking.collect():
+        inside = [uid for uid, chunk in about.items() if (ask["repo"] is None or ask["repo"] == chunk["repo"])
+                  and (ask["doc_types"] is None or chunk["doc_type"] in ask["doc_types"])]
+        dense = {uid: float((vector[uid] * np.asarray(ask["dense_vector"], float)).sum()) for uid in inside}
+        own = words[ask["request_id"]]
+        sparse = {uid: sum(n * terms[uid].get(slot, 0) for slot, n in own.items()) for uid in inside
+                  if own.keys() & terms.get(uid, {}).keys()}
+        most, fused = min(50, 3 * ask["top_k"]), {}
+        for leg, weight in ((dense, 0.6), (sparse, 0.4)):
+            for uid in sorted(leg, key=lambda uid: (-leg[uid], uid))[:most]:
+                fused[uid] = fused.get(uid, 0) + weight * (0.5 + np.arctan(leg[uid]) / np.pi)
+        best = {}
+        for uid in sorted(fused, key=lambda uid: (-round(fused[uid], 12), uid))[:most]:
+            best.setdefault(about[uid]["doc_uid"], round(fused[uid], 9))
+        want[ask["request_id"]] = sorted(best.values(), reverse=True)[:ask["top_k"]]
     got = {}
-    for r in hits.orderBy("request_id", "rank").collect():
-        got.setdefault(r.request_id, []).append(r.chunk_uid)
-    assert got == brute(chunks, reqs)
+    for row in documents.hybrid_search(spark, sf_small).orderBy("request_id", "rank").collect():
+        got.setdefault(row["request_id"], []).append(round(row["score"], 9))
+    assert got == {k: v for k, v in want.items() if v} and got
