@@ -30,15 +30,28 @@ def _blocks(size: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges, edges[1:])]
 
 
-def cells_of(rotated: np.ndarray, pivots: np.ndarray, radius: float) -> Iterator[tuple[int, int, bool]]:
-    """(row, cell, home) for the nearest pivot's cell and every later cell that a neighbour may live in."""
+def cells_of(rotated: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, cells, home) for the nearest pivot's cell and every later cell that a neighbour may live in."""
     apart = (rotated**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * rotated @ pivots.T
     home = apart.argmin(1)
     between = np.sqrt(np.asarray([((pivots - pivot)**2).sum(1) for pivot in pivots]))[home]
     # A neighbour in another cell lies beyond the plane halfway between the two pivots.
     beyond = apart - apart[np.arange(len(home)), home][:, None] <= 2 * between * (radius + 1e-7) + 1e-9
     rows, cells = np.nonzero(beyond & (np.arange(len(pivots)) >= home[:, None]))
-    return zip(rows.tolist(), cells.tolist(), (cells == home[rows]).tolist())
+    return rows, cells, cells == home[rows]
+
+
+def _meetings(home: np.ndarray, part: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray, bool]]:
+    """Rows to compare with each other: (left, right, whether right begins with left itself).
+
+    Two visitors of a cell never meet there, nor do rows of one part where two parts meet.
+    """
+    if part is None:
+        own, visiting = np.flatnonzero(home), np.flatnonzero(~home)
+        return [(own, np.concatenate((own, visiting)), True)]
+    first = part == part.min()
+    return [(np.flatnonzero(home & first), np.flatnonzero(~first), False),
+            (np.flatnonzero(~home & first), np.flatnonzero(home & ~first), False)]
 
 
 def tile_links(units: np.ndarray, home: np.ndarray, part: np.ndarray | None, weights: np.ndarray, block: int,
@@ -53,35 +66,33 @@ def tile_links(units: np.ndarray, home: np.ndarray, part: np.ndarray | None, wei
     budget = (2 - 2 * cosine) * widths / units.shape[1]
     rotated = units @ vectors.rotation(units.shape[1])
     seen = rotated[:, blocks[block]].astype(np.float32)
-    squares = (seen * seen).sum(1)
+    squares, ones = (seen * seen).sum(1)[:, None], np.ones((len(seen), 1), np.float32)
+    # One product gives the squared distances.
+    asking, asked = np.hstack((-2 * seen, squares, ones)), np.hstack((seen, ones, squares))
     linked, root = np.zeros(len(units), np.int64), np.arange(len(units))
-    for low in range(0, len(units), 512):
-        rows = slice(low, low + 512)
-        near = seen[rows] @ seen[low:].T
-        near *= -2
-        near += squares[low:]
-        near += squares[rows, None]
-        left, right = np.nonzero(near <= np.float32(budget[block] + 1e-5))
-        left, right = left + low, right + low
-        wanted = (left < right) & (home[left] | home[right])
-        if part is not None:
-            wanted &= part[left] != part[right]
-        left, right = left[wanted], right[wanted]
-        for at in range(0, len(left), 1 << 15):
-            a, b = left[at:at + (1 << 15)], right[at:at + (1 << 15)]
-            apart = np.add.reduceat((rotated[a] - rotated[b])**2, [x.start for x in blocks], axis=1) / budget
-            apart[apart < 1e-12] = 0
-            ok = (apart.argmin(1) == block) & ((units[a] * units[b]).sum(1) >= cosine)
-            a, b = a[ok], b[ok]
-            np.add.at(linked, a, weights[b])
-            np.add.at(linked, b, weights[a])
-            while len(a):
-                least = np.minimum(root[a], root[b])
-                np.minimum.at(root, root[a], least)
-                np.minimum.at(root, root[b], least)
-                root = root[root]
-                apart_still = root[a] != root[b]
-                a, b = a[apart_still], b[apart_still]
+    for lefts, rights, same in _meetings(home, part):
+        others = np.ascontiguousarray(asked[rights].T)
+        for low in range(0, len(lefts), 256):
+            near = asking[lefts[low:low + 256]] @ others[:, low if same else 0:]
+            left, right = np.divmod(np.flatnonzero(near <= np.float32(budget[block] + 1e-5)), near.shape[1])
+            if same:
+                left, right = left[right > left], right[right > left] + low
+            left, right = lefts[left + low], rights[right]
+            for at in range(0, len(left), 1 << 15):
+                a, b = left[at:at + (1 << 15)], right[at:at + (1 << 15)]
+                apart = np.add.reduceat((rotated[a] - rotated[b])**2, [x.start for x in blocks], axis=1) / budget
+                apart[apart < 1e-12] = 0
+                ok = (apart.argmin(1) == block) & ((units[a] * units[b]).sum(1) >= cosine)
+                a, b = a[ok], b[ok]
+                np.add.at(linked, a, weights[b])
+                np.add.at(linked, b, weights[a])
+                while len(a):
+                    least = np.minimum(root[a], root[b])
+                    np.minimum.at(root, root[a], least)
+                    np.minimum.at(root, root[b], least)
+                    root = root[root]
+                    apart_still = root[a] != root[b]
+                    a, b = a[apart_still], b[apart_still]
     while (root[root] != root).any():
         root = root[root]
     return linked, root
@@ -117,18 +128,18 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, id_col: str = "vec
                 for size, own in batch.groupby("size"):
                     stored = vectors.matrix(own["vector"].tolist(), dtype)
                     rotated, spread = vectors.unit(stored) @ vectors.rotation(size), own["own"].to_numpy()
-                    out = []
                     for k, block in enumerate(_blocks(size)):
                         radius = np.sqrt((2 - 2 * cosine) * (block.stop - block.start) / size)
-                        for row, cell, home in cells_of(rotated[:, block], pivots[size][:, block], radius):
-                            n = parts.get((size, k, cell), 1)
-                            part = int(spread[row]) % n
-                            out += [(size, k, cell, min(part, other), max(part, other), part, home, row)
-                                    for other in range(n)]
-                    found = pd.DataFrame(out, columns=["size", "block", "cell", "low", "high", "part", "home", "row"])
-                    where = found.pop("row").to_numpy()
-                    yield found.assign(own=spread[where], weight=own["weight"].to_numpy()[where],
-                                       vector=[stored[row].tobytes() for row in where.tolist()] if parts else b"")
+                        rows, cells, home = cells_of(rotated[:, block], pivots[size][:, block], radius)
+                        # A row goes to every pair of parts that has its own part.
+                        n = np.asarray([parts.get((size, k, cell), 1) for cell in range(len(pivots[size]))])[cells]
+                        at = np.repeat(np.arange(len(rows)), n)
+                        rows, cells, home, part = rows[at], cells[at], home[at], spread[rows[at]] % n[at]
+                        other = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
+                        yield pd.DataFrame({
+                            "size": size, "block": k, "cell": cells, "low": np.minimum(part, other), "high": np.maximum(part, other),
+                            "part": part, "home": home, "own": spread[rows], "weight": own["weight"].to_numpy()[rows],
+                            "vector": [stored[row].tobytes() for row in rows.tolist()] if parts else b""})
 
         return distinct.mapInPandas(place, "size int, block int, cell int, low int, high int, part int, home boolean, "
                                            "own long, weight long, vector binary")
