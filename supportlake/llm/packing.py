@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from supportlake.llm.texts import in_chunks
+from supportlake.llm.texts import free_name, in_chunks
 from supportlake.llm.tokens import remembered_tokenizer
 from supportlake.session import ensure_checkpoint_dir
 
@@ -94,7 +94,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    pieces = pieces.checkpoint().withColumn("_row", F.monotonically_increasing_id())
+    row, into, shift = (free_name(pieces.columns, name) for name in ("_row", "_bin", "_offset"))
+    pieces = pieces.checkpoint().withColumn(row, F.monotonically_increasing_id())
     shards = max(1, -(-pieces.count() // pieces_per_shard))
 
     def pack_shard(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
@@ -103,8 +104,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
         return pd.DataFrame({"_row": part["_row"], "_shard": key[0], "_bin": bins + (int(key[0]) << 32),
                              "_offset": offsets, "_length": part["_length"]})
 
-    placed = (pieces.select("_row", F.col(length_col).cast("long").alias("_length"),
-                            F.pmod(F.xxhash64("_row"), F.lit(shards)).alias("_shard"))
+    placed = (pieces.select(F.col(row).alias("_row"), F.col(length_col).cast("long").alias("_length"),
+                            F.pmod(F.xxhash64(row), F.lit(shards)).alias("_shard"))
               .groupBy("_shard").applyInPandas(
                   pack_shard, "_row long, _shard long, _bin long, _offset long, _length long").checkpoint())
     bins = placed.groupBy("_shard", "_bin").agg(F.sum("_length").alias("fill")).where(F.col("fill") < capacity)
@@ -114,9 +115,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
         placed = (placed.join(moves, "_bin", "left")
                   .select("_row", F.coalesce("_into", "_bin").alias("_bin"),
                           (F.col("_offset") + F.coalesce("_shift", F.lit(0))).alias("_offset")))
-    return (pieces.join(placed, "_row")
-            .withColumns({"sequence_id": F.col("_bin"), "offset": F.col("_offset")})
-            .drop("_row", "_bin", "_offset"))
+    return (pieces.join(placed.toDF(row, into, shift), row)
+            .withColumns({"sequence_id": F.col(into), "offset": F.col(shift)}).drop(row, into, shift))
 
 
 def _merge_underfull(bins: DataFrame, shards: int, capacity: int, fan_in: int) -> DataFrame | None:

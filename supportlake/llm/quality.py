@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from supportlake.llm.texts import free_name
+
 #: Labelled rows that the rules are fitted on, at most, taken in the order of a hash of the id.
 TRAINING_ROWS = 20_000
 REJECT_BELOW = 0.3
@@ -142,7 +144,8 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text
     """Add the probability of good quality to every row; null texts score as empty ones."""
     statistics = F.struct(*[column.alias(name) for name, column in text_statistics(F.col(text_col)).items()])
     # A generated row keeps Spark from working out every statistic again for each rule that reads it.
-    scored = docs.select("*", F.explode(F.array(statistics)).alias("_stats"))
-    renamed = RuleEnsemble([(tuple((f"_stats.{name}", above, cut) for name, above, cut in conditions), weight)
+    own = free_name([*docs.columns, out], "_stats")
+    scored = docs.select("*", F.explode(F.array(statistics)).alias(own))
+    renamed = RuleEnsemble([(tuple((f"{own}.{name}", above, cut) for name, above, cut in conditions), weight)
                             for conditions, weight in ensemble.rules], ensemble.intercept)
-    return scored.withColumn(out, renamed.column()).drop("_stats")
+    return scored.withColumn(out, renamed.column()).drop(own)

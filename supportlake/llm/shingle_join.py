@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from supportlake.llm.components import connected_components
-from supportlake.llm.texts import in_chunks, mix, word_hashes
+from supportlake.llm.texts import free_name, in_chunks, mix, word_hashes
 from supportlake.session import ensure_checkpoint_dir
 
 #: Signature width, documents in a leaf, and documents of a cluster that one task compares.
@@ -231,8 +231,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     clusters = connected_components(keys.mapInArrow(_link_runs, "a long, b long"))
     clusters = clusters.select(F.col("vertex").alias("own_set"), F.col("root").alias("cluster")).checkpoint()
     # One row stands for each distinct set; its text is read again, which is cheaper than keeping all sets.
-    chosen = (rows.select("id", "own_set").join(clusters, "own_set").groupBy("own_set", "cluster")
-              .agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id")).alias("pick")).select("pick.id", "own_set", "cluster"))
+    chosen = (rows.select("id", "text_hash", "own_set").join(clusters, "own_set").groupBy("own_set", "cluster")
+              .agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "text_hash")).alias("pick"))
+              .select("pick.id", "pick.text_hash", "own_set", "cluster"))
     links = _links(docs, chosen, clusters, percent, words, tile)
     groups = connected_components(links).select(F.col("vertex").alias("own_set"), "root")
     placed = (rows.drop("keys").join(groups, "own_set", "left")
@@ -274,7 +275,9 @@ def _links(docs: DataFrame, chosen: DataFrame, clusters: DataFrame, percent: int
 
     parts = (clusters.groupBy("cluster").agg(F.count("*").alias("n"))
              .select("cluster", F.ceil(F.col("n") / tile).cast("int").alias("parts")))
-    texts = docs.join(chosen, docs["id"].eqNullSafe(chosen["id"])).select("text", "own_set", "cluster")
+    # The hash of the text keeps rows with one id, or without any, from meeting each other.
+    same_row = docs["id"].eqNullSafe(chosen["id"]) & (docs["text_hash"] == chosen["text_hash"])
+    texts = docs.join(chosen, same_row).select("text", "own_set", "cluster")
     sets = texts.mapInArrow(with_sets, "own_set long, cluster long, shingles binary").join(parts, "cluster")
     part = F.pmod(F.xxhash64("own_set"), F.col("parts")).cast("int")
     tiles = (sets.withColumn("part", part)
@@ -306,13 +309,14 @@ def keep_one(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "
     repeats = (linked.groupBy(F.col(id_col).alias("_id2"), F.col("text_hash").alias("_hash2")).count().where("count > 1"))
     repeats = chosen.join(repeats, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_hash") == F.col("_hash2")), "left_semi")
     dropped = linked.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct().exceptAll(chosen)
-    docs = docs.withColumn("_text_hash", F.xxhash64(F.col(text_col).cast("string")))
+    own_hash = free_name(docs.columns, "_text_hash")
+    docs = docs.withColumn(own_hash, F.xxhash64(F.col(text_col).cast("string")))
 
     def same(other: DataFrame) -> Column:
-        return docs[id_col].eqNullSafe(other["_id"]) & (docs["_text_hash"] == other["_hash"])
+        return docs[id_col].eqNullSafe(other["_id"]) & (docs[own_hash] == other["_hash"])
 
     # Rows that repeat id and text are rare: only they are shuffled to keep one of each.
     others = dropped.union(repeats)
     single = docs.join(others, same(others), "left_anti")
-    once = docs.join(repeats, same(repeats), "left_semi").dropDuplicates([id_col, "_text_hash"])
-    return single.union(once).drop("_text_hash")
+    once = docs.join(repeats, same(repeats), "left_semi").dropDuplicates([id_col, own_hash])
+    return single.union(once).drop(own_hash)
