@@ -4,8 +4,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from supportlake.operators.conversations import assemble_responses
 from supportlake.plans import pipeline, tracker
 from supportlake.sources.tables import read_landing
+from supportlake.streaming.answers import assemble
 from supportlake.streaming.tracker import current_table, stream_upsert
 from tests.helpers import plain_rows
 
@@ -42,3 +44,17 @@ def test_nightly_refresh_rerun_changes_nothing(spark, sf_small):
     counts = {r[0]: r[2] for r in first}
     assert counts["issues_silver"] == tracker.silver_frame(spark, sf_small, "issue").count()
     assert {r[1] for r in first} == {"bronze", "silver", "gold"}
+
+
+def test_live_answers_write_values_as_the_batch_job_does(spark):
+    # Made-up chunks whose content is not text.
+    contents = ['{"a":1}', '{"b": 1.50, "a": [1.0, 1e3, 100.0, true, null, "x\\u00e9/\\"\\n\\u2028"]}', "1.50", "2", "true", "[1, 2]",
+                "0.10", "12345678901234567890123", "1e-7", '{"é":1,"z":2,"Z":{}}', '""', "-0.0", "1E400", '{"x":1.2e5}', "9" * 42,
+                "0." + "0" * 41 + "1", "-12345678.5e0", "null"]
+    lines = [(str(k), seq, line) for k, content in enumerate(contents)
+             for seq, line in enumerate([f'data: {{"type":"content","content":{content}}}', "data: [DONE]"])]
+    rows = spark.createDataFrame(lines, "response_id string, seq long, line string").withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    batch = {row["response_id"]: row["text"] for row in assemble_responses(rows).collect()}
+    for k in range(len(contents)):
+        own = {seq: (0, line) for response, seq, line in lines if response == str(k)}
+        assert assemble(own)["text"] == (batch[str(k)] or "")
