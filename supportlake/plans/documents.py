@@ -15,6 +15,7 @@ from supportlake.operators.neighbours import nearest_join
 from supportlake.plans.collection import sync_collection
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
 from supportlake.plans.tracker import silver_frame
+from supportlake.session import ensure_checkpoint_dir
 from supportlake.sources.lake import VersionedTable, list_dirs
 from supportlake.sources.tables import read_landing, read_table
 
@@ -154,13 +155,15 @@ def vector_sync(spark: SparkSession, source_dir: str, d1: date = SYNC_FROM,
     d2 = d2 or max(read_landing(spark, source_dir, entity).agg(F.max("ingest_date")).first()[0] or d1
                    for entity in ("issue", "pull"))
     lake = lake_of(spark, source_dir)
+    ensure_checkpoint_dir(spark)
     root = lake.path("state", "vector_sync")
 
     def state_of(day: date) -> VersionedTable:
         return VersionedTable(spark, f"{root}/synced={day.isoformat()}")
 
     def sync(day: date, previous: DataFrame | None) -> DataFrame:
-        current = _hashed(spark, source_dir, day)
+        # Compared, embedded and stored below: the landings are parsed once.
+        current = _hashed(spark, source_dir, day).checkpoint(eager=True)
         if previous is None:
             previous = current.where("false").select("chunk_uid", "content_hash", F.lit(model).alias("model"),
                                                      F.lit(day).alias("synced_on"))
