@@ -31,6 +31,11 @@ def term_tokens(col) -> Column:
     return F.regexp_extract_all(F.lower(_c(col)), F.lit(TERM_PATTERN), 0)
 
 
+def item_terms() -> Column:
+    """Terms of an item's title and body in lower case, repeats included."""
+    return term_tokens(F.concat(F.coalesce("title", F.lit("")), F.lit("\n"), F.coalesce("body", F.lit(""))))
+
+
 def md5_slot(col) -> Column:
     """MD5 of the term's UTF-8 bytes as an unsigned 128-bit integer, modulo ``SLOTS``."""
     digest, rest = F.md5(_c(col)), F.lit(0).cast("bigint")

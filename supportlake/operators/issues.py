@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.common import (days_between, pct_change, utc_date, utc_month,
                                           whole_days)
-from supportlake.functions.text import term_tokens
+from supportlake.functions.text import item_terms
 from supportlake.operators.common import global_row_number, latest_per_key, top_n_per_group
 from supportlake.operators.marts import contract_order
 from supportlake.operators.timeline import as_of_join, running
@@ -233,9 +233,7 @@ def recurring_issues(items: DataFrame, within_days: int = 30) -> DataFrame:
 
 def top_keywords(items: DataFrame, n: int = 10, stopwords: list[str] | None = None) -> DataFrame:
     """The ``n`` most-mentioned terms of item titles and bodies per creation month."""
-    text = F.concat(F.coalesce("title", F.lit("")), F.lit("\n"), F.coalesce("body", F.lit("")))
-    terms = items.select(utc_month("created_at").alias("month"),
-                         F.explode(term_tokens(text)).alias("term"))
+    terms = items.select(utc_month("created_at").alias("month"), F.explode(item_terms()).alias("term"))
     if stopwords:
         terms = terms.where(~F.col("term").isin(list(stopwords)))
     counts = terms.groupBy("month", "term").agg(F.count(F.lit(1)).alias("mentions"))
@@ -419,3 +417,23 @@ def backlog_daily(items: DataFrame) -> DataFrame:
     before = running(whole, ["issue_type"], ["day"], {"opened_before": "opened", "closed_before": "closed"})
     return before.select("day", "issue_type", "opened", "closed",
                          (F.col("opened_before") - F.col("closed_before") + F.col("opened") - F.col("closed")).alias("open_items"))
+
+
+def status_history(snapshots: DataFrame) -> DataFrame:
+    """Periods that each project item spent in one status, from all its snapshots, to find where items wait.
+
+    Snapshots without a status or an update time do not count; of several with one update time the
+    last landed one does. The last period of an item is open: its ``until`` and ``hours`` are null.
+    A busy item's snapshots are spread over tasks; only its changes of status meet in one window.
+    """
+    known = snapshots.where("updated_at is not null and status <> ''") \
+        .select("project_item_id", "status", "updated_at", "ingest_date", "source_line")
+    moments = latest_per_key(known, ["project_item_id", "updated_at"],
+                             [F.col("ingest_date").desc_nulls_last(), F.col("source_line").desc()])
+    seen = running(moments.select("project_item_id", "updated_at", "status"), ["project_item_id"], ["updated_at"],
+                   lasts={"_before": "status"})
+    w = Window.partitionBy("project_item_id").orderBy("since")
+    periods = seen.where("_before is null or _before <> status").withColumnRenamed("updated_at", "since") \
+        .withColumn("until", F.lead("since").over(w))
+    return periods.select("project_item_id", F.row_number().over(w).alias("period"), "status", "since", "until",
+                          ((F.unix_millis("until") - F.unix_millis("since")) / F.lit(3600000.0)).alias("hours"))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.functions.common import pct_change, ratio_pct, usage_tier
+from supportlake.functions.text import item_terms
 from supportlake.operators.common import global_dense_rank, latest_per_key
+from supportlake.session import ensure_checkpoint_dir
+
 
 def contract_order() -> list:
     """Newest contract first; the remaining columns break ties deterministically."""
@@ -260,3 +263,54 @@ def customer_health(master: DataFrame, usage: DataFrame, items: DataFrame) -> Da
                       "latest_usage_growth_pct", "latest_user_growth_pct", "used_gb",
                       "storage_use_pct", "seat_use_pct", "items", "open_items", "outages",
                       "open_outages", "items_per_100_users", reasons.alias("attention"))
+
+
+def storage_forecast(master: DataFrame, usage: DataFrame, window: int = 12) -> DataFrame:
+    """Months until each customer's storage outgrows its contract, at the trend of its domain's last months.
+
+    The trend is the least-squares line through the usage of the last ``window`` calendar months up to
+    the domain's newest one; months without usage count as time passed. ``slope_gb`` is rounded on the
+    exact ratio. ``months_left`` is 0 for a contract already exceeded, and null without a limit or growth.
+    """
+    month = F.col("usage_month")
+    points = usage.where(F.col("usage_bytes").isNotNull() & month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")).select(
+        "domain", "usage_month", "usage_bytes", F.col("usage_bytes").cast("decimal(20,0)").alias("y"),
+        (F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")).alias("m"))
+    # x counts months back from the newest one, so the line's slope is that of -x.
+    recent = points.withColumn("x", (F.max("m").over(Window.partitionBy("domain")) - F.col("m")).cast("decimal(10,0)")) \
+        .where(F.col("x") < F.lit(int(window)))
+    sums = recent.groupBy("domain").agg(
+        F.count("y").alias("points"), F.max("usage_month").alias("latest_month"),
+        (F.max_by("usage_bytes", "usage_month") / F.lit(float(GB))).alias("latest_gb"),
+        (F.sum("x") * F.sum("y") - F.count("y") * F.sum(F.col("x") * F.col("y"))).alias("rise"),
+        (F.count("y") * F.sum(F.col("x") * F.col("x")) - F.sum("x") * F.sum("x")).alias("spread"))
+    thousandths = F.expr("sign(rise) * ((2 * abs(rise) + 1000000 * spread) div nullif(2000000 * spread, 0))")
+    trend = sums.withColumn("slope_gb", thousandths.cast("double") / F.lit(1000.0)).drop("rise", "spread")
+    out = master.select("customer_name", "domain", "contract_gb").join(trend, "domain", "left")
+    left = (F.when(F.col("latest_gb") > F.col("contract_gb"), F.lit(0.0))
+            .when(F.col("slope_gb") > 0, (F.col("contract_gb") - F.col("latest_gb")) / F.col("slope_gb")))
+    return out.select("customer_name", "domain", "contract_gb", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
+                      "latest_month", "latest_gb", "slope_gb", left.alias("months_left"))
+
+
+def segment_interests(master: DataFrame, items: DataFrame, stopwords: list[str] | None = None) -> DataFrame:
+    """Terms that the customers of each marketing segment write about, against all customers.
+
+    An item counts once per term. ``lift`` above 1 means that a larger share of the segment's
+    items mentions the term than of the items of all segments together.
+    """
+    segment = ["public_sector_type", "usage_tier"]
+    members = master.select("customer_name", "public_sector_type", usage_tier("latest_usage_bytes").alias("usage_tier"))
+    terms = F.array_except(item_terms(), F.lit([word.lower() for word in stopwords or []]).cast("array<string>"))
+    # Every item also gives one row without a term, which counts the segment's items.
+    mentions = items.join(members, "customer_name").select(*segment, F.explode(F.array_append(terms, F.lit(None))).alias("term"))
+    ensure_checkpoint_dir(items.sparkSession)
+    counts = mentions.groupBy(*segment, "term").agg(F.count(F.lit(1)).alias("items")).checkpoint()
+    sizes = counts.where("term is null").select(F.col("public_sector_type").alias("_sector"), F.col("usage_tier").alias("_tier"),
+                                                F.col("items").alias("segment_items"))
+    everything = sizes.agg(F.sum("segment_items")).scalar()
+    found = counts.where("term is not null").withColumn("_all", F.sum("items").over(Window.partitionBy("term"))) \
+        .join(sizes, F.col("public_sector_type").eqNullSafe(F.col("_sector")) & (F.col("usage_tier") == F.col("_tier")))
+    share, overall = ratio_pct("items", "segment_items"), ratio_pct("_all", everything)
+    return found.select(*segment, "term", "items", "segment_items", share.alias("share_pct"), overall.alias("overall_pct"),
+                        (share / overall).alias("lift"))

@@ -10,10 +10,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from supportlake.operators import issues as I
 from supportlake.operators import marts
-from supportlake.operators.tracker import explode_mapping
+from supportlake.operators.tracker import explode_mapping, snapshots
 from supportlake.plans.common import DEFAULT_RUN_DATE, lake_of
 from supportlake.plans.sheets import build_contracts_silver, build_master, build_usage_silver
 from supportlake.plans.tracker import silver_frame
+from supportlake.sources.tables import read_landing
 
 
 def _items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,3 +160,14 @@ def item_context(spark: SparkSession, source_dir: str) -> DataFrame:
 def backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open items at the end of every day per issue type, with that day's openings and closings."""
     return I.backlog_daily(_items(spark, source_dir))
+
+
+def item_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each project item stayed in each status."""
+    return I.status_history(snapshots(read_landing(spark, source_dir, "item"), "item"))
+
+
+def segment_interests(spark: SparkSession, source_dir: str, run_date: date = DEFAULT_RUN_DATE,
+                      stopwords: list[str] | None = None) -> DataFrame:
+    """What each marketing segment writes about more than others do, for choosing campaign topics."""
+    return marts.segment_interests(build_master(spark, source_dir, run_date), _items(spark, source_dir), stopwords)

@@ -207,6 +207,11 @@ def contract_headroom(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.contract_headroom(build_master(spark, source_dir))
 
 
+def storage_forecast(spark: SparkSession, source_dir: str, run_date: date = DEFAULT_RUN_DATE, window: int = 12) -> DataFrame:
+    """When each customer's storage will outgrow its contract at the present trend."""
+    return marts.storage_forecast(build_master(spark, source_dir, run_date), build_usage_silver(spark, source_dir), window)
+
+
 def usage_spikes(spark: SparkSession, source_dir: str, min_pct: float = 50.0) -> DataFrame:
     return marts.usage_spikes(build_usage_silver(spark, source_dir), min_pct)
 

@@ -93,6 +93,9 @@ ORACLE_FILES = {
     "item_context": "items_as_they_came_in.sql",
     "backlog_daily": "open_items_per_day.sql",
     "layer_reconciliation": "tracker_rows_per_layer.sql",
+    "item_status_history": "item_status_periods.sql",
+    "storage_forecast": "months_until_storage_is_full.sql",
+    "segment_interests": "terms_per_segment.sql",
 }
 
 # Building blocks that other files use by name, in dependency order.

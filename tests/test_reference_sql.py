@@ -57,6 +57,8 @@ JOBS = {
     "text_strip_emoji": documents.text_strip_emoji, "text_markdown": documents.text_markdown,
     "customer_health": issues.customer_health, "item_context": issues.item_context,
     "backlog_daily": issues.backlog_daily, "layer_reconciliation": pipeline.layer_reconciliation,
+    "item_status_history": issues.item_status_history, "storage_forecast": sheets.storage_forecast,
+    "segment_interests": issues.segment_interests,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
