@@ -340,6 +340,28 @@ def detail_view(issues: DataFrame, pulls: DataFrame, items: DataFrame, comments:
                       F.coalesce("timeline", empty_t).alias("timeline"))
 
 
+def view_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Entries of the detail view that are new, gone or changed, with the names of the columns that differ.
+
+    Should several rows share type, repository and number, their sets of values are compared.
+    """
+    keys = ["doc_type", "repo", "number"]
+    columns = [name for name in new.columns if name not in keys]
+
+    def values(name: str, side: str) -> Column:
+        # A null is a value too, so each value is wrapped.
+        return F.sort_array(F.collect_set(F.when(F.col("_side") == side, F.struct(name))))
+
+    both = old.withColumn("_side", F.lit("old")).unionByName(new.withColumn("_side", F.lit("new")))
+    entries = both.groupBy(*keys).agg(
+        F.bool_or(F.col("_side") == "old").alias("_old"), F.bool_or(F.col("_side") == "new").alias("_new"),
+        F.array_compact(F.array(*[F.when(values(name, "old") != values(name, "new"), F.lit(name)) for name in columns]))
+        .alias("_differ"))
+    change = F.when(~F.col("_old"), "new").when(~F.col("_new"), "gone").when(F.size("_differ") > 0, "changed")
+    return entries.withColumn("change", change).where("change is not null").select(
+        *keys, "change", F.when(F.col("change") == "changed", F.col("_differ")).alias("changed_columns"))
+
+
 def merge_time(pulls: DataFrame) -> DataFrame:
     """Merged pull requests per repository with mean, minimum and maximum hours to merge."""
     merged = pulls.where(F.col("merged_at").isNotNull()) \

@@ -93,6 +93,7 @@ ORACLE_FILES = {
     "item_context": "items_as_they_came_in.sql",
     "backlog_daily": "open_items_per_day.sql",
     "layer_reconciliation": "tracker_rows_per_layer.sql",
+    "detail_view_upkeep": "nightly_detail_changes.sql",
     "item_status_history": "item_status_periods.sql",
     "storage_forecast": "months_until_storage_is_full.sql",
     "segment_interests": "terms_per_segment.sql",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from supportlake.plans import conversations, documents, issues, pipeline, sheets, tracker
+from supportlake.plans import conversations, documents, issues, pipeline, sheets, tracker, upkeep
 from supportlake.plans.sql import ORACLE_FILES, nightly_counts_sql, oracle_sql_for
 from tests.helpers import duck_rows, duck_with_tables, plain_rows
 
@@ -58,7 +58,7 @@ JOBS = {
     "customer_health": issues.customer_health, "item_context": issues.item_context,
     "backlog_daily": issues.backlog_daily, "layer_reconciliation": pipeline.layer_reconciliation,
     "item_status_history": issues.item_status_history, "storage_forecast": sheets.storage_forecast,
-    "segment_interests": issues.segment_interests,
+    "segment_interests": issues.segment_interests, "detail_view_upkeep": upkeep.detail_view_upkeep,
 }
 
 # Statements whose job needs files made to arrive over time; they are checked elsewhere.
