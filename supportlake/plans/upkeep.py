@@ -9,6 +9,7 @@ writes the same files again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -38,10 +39,10 @@ def _stored(spark: SparkSession, path: str, column: str) -> DataFrame | None:
     return stored_rows(spark.read.parquet(path)) if written else None
 
 
-def _of(rows: DataFrame, places: DataFrame, number: str = "number") -> DataFrame:
-    """Rows whose repository and number are among ``places``; a null number equals a null."""
+def _of(rows: DataFrame, places: DataFrame, number: str = "number", how: str = "left_semi") -> DataFrame:
+    """Rows whose repository and number are among ``places``, or with "left_anti" all others; a null number equals a null."""
     places = places.select(F.col("repo").alias("_repo"), F.col("number").alias("_number"))
-    return rows.join(places, (F.col("repo") == F.col("_repo")) & F.col(number).eqNullSafe(F.col("_number")), "left_semi")
+    return rows.join(places, (F.col("repo") == F.col("_repo")) & F.col(number).eqNullSafe(F.col("_number")), how)
 
 
 def _part(parts: int = VIEW_PARTS) -> Column:
@@ -73,20 +74,28 @@ def keep_details_current(spark: SparkSession, landings: dict[str, DataFrame], la
         return False
 
     tables = {entity: MergeOnReadTable(spark, lake.path("state", f"detail_{entity}"), entity) for entity in landings}
-    before, after, places = {}, {}, []
-    for entity, table in tables.items():
+
+    def take_in(entity: str) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+        """The silver table before and after this run, and the places of entries that may have changed."""
         # One row per landing date.
         own = F.broadcast(new.where(F.col("entity") == entity).select("ingest_date"))
+        table, key, number = tables[entity], T.ENTITIES[entity].key, "issue_number" if entity == "item" else "number"
         table.write_delta(T.conform(landings[entity].join(own, "ingest_date", "left_semi"), entity), run)
-        after[entity] = table.read(run)
-        before[entity] = table.read(run - 1) if run else after[entity].where("false")
-        added = spark.read.parquet(f"{table.path}/delta/batch={run}")
-        key, number = T.ENTITIES[entity].key, "issue_number" if entity == "item" else "number"
-        # An entry may also have left its earlier place.
-        places += [rows.select("repo", F.col(number).alias("number"))
-                   for rows in (added, before[entity].join(added.select(key), key, "left_semi"))]
-    touched = reduce(DataFrame.union, places).where("repo is not null").distinct().checkpoint()
-    old, current = _details(before, touched), _details(after, touched).checkpoint()
+        before, after = table.read(run - 1) if run else None, table.read(run)
+        places = added = spark.read.parquet(f"{table.path}/delta/batch={run}")
+        if before is not None:
+            # An entry may also have left its earlier place.
+            places = added.unionByName(before.join(added.select(key), key, "left_semi"))
+        return before, after, places.select("repo", F.col(number).alias("number")).where("repo is not null").distinct()
+
+    # The tables are independent, so their writes overlap.
+    with ThreadPoolExecutor(len(landings)) as pool:
+        before, after, places = (dict(zip(landings, column)) for column in zip(*pool.map(take_in, landings)))
+        touched = reduce(DataFrame.union, places.values()).distinct().checkpoint()
+        found = pool.submit(lambda: _details(after, touched).checkpoint())
+        old = _details(before, touched).checkpoint() if run else None
+        current = found.result()
+    old = current.where("false") if old is None else old
 
     this_run = spark.range(1).select(F.lit(run).alias("run"))
     changes = I.view_changes(old, current).select(F.lit(night).alias("night"), "*", F.lit(run).alias("run"))
@@ -96,15 +105,13 @@ def keep_details_current(spark: SparkSession, landings: dict[str, DataFrame], la
     rows = current.withColumn("part", _part())
     if stored is not None:
         # At most VIEW_PARTS rows.
-        kept = stored.join(F.broadcast(parts), "part", "left_semi")
-        places = touched.select(F.col("repo").alias("_repo"), F.col("number").alias("_number"))
-        kept = kept.join(places, (F.col("repo") == F.col("_repo")) & F.col("number").eqNullSafe(F.col("_number")), "left_anti")
+        kept = _of(stored.join(F.broadcast(parts), "part", "left_semi"), touched, how="left_anti")
         # Stored first, as these parts are overwritten below.
         rows = rows.unionByName(kept.checkpoint())
     write_partitions(rows, view_path, ["part"], processed=parts)
     if (run + 1) % COMPACT_EVERY == 0:
-        for table in tables.values():
-            table.compact(run)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(lambda table: table.compact(run), tables.values()))
     write_partitions(new.withColumn("run", F.lit(run)), record, ["run"])
     return True
 
