@@ -6,7 +6,7 @@ main text with an <article> or <main> element. These labels only train the
 weights: the scan itself knows no element as the main text.
 
 Menus, adverts and the like stand aside: their text is left out and their tags cost
-nothing. A form, or an element that only its class, id or role puts aside, stays in
+nothing. They are known by common names and by those that stand beside the marked text. A form, or an element that only its class, id or role puts aside, stays in
 if its kind held the main text of other pages, or if it holds most of the page's words
 and far more than its kind has where it stands beside the main text.
 """
@@ -26,9 +26,11 @@ from supportlake.llm.texts import in_chunks
 
 #: Pages that the tag weights are learnt from, at most, taken in the order of a hash of the page.
 TRAINING_PAGES = 2_000
+#: Training pages on which a class, id or role must stand beside the main text to be known for it.
+LEAST_PAGES = 5
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?"
-    r"(?:</(?P=raw)\s*>|\Z)|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object)\b[^<>]*>.*?"
+    r"(?:</(?P=raw)\s*>|\Z)|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*(?:>|\Z)|<[a-z/!?][^<]*\Z", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that stay inside a line of text; all others end a block.
@@ -37,7 +39,7 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text, wherever they stand.
 _ASIDE = frozenset("nav footer aside form button dialog menu head title".split())
-#: Words in class, id or role that mark an element as something beside the text.
+#: Words in class, id or role that mark an element as something beside the text, whatever the training pages show.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
@@ -79,15 +81,19 @@ class Tag:
         return self.name == "form" or bool(self.words) and self.name not in _ASIDE | _NEVER_ASIDE
 
 
-def page_parts(page: str) -> list[tuple[str, Tag | None]]:
-    """Texts of a page, each with the tag after it. Scripts, styles and comments are dropped."""
+def page_parts(page: str, names: frozenset[str] | None = _ASIDE_NAMES) -> list[tuple[str, Tag | None]]:
+    """Texts of a page, each with the tag after it. Scripts, styles and comments are dropped.
+
+    Of the words in class, id and role a tag keeps those among ``names``, or all if that is None.
+    """
     parts, place = [], 0
     for part in _PART.finditer(page):
         name, tag = (part["name"] or "").lower(), None
         if name:
             found = " ".join("".join(x) for x in _NAMES.findall(part["rest"])).lower()
             opens = not part["close"] and name not in _VOID and not part["rest"].rstrip().endswith("/")
-            tag = Tag(name, bool(part["close"]), opens, _ASIDE_NAMES.intersection(re.split(r"[^a-z0-9]+", found)))
+            words = frozenset(re.split(r"[^a-z0-9]+", found)) - {""}
+            tag = Tag(name, bool(part["close"]), opens, words if names is None else names & words)
         parts.append((page[place:part.start()], tag))
         place = part.end()
     return [*parts, (page[place:], None)]
@@ -100,10 +106,11 @@ def _words_held(parts: list[tuple[str, Tag | None]], marked: bool = False) -> tu
     """
     if not any(tag and tag.opens and tag.doubtful for _, tag in parts):
         return {}, 0
-    total, stack, held, depth = 0, [], {}, Counter()
+    total, stack, held, depth, open_names = 0, [], {}, Counter(), Counter()
 
     def close() -> str:
         name, place, before, uncounted = stack.pop()
+        open_names[name] -= 1
         held[place] = total - before
         depth["uncounted"] -= uncounted
         depth["marked"] -= name in _MARKED
@@ -112,12 +119,13 @@ def _words_held(parts: list[tuple[str, Tag | None]], marked: bool = False) -> tu
     for place, (text, tag) in enumerate(parts):
         if not depth["uncounted"] and (depth["marked"] or not marked):
             total += len(text.split())
-        if tag and tag.closes and any(name == tag.name for name, *_ in stack):
+        if tag and tag.closes and open_names[tag.name]:
             while close() != tag.name:
                 pass
         elif tag and tag.opens:
             uncounted = tag.name == "a" or tag.name in _ASIDE and tag.name != "form"
             stack.append((tag.name, place, total, uncounted))
+            open_names[tag.name] += 1
             depth["uncounted"] += uncounted
             depth["marked"] += tag.name in _MARKED
     while stack:
@@ -125,16 +133,17 @@ def _words_held(parts: list[tuple[str, Tag | None]], marked: bool = False) -> tu
     return held, total
 
 
-def page_blocks(page: str, beside: dict[str, int] | None = None) -> list[Block]:
+def page_blocks(page: str, beside: dict[str, int] | None = None, names: frozenset[str] = _ASIDE_NAMES) -> list[Block]:
     """Blocks of a page in order. Unclosed tags do no harm.
 
     ``beside`` has the words up to which a kind of doubtful element stands aside, or -1 if it holds main text.
+    ``names`` are the words in class, id or role that make an element doubtful.
     """
-    parts = page_parts(page)
+    parts = page_parts(page, names)
     beside = beside or {}
     held, total = _words_held(parts)
     blocks, stack = [Block()], []
-    depth = Counter()
+    depth, open_names = Counter(), Counter()
     for place, (text, tag) in enumerate(parts):
         if text:
             blocks[-1].text.append(text)
@@ -146,9 +155,10 @@ def page_blocks(page: str, beside: dict[str, int] | None = None) -> list[Block]:
             continue
         ends_aside = False
         if tag.closes:
-            if any(open_name == name for open_name, _, _ in stack):
+            if open_names[name]:
                 while stack:
                     open_name, ends_aside, was_marked = stack.pop()
+                    open_names[open_name] -= 1
                     depth["aside"] -= ends_aside
                     depth["marked"] -= was_marked
                     if open_name == name:
@@ -160,6 +170,7 @@ def page_blocks(page: str, beside: dict[str, int] | None = None) -> list[Block]:
             else:
                 aside = name in _ASIDE or (name == "header" and not depth["marked"])
             stack.append((name, aside, name in _MARKED))
+            open_names[name] += 1
             depth["aside"] += aside
             depth["marked"] += name in _MARKED
         if name in _INLINE and blocks[-1].aside == (depth["aside"] > 0):
@@ -173,17 +184,43 @@ def page_blocks(page: str, beside: dict[str, int] | None = None) -> list[Block]:
 
 @dataclass
 class RegionWeights:
-    """Score of a word, of each known tag and of any other tag, and what ``page_blocks`` takes as ``beside``."""
+    """Score of a word, of each known tag and of any other tag, and what ``page_blocks`` takes as ``beside`` and ``names``."""
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
     other: float = -0.5
     beside: dict[str, int] = field(default_factory=dict)
+    names: frozenset[str] = _ASIDE_NAMES
 
     def score(self, block: Block, words: int) -> float:
         return self.word * words + sum(self.tags.get(tag, self.other) for tag in block.tags)
 
 
+def names_beside(pages: list[str]) -> frozenset[str]:
+    """Words in class, id or role that stand beside marked main text on enough pages, and never in or around it."""
+    beside, main = Counter(), set()
+    for page in pages:
+        parts = page_parts(page or "", None)
+        if not any(tag and tag.opens and tag.name in _MARKED for _, tag in parts):
+            continue
+        own, stack, open_names = set(), [], Counter()
+        for tag in (tag for _, tag in parts if tag):
+            if tag.closes and open_names[tag.name]:
+                name = None
+                while name != tag.name:
+                    name, _ = stack.pop()
+                    open_names[name] -= 1
+            elif tag.opens:
+                if tag.name in _MARKED:
+                    main.update(*(words for _, words in stack), tag.words)
+                inside = any(open_names[name] for name in _MARKED)
+                (main if inside else own).update(tag.words)
+                stack.append((tag.name, tag.words))
+                open_names[tag.name] += 1
+        beside.update(own)
+    return frozenset(word for word, n in beside.items() if n >= LEAST_PAGES and word not in main)
+
+
 def learn_weights(pages: list[str]) -> RegionWeights:
     """Tag weights from pages with marked main text; without any, every tag weighs the same.
 
@@ -192,9 +229,10 @@ def learn_weights(pages: list[str]) -> RegionWeights:
     A kind of doubtful element holds main text if more of them have most of it than not. Otherwise it stands
     aside up to twice the words that 19 of 20 such elements have at most, so a single long one changes little.
     """
+    names = _ASIDE_NAMES | names_beside(pages)
     inside, outside, longest, holds, sizes = Counter(), Counter(), Counter(), Counter(), defaultdict(list)
     for page in pages:
-        parts = page_parts(page or "")
+        parts = page_parts(page or "", names)
         if any(tag and tag.opens and tag.name in _MARKED for _, tag in parts):
             (main, all_main), (held, _) = _words_held(parts, marked=True), _words_held(parts)
             for place, (_, tag) in enumerate(parts):
@@ -206,7 +244,7 @@ def learn_weights(pages: list[str]) -> RegionWeights:
     beside = {kind: -1 if more > 0 else 2 * sorted(sizes[kind])[(len(sizes[kind]) - 1) * 19 // 20]
               for kind, more in holds.items()}
     for page in pages:
-        blocks = page_blocks(page or "", beside)
+        blocks = page_blocks(page or "", beside, names)
         if not any(block.marked for block in blocks):
             continue
         for block in blocks:
@@ -218,7 +256,7 @@ def learn_weights(pages: list[str]) -> RegionWeights:
     for tag in inside.keys() | outside.keys():
         share = inside[tag] / (inside[tag] + outside[tag])
         tags[tag] = -0.05 - (1 - share) * (2.0 * longest[tag] + 5)
-    return RegionWeights(tags=tags, beside=beside)
+    return RegionWeights(tags=tags, beside=beside, names=names)
 
 
 def main_text(page: str | None, weights: RegionWeights) -> str:
@@ -227,7 +265,7 @@ def main_text(page: str | None, weights: RegionWeights) -> str:
     White space within a block becomes one space. A null or empty page, or one
     without words, gives an empty text. Of equal regions the first is taken.
     """
-    blocks = page_blocks(page or "", weights.beside)
+    blocks = page_blocks(page or "", weights.beside, weights.names)
     texts = ["" if block.aside else block.joined() for block in blocks]
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for k, (block, text) in enumerate(zip(blocks, texts)):
