@@ -201,6 +201,21 @@ def sla_compliance(items: DataFrame, targets: DataFrame, as_of: datetime) -> Dat
                       .alias("met_pct"))
 
 
+def overdue_items(items: DataFrame, targets: DataFrame, day: date | None) -> DataFrame:
+    """Items that were not closed within their type's target days, as known at 00:00 UTC on ``day``.
+
+    ``targets`` is a caller-supplied lookup with one row per type: ``issue_type`` and ``target_days``.
+    ``hours_late`` runs up to the closing, or up to that moment for an open item. Without a day there are no rows.
+    """
+    clock = F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")).cast("bigint") * 86400)
+    deadline = F.timestamp_micros((F.unix_micros("created_at") + F.col("target_days") * F.lit(86400.0 * 1e6)).cast("bigint"))
+    late = items.join(F.broadcast(targets), "issue_type").withColumn("deadline", deadline).where(
+        (F.col("deadline") <= clock) & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("deadline"))))
+    hours = (F.unix_micros(F.coalesce("closed_at", clock)) - F.unix_micros("deadline")) / F.lit(3600.0 * 1e6)
+    return late.select("project_item_id", "customer_name", "issue_type", "assignee", "deadline", "closed_at",
+                       hours.alias("hours_late"))
+
+
 def recurring_issues(items: DataFrame, within_days: int = 30) -> DataFrame:
     """Per customer and type: items, repeats within ``within_days`` and mean lead days.
 

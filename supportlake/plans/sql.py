@@ -195,22 +195,23 @@ def _as_of(sql: str, day: str) -> str:
     return sql
 
 
-def _expand(sql: str, depth: int = 0) -> str:
+def expand(sql: str, depth: int = 0) -> str:
+    """The statement with its fragments and short forms written out."""
     if depth > 8:
         raise ValueError("fragments nest too deeply")
     sql = _timestamps(sql)
     for key, day in set(re.findall(r"\{([a-z_]+)@([0-9]{4}-[0-9]{2}-[0-9]{2})\}", sql)):
-        body = _as_of(_expand(_strip_comments(_read(FRAGMENTS[key])), depth + 1), day)
+        body = _as_of(expand(_strip_comments(_read(FRAGMENTS[key])), depth + 1), day)
         sql = sql.replace("{" + key + "@" + day + "}", body)
     for key, name in FRAGMENTS.items():
         token = "{" + key + "}"
         if token in sql:
-            sql = sql.replace(token, _expand(_strip_comments(_read(name)), depth + 1))
+            sql = sql.replace(token, expand(_strip_comments(_read(name)), depth + 1))
     return sql
 
 
 def oracle_sql_for(query: str) -> str:
-    return _expand(_read(ORACLE_FILES[query]))
+    return expand(_read(ORACLE_FILES[query]))
 
 
 def nightly_counts_sql() -> str:

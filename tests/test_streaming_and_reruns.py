@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from supportlake.operators.conversations import assemble_responses
 from supportlake.plans import pipeline, tracker
 from supportlake.sources.tables import read_landing
+from supportlake.operators.issues import overdue_items
+from supportlake.streaming.alerts import current_alerts, stream_alerts
 from supportlake.streaming.answers import assemble
 from supportlake.streaming.tracker import current_table, stream_upsert
 from tests.helpers import plain_rows
@@ -37,6 +39,20 @@ def test_stream_upsert_resumes_without_loss_or_duplicates(spark, sf_small, compa
     assert got == want
 
 
+def test_live_alerts_survive_a_restart_and_late_lines(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = read_landing(spark, sf_small, "item").select("ingest_date", "line")
+    targets = {"버그": 3.0, "일반": 7.0}
+    # The newer half of the lines arrives first.
+    for older in (False, True):
+        lines.where((F.col("ingest_date") < F.lit(date(2025, 1, 1))) == older).coalesce(2).write.mode("append").parquet(f"{root}/landing")
+        stream_alerts(spark, f"{root}/landing", f"{root}/out", targets, compact_every=2).awaitTermination()
+    days = spark.createDataFrame(list(targets.items()), "issue_type string, target_days double")
+    expected = overdue_items(tracker.silver_frame(spark, sf_small, "item"), days, lines.agg(F.max("ingest_date")).first()[0])
+    found = plain_rows(current_alerts(spark, f"{root}/out"))
+    assert found and found == plain_rows(expected)
+
+
 def test_nightly_refresh_rerun_changes_nothing(spark, sf_small):
     first = sorted(tuple(r) for r in pipeline.nightly_refresh(spark, sf_small).collect())
     second = sorted(tuple(r) for r in pipeline.nightly_refresh(spark, sf_small).collect())
