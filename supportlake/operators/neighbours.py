@@ -22,6 +22,8 @@ from supportlake.session import ensure_checkpoint_dir
 
 #: Rows of each side that one task compares.
 KNOWN_PER_BLOCK, ASKING_PER_BLOCK = 8192, 2048
+#: Asking rows by scope, each with the known rows in it (a mask, or None for all).
+Scopes = list[tuple[np.ndarray, np.ndarray | None]]
 #: Vectors that cells are fitted on, and asking vectors on which recall is measured, at most.
 FIT_VECTORS, FIT_ASKING = 20_000, 500
 
@@ -30,32 +32,37 @@ def as_matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
+def leading(scores: np.ndarray, k: int, slack: float = 0.0) -> np.ndarray:
+    """Places of all scores that are among the ``k`` largest, or may be if each is off by up to half of ``slack``."""
+    wide = len(scores) // 32
+    # The k-th largest of the maxima of separate groups is no larger than the k-th largest score.
+    tops = scores[:32 * wide].reshape(32, wide).max(0) if wide >= k else scores
+    k = min(k, len(tops))
+    return np.flatnonzero(scores >= np.partition(tops, len(tops) - k)[len(tops) - k] - slack) if k > 0 else np.zeros(0, int)
+
+
 def best_pairs(asked: np.ndarray, known: np.ndarray, keys: np.ndarray, k: np.ndarray,
-               allowed: Callable[[int], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+               scopes: Scopes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(asking row, known row, inner product) of the ``k`` best known rows for each asking one, equals by smaller key.
 
-    ``allowed(row)`` says which known rows an asking row may have.
+    Products in single precision find the rows near the limit; these are scored again in double precision.
     """
-    rows, columns, scores = [], [], []
+    rows, columns, scores = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
     order = np.argsort(keys, kind="stable")
-    known = known[order]
-    for low in range(0, len(asked), 256):
-        products = asked[low:low + 256] @ known.T
-        for row, found in enumerate(products, low):
-            if allowed is not None:
-                found = np.where(allowed(row)[order], found, -np.inf)
-            wanted = min(int(k[row]), len(found))
-            if not wanted:
-                continue
-            # The product may be off by rounding, differently for equal rows: those near the limit are scored again.
-            near = np.flatnonzero((found >= np.partition(found, -wanted)[-wanted] - 1e-6) & (found > -np.inf))
-            exact = (known[near] * asked[row]).sum(1)
-            best = np.argsort(-exact, kind="stable")[:wanted]
-            rows.append(np.full(len(best), row))
-            columns.append(order[near[best]])
-            scores.append(exact[best])
-    if not rows:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for members, inside in scopes or [(np.arange(len(asked)), None)]:
+        place = order if inside is None else order[inside[order]]
+        base = known[place].astype(np.float32)
+        longest = float(np.sqrt((base * base).sum(1).max())) if len(base) else 0.0
+        for low in range(0, len(members) if len(base) else 0, 64):
+            some = members[low:low + 64]
+            for row, found in zip(some.tolist(), asked[some].astype(np.float32) @ base.T):
+                own, wanted = asked[row].astype(np.float64), int(k[row])
+                near = place[leading(found, wanted, (len(own) + 4) * 2.0**-22 * longest * float(np.sqrt((own * own).sum())))]
+                exact = (known[near].astype(np.float64) * own).sum(1)
+                best = np.argsort(-exact, kind="stable")[:wanted]
+                rows.append(np.full(len(best), row))
+                columns.append(near[best])
+                scores.append(exact[best])
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(scores)
 
 
@@ -100,7 +107,7 @@ class Cells:
 
     @classmethod
     def fit(cls, known: np.ndarray, asking: np.ndarray, n_known: int, k: np.ndarray, recall: float,
-            allowed: Callable[[int], np.ndarray] | None = None) -> Cells:
+            scopes: Scopes | None = None) -> Cells:
         """Group a sample of known vectors, and visit as many cells as finding the share ``recall`` of its best rows takes."""
         cells = max(1, min(1024, int(math.sqrt(n_known)), len(known) // 8))
         centres = known[np.linspace(0, len(known) - 1, cells).astype(int)]
@@ -111,7 +118,7 @@ class Cells:
             sizes = np.linalg.norm(sums, axis=1, keepdims=True)
             centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centres)
         home = (known @ centres.T).argmax(1)
-        rows, columns, _ = best_pairs(asking, known, np.arange(len(known)), k, allowed)
+        rows, columns, _ = best_pairs(asking, known, np.arange(len(known)), k, scopes)
         visited = (-(asking @ centres.T)).argsort(1).argsort(1)
         ranks = np.sort(visited[rows, home[columns]])
         return cls(centres, int(ranks[min(len(ranks) - 1, int(recall * len(ranks)))]) + 1 if len(ranks) else cells)
@@ -140,12 +147,12 @@ class Cells:
 
 def in_cells(asking: DataFrame, known: DataFrame, asking_vector: str, known_vector: str, recall: float | None,
              wanted: Callable[[pd.DataFrame], np.ndarray],
-             scope: Callable[[pd.DataFrame, pd.DataFrame], Callable[[int], np.ndarray]] | None = None) -> tuple[DataFrame, DataFrame]:
+             scope: Callable[[pd.DataFrame, pd.DataFrame], Scopes] | None = None) -> tuple[DataFrame, DataFrame]:
     """Both sides with the ``cell`` in which they meet: one for all, or with ``recall`` the nearest of many.
 
     Cells are fitted, and the share ``recall`` of the exact rows measured, on at most ``FIT_VECTORS`` known and
     ``FIT_ASKING`` asking rows, chosen by hash. ``wanted`` gives the number of rows that each asking row is to
-    find, ``scope`` a function that says which known rows an asking row may have.
+    find, ``scope`` which known rows the asking rows may have.
     """
     ensure_checkpoint_dir(known.sparkSession)
     asking, known = asking.checkpoint(eager=True), known.checkpoint(eager=True)
@@ -179,7 +186,7 @@ def nearest_join(asking: DataFrame, known: DataFrame, k: int, recall: float | No
         return np.full(len(asked), k)
 
     def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
-        rows, columns, scores = best_pairs(as_matrix(asked["asking_vector"]), as_matrix(base["vector"]), base["id"].to_numpy(),
+        rows, columns, scores = best_pairs(np.stack(asked["asking_vector"].to_list()), np.stack(base["vector"].to_list()), base["id"].to_numpy(),
                                            wanted(asked))
         return pd.DataFrame({"id": asked["asking_id"].to_numpy()[rows], "found_id": base["id"].to_numpy()[columns], "score": scores})
 

@@ -1,16 +1,15 @@
 """Batch hybrid search: a table of requests against a table of chunks.
 
-The sparse leg scores a request against the chunks that share a hashed term (an
-equi-join on slot). The dense leg multiplies blocks of request and chunk vectors,
-and only the best few rows of a block leave its task; the approximate leg does so
-within nearby cells. Each leg keeps a per-request top-k, the legs are fused, and
+Both legs compare blocks of requests with blocks of chunks, and only the best few
+rows of a block leave its task. The sparse leg adds up the terms that a request and
+a chunk share, the dense leg multiplies vectors; the approximate leg does so within
+nearby cells. Each leg keeps a per-request top-k, the legs are fused, and
 the chunk text is joined on last.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.text import preview, term_tokens
 from supportlake.operators.common import top_n_per_group
-from supportlake.operators.neighbours import as_matrix, best_pairs, in_cells, join_blocks
+from supportlake.operators.neighbours import Scopes, best_pairs, in_cells, join_blocks, leading
 from supportlake.operators.vectors import sparse_vectors
 
 DEFAULT_TOP_K = 5
@@ -63,22 +62,74 @@ def _top_prefetch(scored: DataFrame) -> DataFrame:
     return top.where(F.col("_r") <= F.col("_prefetch")).drop("_r")
 
 
+def _scopes(asked: pd.DataFrame, base: pd.DataFrame) -> Scopes:
+    """Requests of a block by scope, with the chunks of the block in it."""
+    repo, kind = base["_repo"].to_numpy(), base["_type"].to_numpy().astype(str)
+    members: dict[tuple, list[int]] = {}
+    for row, (name, types) in enumerate(zip(asked["_qrepo"], asked["_qtypes"])):
+        scope = name if isinstance(name, str) else None, None if types is None else tuple(sorted(set(types)))
+        members.setdefault(scope, []).append(row)
+    found = []
+    for (name, types), rows in members.items():
+        inside = np.ones(len(base), bool) if name is None else repo == name
+        found.append((np.asarray(rows), inside if types is None else inside & np.isin(kind, types)))
+    return found
+
+
+#: Columns that each leg returns.
+_CANDIDATES = "request_id long, chunk_uid string, doc_uid string, _prefetch int, top_k int, score double"
+
+
+def _candidates(asked: pd.DataFrame, base: pd.DataFrame, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
+    out = asked[["request_id", "_prefetch", "top_k"]].iloc[rows].reset_index(drop=True)
+    return out.assign(chunk_uid=base["chunk_uid"].to_numpy()[columns], doc_uid=base["doc_uid"].to_numpy()[columns], score=scores)
+
+
+def _asking(valid: DataFrame, *more: Column) -> DataFrame:
+    return valid.select("request_id", F.col("repo").alias("_qrepo"), F.col("doc_types").alias("_qtypes"), "top_k",
+                        prefetch(F.col("top_k")).alias("_prefetch"), *more)
+
+
+def _shared_terms(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
+    """The best chunks of a block for each request, by the terms they share."""
+    base = base.sort_values("chunk_uid", ignore_index=True)
+    slots = np.concatenate(base["_slots"].to_list()).astype(np.int64)
+    chunk = np.repeat(np.arange(len(base)), base["_slots"].str.len())
+    # Chunks and weights of each slot; a slot that a chunk has twice counts twice.
+    pairs, inverse = np.unique(slots * len(base) + chunk, return_inverse=True)
+    weights = np.bincount(inverse, np.concatenate(base["_weights"].to_list()))
+    slots, chunk = np.divmod(pairs, len(base))
+    rows, columns, scores = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+    for members, inside in _scopes(asked, base):
+        for row in members.tolist():
+            found = np.zeros(len(base))
+            own = asked["_qslots"].iat[row]
+            for low, high, weight in zip(np.searchsorted(slots, own), np.searchsorted(slots, own, "right"), asked["_qweights"].iat[row]):
+                found[chunk[low:high]] += weight * weights[low:high]
+            found *= inside
+            near = leading(found, int(asked["_prefetch"].iat[row]))
+            near = near[found[near] > 0]
+            best = near[np.argsort(-found[near], kind="stable")[:int(asked["_prefetch"].iat[row])]]
+            rows.append(np.full(len(best), row))
+            columns.append(best)
+            scores.append(found[best])
+    return _candidates(asked, base, np.concatenate(rows), np.concatenate(columns), np.concatenate(scores))
+
+
 def sparse_candidates(valid: DataFrame, postings: DataFrame, meta: DataFrame) -> DataFrame:
     """(request_id, chunk_uid, doc_uid, score, _prefetch, top_k) by sparse inner product.
 
-    ``postings``: (chunk_uid, slot, weight); ``meta``: (chunk_uid, doc_uid, repo, doc_type).
+    ``postings``: (chunk_uid, slot, weight) with weights above 0; ``meta``: (chunk_uid, doc_uid, repo, doc_type).
     """
-    q = valid.select("request_id", F.col("repo").alias("_qrepo"),
-                     F.col("doc_types").alias("_qtypes"), "top_k",
-                     prefetch(F.col("top_k")).alias("_prefetch"))
-    qv = sparse_vectors(valid, "request_id", "query_text").withColumnRenamed("weight", "_qw")
-    p = postings.join(meta, "chunk_uid")
-    scored = (qv.join(p, "slot")
-              .join(q, "request_id")
-              .where(in_scope(F.col("_qrepo"), F.col("_qtypes"), F.col("repo"), F.col("doc_type")))
-              .groupBy("request_id", "chunk_uid", "doc_uid", "_prefetch", "top_k")
-              .agg(F.sum(F.col("_qw") * F.col("weight")).alias("score")))
-    return _top_prefetch(scored)
+    terms = sparse_vectors(valid, "request_id", "query_text")
+    vectors = terms.groupBy("request_id").agg(F.collect_list("slot").alias("_qslots"), F.collect_list("weight").alias("_qweights"))
+    # At most one row per slot, of which there are a million.
+    asked_for = F.broadcast(terms.select("slot").distinct())
+    chunks = (postings.join(asked_for, "slot", "left_semi").join(meta.hint("merge"), "chunk_uid")
+              .groupBy("chunk_uid", "doc_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type"))
+              .agg(F.collect_list("slot").alias("_slots"), F.collect_list("weight").alias("_weights")))
+    asking, chunks = in_cells(_asking(valid).join(vectors.hint("merge"), "request_id"), chunks, "_qslots", "_slots", None, None)
+    return _top_prefetch(join_blocks(asking, chunks, _shared_terms, _CANDIDATES))
 
 
 def finish(cands: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -88,10 +139,11 @@ def finish(cands: DataFrame, chunks: DataFrame) -> DataFrame:
         .where(F.col("_d") == 1)
     ranked = top_n_per_group(best, ["request_id"], [F.col("score").desc(), F.col("chunk_uid").asc()],
                              MAX_TOP_K, "rank").where(F.col("rank") <= F.col("top_k"))
-    c = chunks.select("chunk_uid", "repo", "doc_type", "chunk_index", "chunk_text")
-    return ranked.join(c, "chunk_uid").select(
+    # Of the texts only the previews travel.
+    c = chunks.select("chunk_uid", "repo", "doc_type", "chunk_index", preview("chunk_text").alias("preview"))
+    return ranked.join(c.hint("merge"), "chunk_uid").select(
         "request_id", F.col("rank").cast("int"), "chunk_uid", "doc_uid", "repo", "doc_type",
-        "chunk_index", "score", preview("chunk_text").alias("preview"))
+        "chunk_index", "score", "preview")
 
 
 def sparse_search(requests: DataFrame, chunks: DataFrame, postings: DataFrame) -> DataFrame:
@@ -103,42 +155,25 @@ def sparse_search(requests: DataFrame, chunks: DataFrame, postings: DataFrame) -
 
 # ---------------------------------------------------------------- dense leg
 
-def _in_scope_rows(asked: pd.DataFrame, base: pd.DataFrame) -> Callable[[int], np.ndarray]:
-    """Which chunks of a block lie in the scope of a request, given by its row."""
-    repo, kind = base["_repo"].to_numpy(), base["_type"].to_numpy().astype(str)
-    of_repo = {name: repo == name for name in asked["_qrepo"].dropna().unique()}
-    everything = np.ones(len(base), bool)
-
-    def allowed(row: int) -> np.ndarray:
-        types = asked["_qtypes"].iat[row]
-        inside = of_repo.get(asked["_qrepo"].iat[row], everything)
-        return inside if types is None else inside & np.isin(kind, list(types))
-
-    return allowed
-
-
 def dense_candidates(valid_vectors: DataFrame, chunk_vectors: DataFrame, recall: float | None = None) -> DataFrame:
     """(request_id, chunk_uid, doc_uid, score, _prefetch, top_k): the best chunks in scope by inner product.
 
     ``valid_vectors`` are requests with a ``dense_vector``, ``chunk_vectors`` chunks with theirs. The result is
     exact, or with ``recall`` limited to the cells that hold that share of the exact candidates (see ``in_cells``).
     """
-    asking = valid_vectors.select("request_id", F.col("repo").alias("_qrepo"), F.col("doc_types").alias("_qtypes"), "top_k",
-                                  prefetch(F.col("top_k")).alias("_prefetch"), F.col("dense_vector").alias("_qv"))
+    asking = _asking(valid_vectors, F.col("dense_vector").alias("_qv"))
     chunks = chunk_vectors.select("chunk_uid", "doc_uid", F.col("repo").alias("_repo"), F.col("doc_type").alias("_type"), "dense_vector")
 
     def wanted(asked: pd.DataFrame) -> np.ndarray:
         return asked["_prefetch"].to_numpy()
 
     def compare(asked: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
-        rows, columns, scores = best_pairs(as_matrix(asked["_qv"]), as_matrix(base["dense_vector"]), base["chunk_uid"].to_numpy(),
-                                           wanted(asked), _in_scope_rows(asked, base))
-        out = asked[["request_id", "_prefetch", "top_k"]].iloc[rows].reset_index(drop=True)
-        return out.assign(chunk_uid=base["chunk_uid"].to_numpy()[columns], doc_uid=base["doc_uid"].to_numpy()[columns], score=scores)
-
-    asking, chunks = in_cells(asking, chunks, "_qv", "dense_vector", recall, wanted, _in_scope_rows)
-    return _top_prefetch(join_blocks(asking, chunks, compare, "request_id long, chunk_uid string, doc_uid string, _prefetch int, "
-                                                              "top_k int, score double"))
+        return _candidates(asked, base, *best_pairs(
+            np.stack(asked["_qv"].to_list()), np.stack(base["dense_vector"].to_list()), base["chunk_uid"].to_numpy(), wanted(asked),
+            _scopes(asked, base)))
+
+    asking, chunks = in_cells(asking, chunks, "_qv", "dense_vector", recall, wanted, _scopes)
+    return _top_prefetch(join_blocks(asking, chunks, compare, _CANDIDATES))
 
 
 def fuse(dense: DataFrame, sparse: DataFrame, weights: tuple[float, float] = WEIGHTS,

@@ -104,3 +104,17 @@ def test_whole_hybrid_search(spark, sf_small):
     for row in documents.hybrid_search(spark, sf_small).orderBy("request_id", "rank").collect():
         got.setdefault(row["request_id"], []).append(round(row["score"], 9))
     assert got == {k: v for k, v in want.items() if v} and got
+
+
+def test_only_the_best_rows_of_a_block_leave_it(spark, monkeypatch):
+    """A word that every made-up chunk has does not make a row for every pair."""
+    chunks = spark.range(300).selectExpr("concat('D', id) AS chunk_uid", "concat('D', id) AS doc_uid", "'r' AS repo", "'PR' AS doc_type",
+                                         "concat('mail ', id) AS chunk_text")
+    valid = spark.range(40).selectExpr("id AS request_id", "'mail' AS query_text", "CAST(NULL AS string) AS repo",
+                                       "CAST(NULL AS array<string>) AS doc_types", "2 AS top_k")
+    seen = []
+    monkeypatch.setattr(S, "_top_prefetch", lambda scored: seen.append(scored) or scored)
+    S.sparse_candidates(valid, sparse_vectors(chunks, "chunk_uid", "chunk_text"), chunks.drop("chunk_text"))
+    found = seen[0].collect()
+    assert len(found) == 40 * 6
+    assert {row["chunk_uid"] for row in found} == {"D0", "D1", "D10", "D100", "D101", "D102"}
