@@ -118,3 +118,9 @@ def test_only_the_best_rows_of_a_block_leave_it(spark, monkeypatch):
     found = seen[0].collect()
     assert len(found) == 40 * 6
     assert {row["chunk_uid"] for row in found} == {"D0", "D1", "D10", "D100", "D101", "D102"}
+
+
+def test_chunks_are_never_broadcast(spark, sf_small):
+    _, _, vectors, asking, _ = documents._dense_inputs(spark, sf_small)
+    for frame in (vectors, asking):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
