@@ -20,8 +20,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 from supportlake.operators.common import top_n_per_group
 from supportlake.session import ensure_checkpoint_dir
 
-#: Rows of each side that one task compares.
-KNOWN_PER_BLOCK, ASKING_PER_BLOCK = 8192, 2048
+#: Rows of each side that one task compares, at most. Every row travels once per block of the other side.
+KNOWN_PER_BLOCK, ASKING_PER_BLOCK = 131_072, 65_536
+#: Known rows below which a block is not cut further to keep all cores busy.
+SMALL_BLOCK = 4096
 #: Asking rows by scope, each with the known rows in it (a mask, or None for all).
 Scopes = list[tuple[np.ndarray, np.ndarray | None]]
 #: Vectors that cells are fitted on, and asking vectors on which recall is measured, at most.
@@ -74,8 +76,10 @@ def join_blocks(asking: DataFrame, known: DataFrame, compare: Callable[[pd.DataF
     """
     ensure_checkpoint_dir(asking.sparkSession)
     sizes = known.groupBy("cell").count().withColumnRenamed("count", "_known").join(
-        asking.groupBy("cell").count().withColumnRenamed("count", "_asking"), "cell")
-    blocks = sizes.select("cell", F.ceil(F.col("_known") / KNOWN_PER_BLOCK).cast("int").alias("_kb"),
+        asking.groupBy("cell").count().withColumnRenamed("count", "_asking"), "cell").checkpoint(eager=True)
+    total = sizes.agg(F.sum("_known")).first()[0] or 0
+    per_block = min(KNOWN_PER_BLOCK, max(SMALL_BLOCK, -(-total // asking.sparkSession.sparkContext.defaultParallelism)))
+    blocks = sizes.select("cell", F.ceil(F.col("_known") / per_block).cast("int").alias("_kb"),
                           F.ceil(F.col("_asking") / ASKING_PER_BLOCK).cast("int").alias("_ab")).checkpoint(eager=True)
 
     def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:

@@ -54,3 +54,13 @@ def test_similar_issues_reach_the_exact_ones(spark, sf_mid):
         last[row["issue_id"]] = min(last.get(row["issue_id"], 2.0), row["similarity"])
     assert len(found) == len(exact) == 3 * len(last) > 0
     assert np.mean([row["similarity"] >= last[row["issue_id"]] for row in found]) >= 0.9
+
+
+def test_leading_scores_hold_the_largest():
+    rng = np.random.default_rng(4)
+    for n, k in ((5, 9), (100, 7), (5000, 40), (3000, 1)):
+        scores = rng.integers(0, 900, n).astype(float)
+        found = neighbours.leading(scores, k)
+        least = np.sort(scores)[-min(n, k)]
+        assert set(np.flatnonzero(scores >= least)) <= set(found.tolist())
+        assert len(found) < 10 * k + 20
