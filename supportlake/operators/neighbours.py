@@ -149,6 +149,14 @@ class Cells:
         return nearest(vector)
 
 
+def low_hashes(rows: DataFrame, n: int, most: int) -> DataFrame:
+    """About twice ``most`` of the ``n`` rows, or all: those with the lowest hashes.
+
+    Sorting all rows for the first ``most`` would send that many from every partition to the driver.
+    """
+    return rows.where(F.xxhash64(*rows.columns) <= min(2**63 - 1, 2**65 * most // n - 2**63))
+
+
 def in_cells(asking: DataFrame, known: DataFrame, asking_vector: str, known_vector: str, recall: float | None,
              wanted: Callable[[pd.DataFrame], np.ndarray],
              scope: Callable[[pd.DataFrame, pd.DataFrame], Scopes] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -160,14 +168,12 @@ def in_cells(asking: DataFrame, known: DataFrame, asking_vector: str, known_vect
     """
     ensure_checkpoint_dir(known.sparkSession)
     asking, known = asking.checkpoint(eager=True), known.checkpoint(eager=True)
-
-    def sample(rows: DataFrame, most: int) -> pd.DataFrame:
-        return rows.orderBy(F.xxhash64(*rows.columns)).limit(most).toPandas()
-
-    seen, asked = (None, None) if recall is None else (sample(known, FIT_VECTORS), sample(asking, FIT_ASKING))
-    if seen is None or seen.empty or asked.empty:
+    n_known, n_asking = (0, 0) if recall is None else (known.count(), asking.count())
+    if not n_known or not n_asking:
         return asking.withColumn("cell", F.lit(0)), known.withColumn("cell", F.lit(0))
-    n_known = len(seen) if len(seen) < FIT_VECTORS else known.count()
+
+    seen, asked = [low_hashes(rows, n, most).orderBy(F.xxhash64(*rows.columns)).limit(most).toPandas()
+                   for rows, n, most in ((known, n_known, FIT_VECTORS), (asking, n_asking, FIT_ASKING))]
     cells = Cells.fit(as_matrix(seen[known_vector]), as_matrix(asked[asking_vector]), n_known, wanted(asked), recall,
                       scope and scope(asked, seen))
     placed = known.withColumn("cell", cells.home(F.col(known_vector))).checkpoint(eager=True)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from supportlake.operators import neighbours
 from supportlake.operators.neighbours import nearest_join
@@ -64,3 +65,12 @@ def test_leading_scores_hold_the_largest():
         least = np.sort(scores)[-min(n, k)]
         assert set(np.flatnonzero(scores >= least)) <= set(found.tolist())
         assert len(found) < 10 * k + 20
+
+
+def test_few_rows_are_sorted_for_a_sample(spark):
+    rows = spark.range(0, 20_000, 1, 50)
+    low = neighbours.low_hashes(rows, 20_000, 300)
+    place = F.xxhash64("id")
+    assert 300 < low.count() < 900
+    assert low.orderBy(place).limit(300).collect() == rows.orderBy(place).limit(300).collect()
+    assert neighbours.low_hashes(rows, 20_000, 30_000).count() == 20_000
