@@ -316,7 +316,7 @@ def detail_view(issues: DataFrame, pulls: DataFrame, items: DataFrame, comments:
     """One wide row per issue and pull request with project fields, comments and timeline.
 
     Children are aggregated to one row per (repo, number) before the join, so
-    nothing fans out.
+    nothing fans out. They hold whole texts, so they are merged, never sent whole to every task.
     """
     base = issues.select(F.lit("ISSUE").alias("doc_type"), "repo", "number", "title", "state",
                          "author", "labels", "assignees", "created_at", "closed_at",
@@ -344,9 +344,9 @@ def detail_view(issues: DataFrame, pulls: DataFrame, items: DataFrame, comments:
     events = events.select("repo", "number", F.transform("_t", lambda x: F.struct(
         x["k2"].alias("event_uid"), x["event"].alias("event"), x["actor"].alias("actor"),
         x["detail"].alias("detail"), x["k1"].alias("created_at"))).alias("timeline"))
-    out = base.join(project, ["doc_type", "repo", "number"], "left") \
-        .join(recent_c, ["repo", "number"], "left") \
-        .join(events, ["repo", "number"], "left")
+    out = base.join(project.hint("merge"), ["doc_type", "repo", "number"], "left") \
+        .join(recent_c.hint("merge"), ["repo", "number"], "left") \
+        .join(events.hint("merge"), ["repo", "number"], "left")
     empty_c = F.array().cast("array<struct<comment_id:bigint,author:string,created_at:timestamp,body:string>>")
     empty_t = F.array().cast("array<struct<event_uid:string,event:string,actor:string,detail:string,created_at:timestamp>>")
     return out.select("doc_type", "repo", "number", "title", "state", "author", "labels", "assignees",

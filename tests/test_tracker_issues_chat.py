@@ -182,3 +182,8 @@ def test_ndjson_files_land_as_lines(spark, tmp_path):
     accepted, rejected = T.bronze({"issue": lines})
     assert [(r.entity_key, r.ingest_date) for r in accepted.collect()] == [("9", date(2025, 1, 2))]
     assert [r.reason for r in rejected.collect()] == ["not_object"]
+
+
+def test_detail_view_broadcasts_no_texts(spark, sf_small):
+    frames = [TR.silver_frame(spark, sf_small, entity) for entity in ("issue", "pull", "item", "comment", "timeline")]
+    assert "Broadcast" not in I.detail_view(*frames)._jdf.queryExecution().executedPlan().toString()
