@@ -190,3 +190,17 @@ def test_sparse_search_matches_brute_force(spark):
                                            ("x" * 250, "x" * 200 + "...")])
 def test_preview(spark, text, expected):
     assert col_values(spark, [text], X.preview)[0] == expected
+
+
+def test_texts_become_strings_slice_by_slice(monkeypatch):
+    """A batch is changed whole and in order, but few of its texts are Python strings at one time."""
+    import pyarrow as pa
+
+    from supportlake.functions import text as X
+    batch, held = pa.array([f"{n} " + "x" * 998 for n in range(500)] + [None]), []
+    monkeypatch.setattr(X, "SLICE_BYTES", 50_000)
+    plain = pa.concat_arrays
+    monkeypatch.setattr(X.pa, "concat_arrays", lambda parts: held.extend(map(len, parts)) or plain(parts))
+    assert X._by_slices(batch, lambda x: x and x.upper(), pa.string()).to_pylist() == [x and x.upper() for x in batch.to_pylist()]
+    assert max(held) <= 50 and sum(held) == 501
+    assert X._by_slices(batch[:0], str, pa.string()).to_pylist() == []
