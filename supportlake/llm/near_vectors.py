@@ -3,9 +3,13 @@
 Unit vectors with a cosine of at least c are at most sqrt(2 - 2c) apart. Rotated
 and cut into blocks, at least one block of such a pair keeps within its share of
 the squared distance. So each block is range-joined on its own with that
-radius: vectors go to the cell of their nearest pivot, and to the other cells that
-the radius may reach. Every candidate is then verified in double precision, and
-counted only in the block where the pair is closest.
+radius: vectors of one side lie in the cell of their nearest pivot, those of the other
+side visit every cell that the radius may reach. Every candidate is then verified in
+double precision, and counted only in the block where the pair is closest.
+
+Vectors are stored once, packed into tiles. Each pair of tiles is joined by a task that
+reads both from where they are stored, so what is written grows with the vectors and
+not with the pairs.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from supportlake.llm.components import connected_components
 from supportlake.session import ensure_checkpoint_dir
 
 BLOCKS = 4
-#: Vectors of a cell that one task compares, and the most pivots (their number is the only driver-side state).
-TILE, MOST_PIVOTS = 8192, 1024
+#: Vectors of a tile: at least TILE, more where there would be over MOST_TILES tiles, and at most about LARGEST_TILE.
+TILE, MOST_TILES, LARGEST_TILE = 8192, 32, 131_072
+#: Pivots of a pair of tiles.
+PIVOTS = 64
 
 
 def _blocks(size: int) -> list[slice]:
@@ -30,59 +36,54 @@ def _blocks(size: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges, edges[1:])]
 
 
-def cells_of(rotated: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(rows, cells, home) for the nearest pivot's cell and every later cell that a neighbour may live in."""
+def cells_of(rotated: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each row, and for each row and pivot whether a neighbour may live in that pivot's cell."""
     apart = (rotated**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * rotated @ pivots.T
     home = apart.argmin(1)
     between = np.sqrt(np.asarray([((pivots - pivot)**2).sum(1) for pivot in pivots]))[home]
     # A neighbour in another cell lies beyond the plane halfway between the two pivots.
-    beyond = apart - apart[np.arange(len(home)), home][:, None] <= 2 * between * (radius + 1e-7) + 1e-9
-    rows, cells = np.nonzero(beyond & (np.arange(len(pivots)) >= home[:, None]))
-    return rows, cells, cells == home[rows]
-
+    return home, apart - apart[np.arange(len(home)), home][:, None] <= 2 * between * (radius + 1e-7) + 1e-9
 
-def _meetings(home: np.ndarray, part: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray, bool]]:
-    """Rows to compare with each other: (left, right, whether right begins with left itself).
-
-    Two visitors of a cell never meet there, nor do rows of one part where two parts meet.
-    """
-    if part is None:
-        own, visiting = np.flatnonzero(home), np.flatnonzero(~home)
-        return [(own, np.concatenate((own, visiting)), True)]
-    first = part == part.min()
-    return [(np.flatnonzero(home & first), np.flatnonzero(~first), False),
-            (np.flatnonzero(~home & first), np.flatnonzero(home & ~first), False)]
 
-
-def tile_links(units: np.ndarray, home: np.ndarray, part: np.ndarray | None, weights: np.ndarray, block: int,
+def _candidates(left: np.ndarray, right: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block that are within ``radius``, give or take rounding, each once."""
+    pivots = left[::-(-len(left) // PIVOTS)]
+    home, reach = cells_of(left, pivots, radius)[0], cells_of(right, pivots, radius)[1]
+    # One product gives the squared distances.
+    low, high = left.astype(np.float32), right.astype(np.float32)
+    asking = np.hstack((-2 * low, (low * low).sum(1)[:, None], np.ones((len(low), 1), np.float32)))
+    asked = np.hstack((high, np.ones((len(high), 1), np.float32), (high * high).sum(1)[:, None]))
+    for cell in range(len(pivots)):
+        lefts, rights = np.flatnonzero(home == cell), np.flatnonzero(reach[:, cell])
+        others = asked[rights].T
+        for at in range(0, len(lefts), 256):
+            near = asking[lefts[at:at + 256]] @ others
+            a, b = np.divmod(np.flatnonzero(near <= np.float32(radius**2 + 1e-5)), max(1, len(rights)))
+            yield lefts[a + at], rights[b]
+
+
+def tile_links(left: np.ndarray, right: np.ndarray | None, weights: np.ndarray,
                cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Total weight of the vectors linked with each row, and the lowest row it is connected with.
 
-    Only pairs that are closest in ``block``, with a row at home and, if ``part``
-    is given, rows from different parts, are counted.
+    Rows of ``left`` are compared with those of ``right``, which are numbered after
+    them, or with each other if ``right`` is None.
     """
+    units = left if right is None else np.concatenate((left, right))
+    first = 0 if right is None else len(left)
     blocks = _blocks(units.shape[1])
-    widths = np.asarray([b.stop - b.start for b in blocks])
-    budget = (2 - 2 * cosine) * widths / units.shape[1]
+    budget = (2 - 2 * cosine) * np.asarray([b.stop - b.start for b in blocks]) / units.shape[1]
     rotated = units @ vectors.rotation(units.shape[1])
-    seen = rotated[:, blocks[block]].astype(np.float32)
-    squares, ones = (seen * seen).sum(1)[:, None], np.ones((len(seen), 1), np.float32)
-    # One product gives the squared distances.
-    asking, asked = np.hstack((-2 * seen, squares, ones)), np.hstack((seen, ones, squares))
     linked, root = np.zeros(len(units), np.int64), np.arange(len(units))
-    for lefts, rights, same in _meetings(home, part):
-        others = np.ascontiguousarray(asked[rights].T)
-        for low in range(0, len(lefts), 256):
-            near = asking[lefts[low:low + 256]] @ others[:, low if same else 0:]
-            left, right = np.divmod(np.flatnonzero(near <= np.float32(budget[block] + 1e-5)), near.shape[1])
-            if same:
-                left, right = left[right > left], right[right > left] + low
-            left, right = lefts[left + low], rights[right]
-            for at in range(0, len(left), 1 << 15):
-                a, b = left[at:at + (1 << 15)], right[at:at + (1 << 15)]
+    for k, block in enumerate(blocks):
+        for lefts, rights in _candidates(rotated[:len(left), block], rotated[first:, block], np.sqrt(budget[k])):
+            rights = rights + first
+            lefts, rights = lefts[rights > lefts], rights[rights > lefts]
+            for at in range(0, len(lefts), 1 << 15):
+                a, b = lefts[at:at + (1 << 15)], rights[at:at + (1 << 15)]
                 apart = np.add.reduceat((rotated[a] - rotated[b])**2, [x.start for x in blocks], axis=1) / budget
                 apart[apart < 1e-12] = 0
-                ok = (apart.argmin(1) == block) & ((units[a] * units[b]).sum(1) >= cosine)
+                ok = (apart.argmin(1) == k) & ((units[a] * units[b]).sum(1) >= cosine)
                 a, b = a[ok], b[ok]
                 np.add.at(linked, a, weights[b])
                 np.add.at(linked, b, weights[a])
@@ -112,54 +113,40 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, id_col: str = "vec
     rows = (embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
             .withColumn("own", F.when(vectors.usable(F.col("vector")), F.xxhash64("vector"))).checkpoint())
     # Equal vectors are one vertex with a weight.
-    distinct = (rows.where("own is not null").groupBy("own")
-                .agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
-                .withColumn("size", F.size("vector")).checkpoint())
-    pivots = {}
-    for size, n in distinct.groupBy("size").count().collect():
-        chosen = distinct.where(F.col("size") == size).orderBy("own").limit(min(MOST_PIVOTS, -(-n // tile))).collect()
-        pivots[size] = vectors.unit(vectors.matrix([row["vector"] for row in chosen], dtype)) @ vectors.rotation(size)
-
-    def placed(parts: dict[tuple, int]) -> DataFrame:
-        """Every vector in the cells of each block; a large cell is cut into parts that meet in pairs."""
-
-        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for size, own in batch.groupby("size"):
-                    stored = vectors.matrix(own["vector"].tolist(), dtype)
-                    rotated, spread = vectors.unit(stored) @ vectors.rotation(size), own["own"].to_numpy()
-                    for k, block in enumerate(_blocks(size)):
-                        radius = np.sqrt((2 - 2 * cosine) * (block.stop - block.start) / size)
-                        rows, cells, home = cells_of(rotated[:, block], pivots[size][:, block], radius)
-                        # A row goes to every pair of parts that has its own part.
-                        n = np.asarray([parts.get((size, k, cell), 1) for cell in range(len(pivots[size]))])[cells]
-                        at = np.repeat(np.arange(len(rows)), n)
-                        rows, cells, home, part = rows[at], cells[at], home[at], spread[rows[at]] % n[at]
-                        other = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-                        yield pd.DataFrame({
-                            "size": size, "block": k, "cell": cells, "low": np.minimum(part, other), "high": np.maximum(part, other),
-                            "part": part, "home": home, "own": spread[rows], "weight": own["weight"].to_numpy()[rows],
-                            "vector": [stored[row].tobytes() for row in rows.tolist()] if parts else b""})
-
-        return distinct.mapInPandas(place, "size int, block int, cell int, low int, high int, part int, home boolean, "
-                                           "own long, weight long, vector binary")
-
-    counted = placed({}).groupBy("size", "block", "cell").count().collect()
-    parts = {(size, block, cell): -(-n // (2 * tile)) for size, block, cell, n in counted}
-
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("own", ignore_index=True)
-        units = vectors.unit(np.frombuffer(b"".join(part["vector"]), dtype).reshape(len(part), -1))
-        two_parts = part["low"].iloc[0] != part["high"].iloc[0]
-        linked, root = tile_links(units, part["home"].to_numpy(), part["part"].to_numpy() if two_parts else None,
-                                  part["weight"].to_numpy(), int(part["block"].iloc[0]), cosine)
-        own, some = part["own"].to_numpy(), linked > 0
-        return pd.DataFrame({"own": own[some], "linked": linked[some], "root": own[root[some]]})
-
-    found = (placed(parts).groupBy("size", "block", "cell", "low", "high")
-             .applyInPandas(compare, "own long, linked long, root long").checkpoint())
+    usable = rows.where("own is not null")
+    distinct = usable.groupBy("own").agg(F.count("*").alias("weight"))
+    n = distinct.count()
+    n_tiles = max(1, min(-(-n // tile), MOST_TILES), -(-n // LARGEST_TILE))
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"tile": part["tile"].iloc[:1], "size": part["size"].iloc[:1],
+                             "owns": [part["own"].to_numpy().tobytes()], "weights": [part["weight"].to_numpy().tobytes()],
+                             "vectors": [vectors.matrix(part["vector"].tolist(), dtype).tobytes()]})
+
+    # More ranges than tiles, so that each tile gets a partition of its own.
+    tiles = (usable.groupBy("own").agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
+             .select("*", F.size("vector").alias("size"), F.pmod("own", F.lit(n_tiles)).cast("int").alias("tile"))
+             .repartitionByRange(4 * n_tiles, "tile").groupBy("tile", "size")
+             .applyInPandas(pack, "tile int, size int, owns binary, weights binary, vectors binary").checkpoint())
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                same = pair.tile == pair.other_tile
+                left, right = (vectors.unit(np.frombuffer(side, dtype).reshape(-1, pair.size))
+                               for side in (pair.vectors, pair.other_vectors))
+                own, weight = (np.frombuffer(first if same else first + second, np.int64) for first, second in
+                               ((pair.owns, pair.other_owns), (pair.weights, pair.other_weights)))
+                linked, root = tile_links(left, None if same else right, weight, cosine)
+                some = linked > 0
+                yield pd.DataFrame({"own": own[some], "linked": linked[some], "root": own[root[some]]})
+
+    others = tiles.toDF(*[f"other_{name}" for name in tiles.columns])
+    # Each task reads its two tiles as stored; a join on keys would send every tile to all others.
+    found = (tiles.hint("shuffle_replicate_nl").join(others, F.expr("size = other_size and tile <= other_tile"))
+             .mapInPandas(compare, "own long, linked long, root long").checkpoint())
     groups = connected_components(found.select(F.col("own").alias("a"), F.col("root").alias("b")))
-    facts = (distinct.select("own", "weight").join(found.groupBy("own").agg(F.sum("linked").alias("linked")), "own", "left")
+    facts = (distinct.join(found.groupBy("own").agg(F.sum("linked").alias("linked")), "own", "left")
              .join(groups.withColumnRenamed("vertex", "own"), "own", "left")
              .select("own", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
                      F.coalesce("root", "own").alias("root")))

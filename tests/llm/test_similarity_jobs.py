@@ -151,3 +151,16 @@ def test_nearest_vectors_find_nearly_all_and_order_ties(embeddings):
     few = nearest_vectors.nearest_vectors(frame.where("vec_id < 4"), every=10, k=15).toPandas()
     assert few.vec_id.nunique() == 3
     assert nearest_vectors.nearest_vectors(frame.limit(0), every=10).count() == 0
+
+
+def test_near_vectors_write_no_more_than_a_few_copies_of_the_input(spark):
+    def written() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(k).length() for k in range(files.size()))
+
+    rows = np.random.default_rng(9).normal(size=(4000, 64)).astype(np.float32)
+    frame = spark.createDataFrame([(k, row) for k, row in enumerate(rows.tolist())], "vec_id long, embedding array<float>")
+    before = written()
+    out = near_vectors.near_vectors(frame, tile=400)
+    assert out.where("n_links = 0 and kept").count() == 4000
+    assert written() - before < 5 * rows.nbytes
