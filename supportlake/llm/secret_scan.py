@@ -18,12 +18,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from supportlake.llm.texts import in_chunks
+from supportlake.session import ensure_checkpoint_dir
 
 #: Kinds in the order in which findings at one place are listed.
 KINDS = ("assign", "access", "hex", "model")
@@ -38,8 +40,10 @@ _MAY_HOLD = r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
 
 #: Characters of context on either side, and characters of a candidate read at once.
 CONTEXT, WINDOW = 24, 48
-#: Labelled candidates that the network is trained on, at most: half known secrets, half others.
+#: Labelled candidates that one task trains on at once. More are dealt to several tasks, whose weights are averaged.
 TRAINING_CANDIDATES = 20_000
+#: Passes over all candidates where there are several tasks.
+ROUNDS = 3
 #: Share of labelled secrets that the threshold must still find.
 LEAST_RECALL = 0.98
 
@@ -116,8 +120,7 @@ class KeyNetwork:
 
     def probability(self, windows: list[str]) -> np.ndarray:
         """Probability that each window shows a secret, if secrets are as frequent as in training."""
-        out = [self._forward(_codes(windows[low:low + 1024]))[-1] for low in range(0, len(windows), 1024)]
-        odds = np.concatenate(out) if out else np.zeros(0)
+        odds = self.odds(_codes(windows)) if windows else np.zeros(0)
         return 1 / (1 + np.exp(-np.clip(self.scale * odds + self.shift, -30, 30)))
 
     @classmethod
@@ -138,22 +141,44 @@ class KeyNetwork:
         held, used = order[:len(order) // 5], order[len(order) // 5:]
         net = cls(rng.normal(0, 0.5, (128, size)), rng.normal(0, 0.2, (size * cls.WIDTH, n_filters)),
                   np.zeros(n_filters), rng.normal(0, 0.2, 3 * n_filters), 0.0)
-        values = [net.embedding, net.filters, net.bias, net.output, np.zeros(1)]
-        moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
+        moments = [(np.zeros_like(v), np.zeros_like(v)) for v in net.values()]
         share, step = secret[used].mean(), 0
         for _ in range(max(epochs, 2000 // max(1, len(used) // 64))):
             rng.shuffle(used)
-            for low in range(0, len(used), 64):
-                rows = used[low:low + 64]
-                step += 1
-                for value, slope, (first, second) in zip(values, net._slopes(codes[rows], secret[rows], share), moments):
-                    first += 0.1 * (slope - first)
-                    second += 0.001 * (slope**2 - second)
-                    value -= 0.005 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-                net.offset = float(values[4][0])
+            step = net.descend(codes[used], secret[used], share, moments, step)
             if step >= 2000:
                 break
-        return net._calibrated(codes[held], secret[held], least_recall)
+        return net.calibrated(net.odds(codes[held]), secret[held], np.ones(len(held)), least_recall)
+
+    def values(self) -> list[np.ndarray]:
+        """All weights that training changes."""
+        return [self.embedding, self.filters, self.bias, self.output, np.array([self.offset])]
+
+    def with_values(self, flat: np.ndarray) -> KeyNetwork:
+        """A network of this shape with the given weights, one after the other."""
+        values = self.values()
+        parts = np.split(np.asarray(flat, float), np.cumsum([v.size for v in values])[:-1])
+        *weights, offset = [part.reshape(v.shape).copy() for part, v in zip(parts, values)]
+        return KeyNetwork(*weights, float(offset[0]))
+
+    def odds(self, codes: np.ndarray) -> np.ndarray:
+        """Log odds of a secret, before calibration."""
+        out = [self._forward(codes[low:low + 1024])[-1] for low in range(0, len(codes), 1024)]
+        return np.concatenate(out) if out else np.zeros(0)
+
+    def descend(self, codes: np.ndarray, secret: np.ndarray, share: float, moments: list[tuple[np.ndarray, np.ndarray]],
+                step: int, rate: float = 0.005) -> int:
+        """One pass of Adam over the rows, after ``step`` earlier steps; ``share`` of all rows are secrets."""
+        values = self.values()
+        for low in range(0, len(codes), 64):
+            step += 1
+            slopes = self._slopes(codes[low:low + 64], secret[low:low + 64], share)
+            for value, slope, (first, second) in zip(values, slopes, moments):
+                first += 0.1 * (slope - first)
+                second += 0.001 * (slope**2 - second)
+                value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            self.offset = float(values[4][0])
+        return step
 
     def _slopes(self, codes: np.ndarray, secret: np.ndarray, share: float) -> list[np.ndarray]:
         patches, active, inner, around, pooled, odds = self._forward(codes)
@@ -175,20 +200,24 @@ class KeyNetwork:
         return [d_embedding, patches.reshape(len(flat), -1).T @ flat, flat.sum(0), pooled.T @ error,
                 np.array([error.sum()])]
 
-    def _calibrated(self, codes: np.ndarray, secret: np.ndarray, least_recall: float) -> KeyNetwork:
-        """Scale the output to probabilities (Platt) and choose the threshold.
+    def calibrated(self, odds: np.ndarray, secret: np.ndarray, counts: np.ndarray,
+                   least_recall: float = LEAST_RECALL) -> KeyNetwork:
+        """Scale the output to probabilities (Platt) and choose the threshold, from odds that occur ``counts`` times.
 
         The weakest secret that the recall needs must pass. The threshold lies halfway, in log odds, between it
         and the strongest harmless candidate below it, as secrets not seen here may score a little lower.
         """
-        odds = self._forward(codes)[-1]
+        counts = counts / counts.sum()
+        size = max(1.0, float((odds**2 * counts).sum()))
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(self.scale * odds + self.shift, -30, 30))) - secret
-            self.scale -= 0.05 * float((error * odds).mean()) / max(1.0, float((odds**2).mean()))
-            self.shift -= 0.5 * float(error.mean())
+            self.scale -= 0.05 * float((error * odds * counts).sum()) / size
+            self.shift -= 0.5 * float((error * counts).sum())
         odds = np.clip(self.scale * odds + self.shift, -30, 30)
-        found = odds[secret > 0]
-        weakest = float(np.quantile(found, 1 - least_recall, method="lower")) if len(found) else 0.0
+        order = np.argsort(odds)
+        order = order[secret[order] > 0]
+        passed = np.cumsum(counts[order])
+        weakest = float(odds[order][np.searchsorted(passed, (1 - least_recall) * passed[-1])]) if len(order) else 0.0
         harmless = odds[(secret == 0) & (odds < weakest)]
         middle = (weakest + float(harmless.max())) / 2 if len(harmless) else weakest
         self.threshold = 1 / (1 + np.exp(-middle))
@@ -203,13 +232,73 @@ def _worth_reading(texts: pa.Array) -> np.ndarray:
     return pc.or_(pc.or_(assigns, holds), digits).fill_null(False).to_numpy(zero_copy_only=False)
 
 
+def _continued(network: KeyNetwork, labelled: DataFrame, n: int, most: int) -> KeyNetwork:
+    """Train on all ``n`` labelled windows, dealt to tasks of about ``most``, and calibrate on a fifth of them.
+
+    Every task starts a round with the same weights and passes once over its own windows; then the weights are averaged.
+    """
+    n_parts = -(-n // most)
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("window")
+        number, windows, secret = int(part["part"].iloc[0]), part["window"].tolist(), part["secret"].to_numpy(bool)
+        invented = with_random_keys([window for window, known in zip(windows, secret) if not known], number + 1)
+        codes, secret = _codes(windows + invented).astype(np.uint8), np.append(secret, np.ones(len(invented), bool))
+        rng = np.random.default_rng(number)
+        codes[rng.random(len(codes)) < 0.5, :CONTEXT] = 0
+        order = rng.permutation(len(codes))
+        return pd.DataFrame({"part": [number], "codes": [codes[order].tobytes()], "secret": [secret[order].tobytes()],
+                             "secrets": [int(secret.sum())], "rows": [len(secret)]})
+
+    # More ranges than parts, so that each part gets a task of its own.
+    parts = (labelled.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(n_parts)).cast("int"))
+             .repartitionByRange(4 * n_parts, "part").groupBy("part")
+             .applyInPandas(pack, "part int, codes binary, secret binary, secrets long, rows long").checkpoint())
+    share = parts.agg(F.sum("secrets") / F.sum("rows")).first()[0]
+
+    def examples(batches: Iterator[pd.DataFrame], held: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part in batch.itertuples():
+                codes = np.frombuffer(part.codes, np.uint8).reshape(part.rows, -1).astype(np.int64)
+                own = slice(0, part.rows // 5) if held else slice(part.rows // 5, None)
+                yield part.part, codes[own], np.frombuffer(part.secret, bool)[own].astype(float)
+
+    for turn in range(ROUNDS):
+        def learn(batches: Iterator[pd.DataFrame], start: KeyNetwork = network, turn: int = turn) -> Iterator[pd.DataFrame]:
+            for number, codes, secret in examples(batches, held=False):
+                own = start.with_values(np.concatenate([v.ravel() for v in start.values()]))
+                order = np.random.default_rng((number, turn)).permutation(len(codes))
+                own.descend(codes[order], secret[order], share, [(np.zeros_like(v), np.zeros_like(v)) for v in own.values()],
+                            0, rate=0.002)
+                flat = np.concatenate([v.ravel() for v in own.values()])
+                # Whole numbers add up to the same sum in any order.
+                yield pd.DataFrame({"place": np.arange(len(flat)), "rows": len(codes),
+                                    "value": np.rint(flat * 2**24).astype(np.int64) * len(codes)})
+
+        mean = (parts.mapInPandas(learn, "place int, rows long, value long").groupBy("place")
+                .agg((F.sum("value") / F.sum("rows")).alias("value")).toPandas().sort_values("place"))
+        network = network.with_values(mean["value"].to_numpy() / 2**24)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, codes, secret in examples(batches, held=True):
+            odds = np.clip(network.odds(codes), -100, 100)
+            yield pd.DataFrame({"odds": np.rint(odds * 100).astype(int), "secret": secret})
+
+    # Counted by hundredths of the log odds, so that few rows remain whatever the size of the table.
+    seen = parts.mapInPandas(judge, "odds int, secret double").groupBy("odds", "secret").count().toPandas()
+    return network.calibrated(seen["odds"].to_numpy() / 100, seen["secret"].to_numpy(), seen["count"].to_numpy())
+
+
 def fit_network(docs: DataFrame, text_col: str = "text", most: int = TRAINING_CANDIDATES) -> KeyNetwork | None:
-    """Train on candidates labelled by the fixed patterns: at most ``most`` / 2 of each class, in the order of a hash.
+    """Train on all candidates, labelled by the fixed patterns.
 
+    Training begins with at most ``most`` / 2 of each class, in the order of a hash. If there are more, it goes on over
+    all of them in parallel tasks, which also choose the threshold.
     Each harmless one is also learnt with a random key in its place, as a secret. Returns None if the texts hold
     fewer than 20 different harmless windows. ``find_secrets`` then reports what the fixed patterns find, and
     keys without a telling name or form stay unfound.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
@@ -227,13 +316,15 @@ def fit_network(docs: DataFrame, text_col: str = "text", most: int = TRAINING_CA
 
     labelled = (docs.select(F.col(text_col).cast("string").alias("text"))
                 .mapInArrow(candidates, "window string, secret boolean")
-                .groupBy("window").agg(F.max("secret").alias("secret")))
+                .groupBy("window").agg(F.max("secret").alias("secret")).checkpoint())
     known, others = (labelled.where(F.col("secret") == secret).orderBy(F.xxhash64("window"), "window").limit(most // 2)
                      for secret in (True, False))
     sample = known.union(others).orderBy(F.xxhash64("window"), "window").toPandas()
     windows, secret = sample["window"].tolist(), sample["secret"].to_numpy(bool)
     invented = with_random_keys([window for window, known in zip(windows, secret) if not known])
-    return KeyNetwork.train(windows + invented, np.append(secret, np.ones(len(invented), bool)))
+    network = KeyNetwork.train(windows + invented, np.append(secret, np.ones(len(invented), bool)))
+    n = labelled.count()
+    return network if network is None or n == len(windows) else _continued(network, labelled, n, most)
 
 
 def text_spans(text: str, network: KeyNetwork | None) -> list[tuple[str, int, int]]:

@@ -92,3 +92,15 @@ def test_keys_that_no_pattern_knows_are_found(spark):
     assert len(missed) > 100
     assert sum(bool(secret_scan.text_spans(text, network)) for text in missed) >= 0.95 * len(missed)
     assert sum(bool(secret_scan.text_spans(prose(number()), network)) for _ in range(200)) <= 4
+
+
+def test_network_learns_from_every_candidate(spark):
+    # Invented file names. The one that comes last by hash is left out once.
+    rng = random.Random(5)
+    texts = [f"see the page /{'-'.join(rng.choices(['annual', 'report', 'summary', 'notes'], k=5))}-{k} for more"
+             for k in range(1000, 1900)]
+    windows = [(text, secret_scan._windows(text, *secret_scan.candidate_spans(text)[0])[0]) for text in texts]
+    docs = spark.createDataFrame(windows, "text string, window string").orderBy(F.xxhash64("window"))
+    last = docs.collect()[-1]["text"]
+    whole, less = (secret_scan.fit_network(part, most=400) for part in (docs, docs.where(F.col("text") != last)))
+    assert np.abs(whole.filters - less.filters).max() > 1e-6
